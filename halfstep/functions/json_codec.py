@@ -7,15 +7,17 @@ and ``]`` before parsing so that anything after the first JSON value makes
 the parse fail or yields a second array element; both are rejected. Field
 types come from ``schema_of_variant``, which keeps JSON integers (BIGINT),
 decimals (DECIMAL) and exponent forms (DOUBLE) apart.
+
+The decoders are staged projections (parse, then field types, then the
+verdict) so that each parse and each field extraction is evaluated once per
+row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Types a JSON integer that fits in 64 bits can take.
-_INTEGER = ["BIGINT"]
 # JSON whitespace allowed around the object.
 _JSON_SPACE = " \t\n\r"
 
@@ -29,83 +31,98 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def parsed_object(payload: Column) -> tuple[Column, Column]:
-    """(object, structural reject reason) for a payload meant to be one JSON object."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
-    obj = F.variant_get(wrapped, "$[0]", "variant")
-    last_char = F.substring(F.rtrim(payload, F.lit(_JSON_SPACE)), -1, 1)
-    reason = (
-        F.when(payload.isNull(), F.lit("null payload"))
-        .when(F.trim(payload, F.lit(_JSON_SPACE)) == "", F.lit("empty payload"))
-        .when(wrapped.isNull(), F.lit("not strict JSON"))
-        .when(F.variant_get(wrapped, "$[1]", "variant").isNotNull() | (last_char != "}"),
-              F.lit("content after the JSON value"))
-        .when(~F.schema_of_variant(obj).startswith("OBJECT"), F.lit("not a JSON object"))
-    )
-    return obj, reason
-
-
-def _id_reason(obj: Column) -> Column:
-    t = _type_of(obj, "id")
-    return (F.when(t.isNull(), F.lit("missing id"))
+def _parse(df: DataFrame, fields: list[str]) -> DataFrame:
+    """Stage 1-2: the parsed object and the type name of each wanted field."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    staged = df.select("*", wrapped.alias("_w"))
+    staged = staged.select(
+        "*",
+        F.variant_get(F.col("_w"), "$[0]", "variant").alias("_o"),
+        F.variant_get(F.col("_w"), "$[1]", "variant").isNotNull().alias("_extra"),
+        F.substring(F.rtrim(F.col("payload"), F.lit(_JSON_SPACE)), -1, 1).alias("_last"))
+    return staged.select("*", *[_type_of(F.col("_o"), f).alias(f"_t_{f}") for f in fields])
+
+
+def _structural_reason() -> Column:
+    p = F.col("payload")
+    return (F.when(p.isNull(), F.lit("null payload"))
+            .when(F.trim(p, F.lit(_JSON_SPACE)) == "", F.lit("empty payload"))
+            .when(F.col("_w").isNull(), F.lit("not strict JSON"))
+            .when(F.col("_extra") | (F.col("_last") != "}"), F.lit("not exactly one JSON object")))
+
+
+def _id_reason() -> Column:
+    t = F.col("_t_id")
+    return (F.when(t.isNull(), F.lit("missing id or not an object"))
             .when(t == "VOID", F.lit("null id"))
-            .when(~t.isin("STRING", *_INTEGER), F.lit("id is not a string or integer")))
+            .when(~t.isin("STRING", "BIGINT"), F.lit("id is not a string or integer")))
 
 
-def _id_value(obj: Column) -> Column:
-    return F.variant_get(obj, "$.id", "string")
+def _drop_stage(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
-def decode_reading_columns(payload: Column) -> dict[str, Column]:
-    """Typed reading fields and a reject reason (NULL when the payload is valid)."""
-    obj, structural = parsed_object(payload)
-    t_ts = _type_of(obj, "timestamp")
-    t_val = _type_of(obj, "value")
+def classify_readings(log: DataFrame) -> DataFrame:
+    """Rows of a reading log plus id, timestamp, value and ``reason`` (NULL when valid)."""
+    st = _parse(log, ["id", "timestamp", "value"])
+    t_ts, t_val = F.col("_t_timestamp"), F.col("_t_value")
     reason = F.coalesce(
-        structural,
-        _id_reason(obj),
+        _structural_reason(),
+        _id_reason(),
         F.when(t_ts.isNull(), F.lit("missing timestamp"))
-        .when(~t_ts.isin(*_INTEGER), F.lit("timestamp is not a 64-bit integer")),
+        .when(t_ts != "BIGINT", F.lit("timestamp is not a 64-bit integer")),
         F.when(t_val.isNull(), F.lit("missing value"))
         .when(t_val == "VOID", F.lit("null value"))
-        .when(~_is_number(t_val), F.lit("value is not a number")),
-    )
-    return {
-        "id": _id_value(obj),
-        "timestamp": F.variant_get(obj, "$.timestamp", "bigint"),
-        "value": F.variant_get(obj, "$.value", "double"),
-        "reason": reason,
-    }
-
-
-def decode_sensor_columns(payload: Column) -> dict[str, Column]:
-    """Typed configuration fields and a reject reason (NULL when valid)."""
-    obj, structural = parsed_object(payload)
-    t_name = _type_of(obj, "name")
-    t_unit = _type_of(obj, "unit")
-    t_en = _type_of(obj, "enabled")
-
-    def text_or_null(t: Column, key: str) -> Column:
+        .when(~_is_number(t_val), F.lit("value is not a number")))
+    o = F.col("_o")
+    return _drop_stage(st.select(
+        "*",
+        F.variant_get(o, "$.id", "string").alias("id"),
+        F.variant_get(o, "$.timestamp", "bigint").alias("timestamp"),
+        F.variant_get(o, "$.value", "double").alias("value"),
+        reason.alias("reason")))
+
+
+def classify_sensors(log: DataFrame) -> DataFrame:
+    """Rows of a configuration log plus id, name, enabled, unit and ``reason``."""
+    st = _parse(log, ["id", "name", "enabled", "unit"])
+
+    def text_or_null(key: str) -> Column:
+        t = F.col(f"_t_{key}")
         return (F.when(t.isNull(), F.lit(f"missing {key}"))
                 .when(~t.isin("STRING", "VOID"), F.lit(f"{key} is not a string or null")))
 
+    t_en = F.col("_t_enabled")
     reason = F.coalesce(
-        structural,
-        _id_reason(obj),
-        text_or_null(t_name, "name"),
+        _structural_reason(),
+        _id_reason(),
+        text_or_null("name"),
         F.when(t_en.isNull(), F.lit("missing enabled"))
         .when(t_en != "BOOLEAN", F.lit("enabled is not a boolean")),
-        text_or_null(t_unit, "unit"),
-    )
-    return {
-        "id": _id_value(obj),
-        "name": F.variant_get(obj, "$.name", "string"),
-        "enabled": F.variant_get(obj, "$.enabled", "boolean"),
-        "unit": F.variant_get(obj, "$.unit", "string"),
-        "reason": reason,
-    }
+        text_or_null("unit"))
+    o = F.col("_o")
+    return _drop_stage(st.select(
+        "*",
+        F.variant_get(o, "$.id", "string").alias("id"),
+        F.variant_get(o, "$.name", "string").alias("name"),
+        F.variant_get(o, "$.enabled", "boolean").alias("enabled"),
+        F.variant_get(o, "$.unit", "string").alias("unit"),
+        reason.alias("reason")))
 
 
 def to_json_keep_nulls(*cols: str) -> Column:
     """A JSON object of the named columns, writing NULL fields as JSON null."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+
+
+def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, projected to ``cols``.
+
+    A plain ``filter`` on a decoded column is pushed below the projection that
+    computes it, which inlines and re-runs the whole JSON parse for the
+    predicate. Emitting the kept rows through ``explode`` of a zero- or
+    one-element array keeps one evaluation per row inside the same
+    whole-stage-codegen span.
+    """
+    kept = F.explode(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols]))))
+    return df.select(kept.alias("_r")).select("_r.*")

@@ -33,20 +33,36 @@ class Labelled:
         return asof.readings_in_force(self.events)
 
 
-def label(spark: SparkSession, reading_log: DataFrame, sensor_log: DataFrame, *,
+def stage(spark: SparkSession, reading_log: DataFrame, sensor_log: DataFrame) -> DataFrame:
+    """Decode both logs once and keep the result below the checkpoint root.
+
+    Every later step (events, quarantine, counts) reads this table, so the
+    JSON parse runs once per landed row and the lineage is cut here.
+    """
+    return session.materialize(decode.classify_both(reading_log, sensor_log), spark, "staged")
+
+
+def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`stage` for the two logs of a tables folder."""
+    return stage(spark, logs.read_log(spark, logs.table_path(tables_dir, schemas.READING_LOG)),
+                 logs.read_log(spark, logs.table_path(tables_dir, schemas.SENSOR_LOG)))
+
+
+def label(spark: SparkSession, staged: DataFrame, *,
           seeds: DataFrame | None = None, after: int | None = None,
           chunk_rows: int | None = None) -> Labelled:
-    """Decode, merge and label every distinct event with its configuration in force.
+    """Label every distinct valid event with its configuration in force.
 
-    ``after``: only messages with a greater seq are read (a restart's mark).
-    ``seeds``: seed events (see :func:`events.seed_events`) placed at the mark.
+    ``staged``: the output of :func:`stage`. ``after``: only messages with a
+    greater seq are read (a restart's mark). ``seeds``: seed events (see
+    :func:`events.seed_events`) placed at the mark.
     """
-    readings = decode.valid_readings(reading_log, distinct=False)
-    sensors = decode.valid_sensors(sensor_log, distinct=False)
+    readings = decode.staged_valid_readings(staged)
+    sensors = decode.staged_valid_sensors(staged)
     if after is not None:
         readings = readings.filter(F.col("seq") > F.lit(after))
         sensors = sensors.filter(F.col("seq") > F.lit(after))
-    ev = session.materialize(events.merge(readings, sensors, seeds), spark, "events")
+    ev = events.merge(readings, sensors, seeds)
     hot = hotkeys.plan(spark, ev, chunk_rows=chunk_rows)
     ev = hotkeys.with_chunks(ev, hot)
     return Labelled(asof.label_events(spark, ev, hot), hot)
@@ -70,10 +86,9 @@ def output_rows(folded: DataFrame) -> DataFrame:
                     F.col("cfg.unit").alias("unit"), F.col("cfg.name").alias("name")))
 
 
-def labelled_averages_frame(spark: SparkSession, reading_log: DataFrame, sensor_log: DataFrame,
-                            **kw) -> DataFrame:
-    """Labelled running averages for two logs, from empty state unless seeded."""
-    return output_rows(averages(spark, label(spark, reading_log, sensor_log, **kw)))
+def labelled_averages_frame(spark: SparkSession, staged: DataFrame, **kw) -> DataFrame:
+    """Labelled running averages of staged logs, from empty state unless seeded."""
+    return output_rows(averages(spark, label(spark, staged, **kw)))
 
 
 def run(spark: SparkSession, readings_path: str, sensors_path: str, output_path: str,
@@ -83,10 +98,9 @@ def run(spark: SparkSession, readings_path: str, sensors_path: str, output_path:
                         ("output_path", output_path), ("rejects_path", rejects_path)):
         if not value:
             raise ValueError(f"missing argument: {name}")
-    reading_log = logs.read_log(spark, readings_path)
-    sensor_log = logs.read_log(spark, sensors_path)
-    decode.quarantine(reading_log, sensor_log).write.mode("errorifexists").parquet(rejects_path)
-    out = labelled_averages_frame(spark, reading_log, sensor_log)
+    staged = stage(spark, logs.read_log(spark, readings_path), logs.read_log(spark, sensors_path))
+    decode.staged_rejects(staged).write.mode("errorifexists").parquet(rejects_path)
+    out = labelled_averages_frame(spark, staged)
     out.write.mode("errorifexists").parquet(output_path)
     return spark.read.parquet(output_path)
 
