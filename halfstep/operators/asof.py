@@ -105,3 +105,28 @@ def configuration_as_of(sensors: DataFrame, position) -> DataFrame:
             .groupBy("id").agg(F.max_by(F.struct("name", "enabled", "unit", "seq"),
                                         F.col("seq")).alias("c"))
             .select("id", "c.name", "c.enabled", "c.unit", "c.seq"))
+
+
+def configuration_history(spark: SparkSession, sensors: DataFrame, *,
+                          chunk_rows: int | None = None) -> DataFrame:
+    """Each distinct valid configuration message with the previous one of its id.
+
+    Adds ``prev`` (struct name, enabled, unit, seq; NULL for an id's first
+    message). Hot ids are chunked as for readings; the first message of a
+    chunk takes its predecessor from the small carried-configuration table.
+    """
+    ev = sensors.select("seq", F.lit(2).alias("rank"), F.lit(schemas.KIND_SENSOR).alias("kind"),
+                        "id", F.lit(None).cast("double").alias("value"),
+                        "name", "enabled", "unit")
+    hot = hotkeys.plan(spark, ev, chunk_rows=chunk_rows)
+    ev = hotkeys.with_chunks(ev, hot)
+    carry = carried_configuration(ev, hot)
+    if carry is not None:
+        ev = ev.join(F.broadcast(carry), ["id", "chunk"], "left")
+    else:
+        ev = ev.withColumn("carry_cfg", F.lit(None).cast(
+            "struct<name:string,enabled:boolean,unit:string,seq:bigint>"))
+    order = Window.partitionBy("id", "chunk").orderBy("seq")
+    return ev.select("seq", "id", "name", "enabled", "unit",
+                     F.coalesce(F.lag(_config_struct()).over(order), F.col("carry_cfg"))
+                     .alias("prev"))
