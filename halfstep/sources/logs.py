@@ -31,10 +31,22 @@ def read_log(spark: SparkSession, path: str, *, stream: bool = False,
         reader = spark.readStream.schema(schemas.LOG_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if _is_file(spark, path):
+            # A file stream watches a folder: watch the file's folder for that name.
+            folder, name = path.rstrip("/").rsplit("/", 1)
+            return reader.option("pathGlobFilter", name).parquet(folder)
         return reader.parquet(path)
     return spark.read.schema(schemas.LOG_SCHEMA).parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file, asked of the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.isFile(hpath))
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per distinct ``seq``; copies of a message are identical."""
     return log.dropDuplicates(["seq"])
