@@ -88,8 +88,8 @@ def arrival_lag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lag_rows(spark, tables_dir).groupBy("id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.min("lag_ms").alias("min_lag_ms"), F.max("lag_ms").alias("max_lag_ms"),
-        (F.sum(F.col("lag_ms").cast("decimal(38,0)")) / F.count(F.lit(1)))
-        .cast("double").alias("mean_lag_ms"))
+        (F.sum(F.col("lag_ms").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)))
+        .alias("mean_lag_ms"))
 
 
 def lag_quantiles(spark: SparkSession, tables_dir: str, *, accuracy: int = 100_000) -> DataFrame:
