@@ -87,17 +87,30 @@ def _fold_partition(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str]
             names=list(batch.schema.names) + ["avg", "resolved"])
 
 
-def _fixup_group(pdf, key_cols):
-    """Sequential fold of one chain of unresolved rows from its exact start state."""
-    pdf = pdf.sort_values(["seq", "rank"], kind="stable")
-    start_known = bool(pdf["init_has"].iloc[0])
-    s = float(pdf["init_value"].iloc[0]) if start_known else None
+def _fixup_group(table: pa.Table, out_names: list[str]) -> pa.Table:
+    """Sequential fold of one chain of unresolved rows from its exact start state.
+
+    Arrow in and out keeps NaN distinct from null.
+    """
+    import pyarrow.compute as pc
+
+    order = pc.sort_indices(table, sort_keys=[("seq", "ascending"), ("rank", "ascending")])
+    table = table.take(order)
+    start_known = bool(table.column("init_has")[0].as_py())
+    s = table.column("init_value")[0].as_py() if start_known else None
     out = []
-    for x in pdf["value"].tolist():
+    for x in table.column("value").to_pylist():
         s = x if s is None else (x + s) / 2
         out.append(s)
-    pdf = pdf.assign(avg=out, resolved=True)
-    return pdf.drop(columns=["init_has", "init_value", "grp"])
+    cols = []
+    for name in out_names:
+        if name == "avg":
+            cols.append(pa.array(out, pa.float64()))
+        elif name == "resolved":
+            cols.append(pa.array([True] * len(out), pa.bool_()))
+        else:
+            cols.append(table.column(name))
+    return pa.Table.from_arrays(cols, names=out_names)
 
 
 def running_average(spark: SparkSession, rows: DataFrame, *, key_cols: Sequence[str] = ("id",),
@@ -154,6 +167,7 @@ def _fix_up(folded: DataFrame, key_cols: list[str]) -> DataFrame:
         on=[*[F.col(f"j.{k}").eqNullSafe(F.col(f"i.{k}")) for k in key_cols],
             F.col("j.grp") == F.col("i.grp")]).select("j.*", "i.init_has", "i.init_value")
     out_schema = folded.schema
+    names = list(out_schema.names)
     fixed = (joined.groupBy(*key_cols, "grp")
-             .applyInPandas(lambda pdf: _fixup_group(pdf, key_cols), out_schema))
+             .applyInArrow(lambda t: _fixup_group(t, names), out_schema))
     return (folded.filter(F.col("resolved")).unionByName(fixed).drop("resolved"))
