@@ -31,9 +31,26 @@ def _is_number(t: Column) -> Column:
     return t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def _parse(df: DataFrame, fields: list[str]) -> DataFrame:
-    """Stage 1-2: the parsed object and the type name of each wanted field."""
+# The canonical reading layout, which needs no parser: keys in the usual order,
+# a string id without escapes or control characters, an integer timestamp that
+# fits in 64 bits, and a plain decimal value. Anything else takes the parser.
+CANONICAL_READING = (r'^\{"id":"[^"\\\x00-\x1f]*","timestamp":-?(0|[1-9][0-9]{0,17}),'
+                     r'"value":-?(0|[1-9][0-9]*)(\.[0-9]+)?\}$')
+
+
+def _between(text: Column, start: str, end: str) -> Column:
+    return F.substring_index(F.substring_index(text, start, -1), end, 1)
+
+
+def _parse(df: DataFrame, fields: list[str], fast: Column | None = None) -> DataFrame:
+    """Stage 1-2: the parsed object and the type name of each wanted field.
+
+    Rows where ``fast`` holds skip the parser (their fields come from the text).
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    if fast is not None:
+        df = df.select("*", fast.alias("_fast"))
+        wrapped = F.when(~F.col("_fast"), wrapped)
     staged = df.select("*", wrapped.alias("_w"))
     staged = staged.select(
         "*",
@@ -64,22 +81,29 @@ def _drop_stage(df: DataFrame) -> DataFrame:
 
 def classify_readings(log: DataFrame) -> DataFrame:
     """Rows of a reading log plus id, timestamp, value and ``reason`` (NULL when valid)."""
-    st = _parse(log, ["id", "timestamp", "value"])
+    p = F.col("payload")
+    st = _parse(log, ["id", "timestamp", "value"],
+                fast=F.coalesce(p.rlike(CANONICAL_READING), F.lit(False)))
     t_ts, t_val = F.col("_t_timestamp"), F.col("_t_value")
-    reason = F.coalesce(
+    fast = F.col("_fast")
+    reason = F.when(~fast, F.coalesce(
         _structural_reason(),
         _id_reason(),
         F.when(t_ts.isNull(), F.lit("missing timestamp"))
         .when(t_ts != "BIGINT", F.lit("timestamp is not a 64-bit integer")),
         F.when(t_val.isNull(), F.lit("missing value"))
         .when(t_val == "VOID", F.lit("null value"))
-        .when(~_is_number(t_val), F.lit("value is not a number")))
+        .when(~_is_number(t_val), F.lit("value is not a number"))))
     o = F.col("_o")
     return _drop_stage(st.select(
         "*",
-        F.variant_get(o, "$.id", "string").alias("id"),
-        F.variant_get(o, "$.timestamp", "bigint").alias("timestamp"),
-        F.variant_get(o, "$.value", "double").alias("value"),
+        F.when(fast, _between(p, '{"id":"', '","timestamp":'))
+        .otherwise(F.try_variant_get(o, "$.id", "string")).alias("id"),
+        F.when(fast, _between(p, '"timestamp":', ',"value":').cast("bigint"))
+        .otherwise(F.try_variant_get(o, "$.timestamp", "bigint")).alias("timestamp"),
+        F.when(fast, F.substring_index(F.substring_index(p, '"value":', -1), "}", 1)
+               .cast("double"))
+        .otherwise(F.try_variant_get(o, "$.value", "double")).alias("value"),
         reason.alias("reason")))
 
 
@@ -103,10 +127,10 @@ def classify_sensors(log: DataFrame) -> DataFrame:
     o = F.col("_o")
     return _drop_stage(st.select(
         "*",
-        F.variant_get(o, "$.id", "string").alias("id"),
-        F.variant_get(o, "$.name", "string").alias("name"),
-        F.variant_get(o, "$.enabled", "boolean").alias("enabled"),
-        F.variant_get(o, "$.unit", "string").alias("unit"),
+        F.try_variant_get(o, "$.id", "string").alias("id"),
+        F.try_variant_get(o, "$.name", "string").alias("name"),
+        F.try_variant_get(o, "$.enabled", "boolean").alias("enabled"),
+        F.try_variant_get(o, "$.unit", "string").alias("unit"),
         reason.alias("reason")))
 
 

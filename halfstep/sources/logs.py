@@ -63,7 +63,7 @@ def source_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A saved-state or reference table by name."""
+    """A named table of a tables folder."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
