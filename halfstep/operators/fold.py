@@ -137,7 +137,8 @@ def _fix_up(folded: DataFrame, key_cols: list[str]) -> DataFrame:
     """Recompute unresolved rows of later chunks from the exact carried state."""
     nk = [F.col(k) for k in key_cols]
     # Per (key, chunk): the state after the chunk's last row, if known.
-    ends = (folded.filter(F.col("chunk") >= 0)
+    # Only hot ids have later chunks; the rest never need a carried state.
+    ends = (folded.filter(F.col("hot"))
             .groupBy(*key_cols, "chunk")
             .agg(F.max_by(F.struct("resolved", "avg"), F.struct("seq", "rank")).alias("e"),
                  F.max(F.when(~F.col("resolved"), 1).otherwise(0)).alias("has_unresolved")))

@@ -86,16 +86,17 @@ def plan(spark: SparkSession, events: DataFrame, *, chunk_rows: int | None = Non
 
 
 def with_chunks(events: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``chunk`` (0 for ordinary ids) and ``bound`` (NULL unless hot)."""
+    """Add ``chunk`` (0 for ordinary ids), ``hot`` and ``bound`` (NULL unless hot)."""
     if not hot.any:
-        return events.withColumn("chunk", F.lit(0)).withColumn(
-            "bound", F.lit(None).cast("double"))
+        return (events.withColumn("chunk", F.lit(0)).withColumn("hot", F.lit(False))
+                .withColumn("bound", F.lit(None).cast("double")))
     h = F.broadcast(hot.table)
     chunk = F.least(
         F.greatest(F.floor((F.col("seq") - F.col("min_seq")) / F.col("width")), F.lit(0)),
         F.col("nchunks") - 1).cast("int")
     return (events.join(h, "id", "left")
             .withColumn("chunk", F.coalesce(chunk, F.lit(0)))
+            .withColumn("hot", F.col("nchunks").isNotNull())
             .drop("min_seq", "width", "nchunks"))
 
 
