@@ -17,14 +17,22 @@ ROCKSDB_PROVIDER = (
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, or an error."""
+    """The shared folder for intermediate tables and stream checkpoints.
+
+    ``spark.checkpoint.dir`` when the session names one (or the context's
+    checkpoint folder); otherwise a ``_halfstep_scratch`` folder inside the
+    session's warehouse location, which a cluster keeps on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; the jobs need a shared folder "
-            "for intermediate tables and streaming checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError(
+                "spark.checkpoint.dir is not set; the jobs need a shared folder "
+                "for intermediate tables and streaming checkpoints")
+        root = warehouse.rstrip("/") + "/_halfstep_scratch"
     return root.rstrip("/")
 
 
