@@ -123,6 +123,10 @@ def running_average(spark: SparkSession, rows: DataFrame, *, key_cols: Sequence[
     The average is keyed by ``key_cols`` (``id``, or e.g. ``id`` and a unit).
     """
     key_cols = list(key_cols)
+    # Timestamps are not needed here, and Arrow's zone label for them can differ
+    # from the session's spelling of the same zone.
+    rows = rows.drop(*[f.name for f in rows.schema.fields
+                       if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))])
     schema = T.StructType(list(rows.schema.fields) + [
         T.StructField("avg", T.DoubleType()), T.StructField("resolved", T.BooleanType())])
     sorted_rows = rows.sortWithinPartitions("id", "chunk", "seq", "rank")
