@@ -245,3 +245,134 @@ FROM state s
 WHERE s.id NOT IN (SELECT id FROM readings WHERE seq > (SELECT source_mark FROM latest))
   AND s.id NOT IN (SELECT id FROM sensors WHERE seq > (SELECT source_mark FROM latest))
 """
+
+# A restart from the latest complete snapshot: saved configuration is in force
+# from the mark on, saved averages seed the fold, only messages after the mark
+# count. The four variants differ in which saved side seeds the run.
+_RESTART = DECODED_LOGS + ", " + LATEST_COMPLETE + """,
+mark AS (SELECT source_mark AS m FROM latest),
+seed_cfg AS (SELECT (SELECT m FROM mark) AS seq, id, name, enabled, unit FROM {sensor_seed}),
+seed_avg AS (SELECT id, value FROM {average_seed}),
+cfg_after AS (
+  SELECT seq, id, name, enabled, unit FROM sensors WHERE seq > (SELECT m FROM mark)
+  UNION ALL SELECT * FROM seed_cfg),
+r_after AS (SELECT * FROM readings WHERE seq > (SELECT m FROM mark)),
+restart_accepted AS (
+  SELECT r.seq, r.id, r."timestamp", r.value, c.unit, c.name
+  FROM r_after r ASOF JOIN cfg_after c ON r.id = c.id AND r.seq > c.seq
+  WHERE c.enabled),
+restart_lists AS (
+  SELECT seq, id, "timestamp", unit, name,
+         list(value) OVER (PARTITION BY id ORDER BY seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xs
+  FROM restart_accepted),
+restart_out AS (
+  SELECT l.seq, l.id, l."timestamp",
+         CASE WHEN a.id IS NULL THEN list_reduce(l.xs, lambda s, x: (x + s) / 2)
+              ELSE list_reduce(l.xs, lambda s, x: (x + s) / 2, a.value) END AS value,
+         l.unit, l.name
+  FROM restart_lists l LEFT JOIN seed_avg a ON l.id = a.id)
+"""
+
+RESTORED_RUN = (_RESTART.format(sensor_seed="ss", average_seed="sa")
+                + "SELECT * FROM restart_out")
+
+RESTORED_RUN_AVERAGES_ONLY = (
+    _RESTART.format(sensor_seed="(SELECT * FROM ss WHERE false)", average_seed="sa")
+    + "SELECT * FROM restart_out")
+
+RESTORED_RUN_SENSORS_ONLY = (
+    _RESTART.format(sensor_seed="ss", average_seed="(SELECT * FROM sa WHERE false)")
+    + "SELECT * FROM restart_out")
+
+RESTORED_AFTER_CLEANUP = (
+    _RESTART.format(sensor_seed="(SELECT * FROM ss WHERE id NOT IN (SELECT id FROM retired_sensors))",
+                    average_seed="(SELECT * FROM sa WHERE id NOT IN (SELECT id FROM retired_sensors))")
+    + "SELECT * FROM restart_out")
+
+# The NaN test compares text: DuckDB prunes Parquet row groups by min/max
+# statistics, which leave NaN out, so a pushed-down isnan() filter finds nothing.
+NAN_AFTER_RESTORE = (_RESTART.format(sensor_seed="ss", average_seed="sa") + """
+SELECT a.id, count(o.seq) AS accepted
+FROM sa a LEFT JOIN restart_out o ON a.id = o.id
+WHERE CAST(a.value AS VARCHAR) = 'nan'
+GROUP BY a.id
+""")
+
+MIXED_UNIT_AVERAGES = DECODED_LOGS + """
+SELECT id, count(DISTINCT coalesce(unit, '<null>')) + 0 AS units, count(*) AS rows,
+       min(seq) FILTER (WHERE unit IS DISTINCT FROM first_unit) AS first_mixed_seq
+FROM (SELECT *, first_value(unit) OVER (PARTITION BY id ORDER BY seq) AS first_unit FROM folded)
+GROUP BY id
+HAVING count(DISTINCT unit) + max(CASE WHEN unit IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
+RUNNING_AVERAGES_PER_UNIT = DECODED_LOGS + """
+SELECT seq, id, unit,
+       list_reduce(list(value) OVER (PARTITION BY id, unit ORDER BY seq
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                   lambda s, x: (x + s) / 2) AS value
+FROM accepted
+"""
+
+CONFIGURATION_AT_MARK = DECODED_LOGS + """,
+mark AS (SELECT source_mark AS m FROM snapshot_manifest WHERE status = 'complete'
+         ORDER BY source_mark DESC LIMIT 1)
+SELECT id, c.name, c.enabled, c.unit, c.seq FROM (
+  SELECT id, arg_max({'name': name, 'enabled': enabled, 'unit': unit, 'seq': seq}, seq) AS c
+  FROM sensors WHERE seq <= (SELECT m FROM mark) GROUP BY id)
+"""
+
+STATE_AFTER_BOTH_LOGS = DECODED_LOGS + """,
+cfg AS (SELECT id, c.name, c.enabled, c.unit, c.seq FROM (
+  SELECT id, arg_max({'name': name, 'enabled': enabled, 'unit': unit, 'seq': seq}, seq) AS c
+  FROM sensors GROUP BY id)),
+av AS (SELECT id, arg_max(value, seq) AS average, max(seq) AS average_seq FROM folded GROUP BY id)
+SELECT coalesce(cfg.id, av.id) AS id, cfg.id IS NOT NULL AS has_sensor, cfg.name, cfg.enabled,
+       cfg.unit, cfg.seq AS sensor_seq, av.id IS NOT NULL AS has_average, av.average,
+       av.average_seq
+FROM cfg FULL OUTER JOIN av ON cfg.id = av.id
+"""
+
+DISTINCT_READING_MESSAGES = "SELECT DISTINCT seq, received_at, payload FROM reading_messages"
+
+DISTINCT_SENSOR_MESSAGES = "SELECT DISTINCT seq, received_at, payload FROM sensor_messages"
+
+SNAPSHOT_CHANGES = """
+WITH ranked AS (SELECT snapshot_id, row_number() OVER (ORDER BY source_mark DESC) AS k
+                FROM snapshot_manifest WHERE status = 'complete'),
+state AS (
+  SELECT coalesce(s.snapshot_id, a.snapshot_id) AS snapshot_id, coalesce(s.id, a.id) AS id,
+         s.id IS NOT NULL AS has_sensor, s.name, s.enabled, s.unit,
+         a.id IS NOT NULL AS has_average, a.value AS average
+  FROM (SELECT DISTINCT snapshot_id, id, name, enabled, unit FROM saved_sensors) s
+  FULL OUTER JOIN (SELECT DISTINCT snapshot_id, id, value FROM saved_averages) a
+    ON a.snapshot_id = s.snapshot_id AND a.id = s.id),
+new AS (SELECT * FROM state WHERE snapshot_id = (SELECT snapshot_id FROM ranked WHERE k = 1)),
+old AS (SELECT * FROM state WHERE snapshot_id = (SELECT snapshot_id FROM ranked WHERE k = 2))
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM new n FULL OUTER JOIN old o ON n.id = o.id
+WHERE o.id IS NULL OR n.id IS NULL
+   OR n.has_sensor IS DISTINCT FROM o.has_sensor OR n.name IS DISTINCT FROM o.name
+   OR n.enabled IS DISTINCT FROM o.enabled OR n.unit IS DISTINCT FROM o.unit
+   OR n.has_average IS DISTINCT FROM o.has_average
+   OR NOT (n.average IS NOT DISTINCT FROM o.average
+           OR (isnan(n.average) AND isnan(o.average)))
+"""
+
+FINAL_AVERAGES_BY_ID = DECODED_LOGS + """
+SELECT id, arg_max(value, seq) AS value FROM folded GROUP BY id
+"""
+
+CONFIGURATION_BY_ID = DECODED_LOGS + """
+SELECT id, c.name, c.enabled, c.unit FROM (
+  SELECT id, arg_max({'name': name, 'enabled': enabled, 'unit': unit}, seq) AS c
+  FROM sensors GROUP BY id)
+"""
+
+LATEST_CONFIGURATION_RECORD = DECODED_LOGS + """
+SELECT id, c.name, c.enabled, c.unit, c.seq FROM (
+  SELECT id, arg_max({'name': name, 'enabled': enabled, 'unit': unit, 'seq': seq}, seq) AS c
+  FROM sensors GROUP BY id)
+"""

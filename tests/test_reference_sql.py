@@ -40,6 +40,18 @@ CASES = [
     (snap.gc_preview, sql.RETIRED_IN_SNAPSHOT),
     (snap.snapshot_catalog, sql.SNAPSHOT_SIZES),
     (snap.stale_sensors, sql.SILENT_SINCE_SNAPSHOT),
+    (snap.restore_from_snapshot, sql.RESTORED_RUN),
+    (snap.bootstrap_averages, sql.RESTORED_RUN_AVERAGES_ONLY),
+    (snap.bootstrap_sensors, sql.RESTORED_RUN_SENSORS_ONLY),
+    (snap.restart_after_gc, sql.RESTORED_AFTER_CLEANUP),
+    (snap.nan_poisoned_sensors, sql.NAN_AFTER_RESTORE),
+    (rep.mixed_unit_sensors, sql.MIXED_UNIT_AVERAGES),
+    (rep.running_average_composite, sql.RUNNING_AVERAGES_PER_UNIT),
+    (rep.sensors_as_of, sql.CONFIGURATION_AT_MARK),
+    (snap.take_snapshot, sql.STATE_AFTER_BOTH_LOGS),
+    (msg.source_readings, sql.DISTINCT_READING_MESSAGES),
+    (msg.source_sensors, sql.DISTINCT_SENSOR_MESSAGES),
+    (snap.snapshot_diff, sql.SNAPSHOT_CHANGES),
 ]
 TABLES = ["reading_messages", "sensor_messages", "saved_sensors", "saved_averages",
           "snapshot_manifest", "retired_sensors"]
