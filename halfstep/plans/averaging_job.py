@@ -69,13 +69,20 @@ def label(spark: SparkSession, staged: DataFrame, *,
 
 
 def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",)) -> DataFrame:
-    """Accepted readings with the running average ``avg`` (and seed rows)."""
+    """Accepted readings with the running average ``avg`` (and seed rows).
+
+    Only the columns the fold and the published rows need travel through the
+    Python scan: id, chunk, seq, rank, kind, value, bound, hot, timestamp and
+    the unit and name in force.
+    """
     ev = labelled.events
     is_accepted = ((F.col("kind") == schemas.KIND_READING)
                    & F.coalesce(F.col("cfg.enabled"), F.lit(False)))
-    rows = ev.filter(is_accepted | (F.col("kind") == schemas.KIND_SEED_AVERAGE))
+    rows = ev.filter(is_accepted | (F.col("kind") == schemas.KIND_SEED_AVERAGE)).select(
+        "id", "chunk", "seq", "rank", "kind", "value", "bound", "hot", "timestamp",
+        F.col("cfg.unit").alias("cfg_unit"), F.col("cfg.name").alias("cfg_name"))
     if "unit" in key_cols:
-        rows = rows.withColumn("unit", F.col("cfg.unit"))
+        rows = rows.withColumn("unit", F.col("cfg_unit"))
     return fold.running_average(spark, rows, key_cols=key_cols, any_hot=labelled.hot.any)
 
 
@@ -83,7 +90,7 @@ def output_rows(folded: DataFrame) -> DataFrame:
     """The published result: one row per accepted reading."""
     return (folded.filter(F.col("kind") == schemas.KIND_READING)
             .select("seq", "id", "timestamp", F.col("avg").alias("value"),
-                    F.col("cfg.unit").alias("unit"), F.col("cfg.name").alias("name")))
+                    F.col("cfg_unit").alias("unit"), F.col("cfg_name").alias("name")))
 
 
 def labelled_averages_frame(spark: SparkSession, staged: DataFrame, **kw) -> DataFrame:

@@ -106,9 +106,12 @@ def hot_sensors(spark: SparkSession, tables_dir: str, *, min_share: float = 0.01
     Counts are exact: a partial aggregation per map task makes a hot id cost
     one row per task before the shuffle, so no sketch is needed.
     """
+    from halfstep import session
     readings = valid_readings(spark, tables_dir)
-    counts = readings.groupBy("id").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = readings.count()
+    # One decode: the per-id counts (one row per id) are kept and summed.
+    counts = session.materialize(
+        readings.groupBy("id").agg(F.count(F.lit(1)).alias("approx_count")), spark, "id_counts")
+    total = counts.agg(F.sum("approx_count")).first()[0] or 0
     if total == 0:
         return counts.limit(0).withColumn("share", F.lit(0.0))
     return (counts.filter(F.col("approx_count") >= F.lit(min_share * total))

@@ -214,9 +214,12 @@ def stale_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot sensors that send no valid message after the snapshot's mark."""
     state, m = _latest(spark, tables_dir)
     mark = m["source_mark"]
+    # Distinct ids first: partial aggregation collapses a hot id to one row per
+    # task before the anti join shuffles them.
     active = (msg.valid_readings(spark, tables_dir).filter(F.col("seq") > mark).select("id")
               .unionByName(msg.valid_sensors(spark, tables_dir)
-                           .filter(F.col("seq") > mark).select("id")))
+                           .filter(F.col("seq") > mark).select("id"))
+              .distinct())
     retired = logs.read_retired(spark, tables_dir).select("id", F.lit(True).alias("_r")).distinct()
     return (state.join(active, "id", "left_anti").join(retired, "id", "left")
             .select("id", "has_sensor", "enabled", "has_average",

@@ -1,6 +1,7 @@
 """The streaming job equals the batch job over several micro-batches and a restart."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import log_frame
 from halfstep.plans import averaging_job as job
@@ -48,3 +49,36 @@ def test_stream_equals_batch(spark, landed, tmp_path):
 def test_checkpoint_is_required(spark, landed):
     with pytest.raises(ValueError):
         avs.start(spark, landed["readings"][0], landed["sensors"][0], avs.StreamRun("", "o", "r"))
+
+
+def test_seeded_restart_applies_the_seed_once(spark, landed, tmp_path):
+    """A seeded query restarted from its own checkpoint keeps going from its state."""
+    (rdir, rdf), (sdir, sdf) = landed["readings"], landed["sensors"]
+    seed = spark.createDataFrame(
+        [("hot", True, "seeded", True, "C", 0, True, 1000.0, 0)],
+        "id string, has_sensor boolean, name string, enabled boolean, unit string, "
+        "sensor_seq bigint, has_average boolean, average double, average_seq bigint")
+    run = avs.StreamRun(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "rej"))
+    avs.run_to_end(spark, rdir, sdir, run, initial_state=seed)
+    first = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
+    avs.run_to_end(spark, rdir, sdir, run, initial_state=seed)
+    again = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
+    assert first == again and first
+    from halfstep.operators import events
+    seeds = events.seed_events(seed.select("id", "name", "enabled", "unit"),
+                               seed.select("id", F.col("average").alias("value")), 0)
+    batch = job.labelled_averages_frame(spark, job.stage(spark, rdf, sdf), seeds=seeds, after=0)
+    assert first == sorted(map(tuple, batch.collect()))
+
+
+def test_replayed_upsert_batch_changes_nothing(spark, tmp_path):
+    from halfstep.streaming import upserts
+    table = str(tmp_path / "t")
+    b0 = spark.createDataFrame([("a", "x", 5), ("b", "y", 2), ("a", "z", 3)], "id string, v string, seq bigint")
+    b1 = spark.createDataFrame([("a", "old", 4), ("b", "new", 9)], "id string, v string, seq bigint")
+    upserts.merge_batch(spark, table, b0, 0)
+    upserts.merge_batch(spark, table, b1, 1)
+    once = sorted(map(tuple, upserts.read_table(spark, table).collect()))
+    upserts.merge_batch(spark, table, b1, 1)
+    assert sorted(map(tuple, upserts.read_table(spark, table).collect())) == once
+    assert once == [("a", "x", 5), ("b", "new", 9)]
