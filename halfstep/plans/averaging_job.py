@@ -48,6 +48,12 @@ def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                  logs.read_log(spark, logs.table_path(tables_dir, schemas.SENSOR_LOG)))
 
 
+def label_events(spark: SparkSession, ev: DataFrame, *, chunk_rows: int | None = None) -> Labelled:
+    """Label an already merged event table (EVENT_COLUMNS plus any extra columns)."""
+    hot = hotkeys.plan(spark, ev, chunk_rows=chunk_rows)
+    return Labelled(asof.label_events(spark, hotkeys.with_chunks(ev, hot), hot), hot)
+
+
 def label(spark: SparkSession, staged: DataFrame, *,
           seeds: DataFrame | None = None, after: int | None = None,
           chunk_rows: int | None = None) -> Labelled:
@@ -68,7 +74,8 @@ def label(spark: SparkSession, staged: DataFrame, *,
     return Labelled(asof.label_events(spark, ev, hot), hot)
 
 
-def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",)) -> DataFrame:
+def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",),
+             extra_cols=()) -> DataFrame:
     """Accepted readings with the running average ``avg`` (and seed rows).
 
     Only the columns the fold and the published rows need travel through the
@@ -80,7 +87,8 @@ def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",)) -> Da
                    & F.coalesce(F.col("cfg.enabled"), F.lit(False)))
     rows = ev.filter(is_accepted | (F.col("kind") == schemas.KIND_SEED_AVERAGE)).select(
         "id", "chunk", "seq", "rank", "kind", "value", "bound", "hot", "timestamp",
-        F.col("cfg.unit").alias("cfg_unit"), F.col("cfg.name").alias("cfg_name"))
+        F.col("cfg.unit").alias("cfg_unit"), F.col("cfg.name").alias("cfg_name"),
+        *extra_cols)
     if "unit" in key_cols:
         rows = rows.withColumn("unit", F.col("cfg_unit"))
     return fold.running_average(spark, rows, key_cols=key_cols, any_hot=labelled.hot.any)

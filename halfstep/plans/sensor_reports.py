@@ -197,3 +197,36 @@ def labelled_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.run(spark, logs.table_path(tables_dir, schemas.READING_LOG),
                    logs.table_path(tables_dir, schemas.SENSOR_LOG),
                    f"{base}/output", f"{base}/rejects")
+
+
+def arrival_order_frame(spark: SparkSession, staged: DataFrame, *,
+                        chunk_rows: int | None = None) -> DataFrame:
+    """Labelled averages with messages applied in physical arrival order.
+
+    The live queues deliver each log in the order messages were received, and
+    the two logs race: here every distinct message is placed by its receive
+    time (``received_at``, ties broken by ``seq``) instead of by ``seq``. A
+    global sort (range partitioned, so it spreads like any other sort) gives
+    each message an arrival position; the as-of rule and the fold then run on
+    that position exactly as in the seq-ordered job. Output rows keep their
+    own ``seq``.
+    """
+    from halfstep.operators import events as ev_ops
+    readings = decode.staged_valid_readings(staged).dropDuplicates(["seq"])
+    sensors = decode.staged_valid_sensors(staged).dropDuplicates(["seq"])
+    merged = ev_ops.merge(readings, sensors)
+    arrival = (merged.orderBy("received_at", "seq")
+               .withColumn("arrival", F.monotonically_increasing_id()))
+    ev = arrival.select(F.col("arrival").alias("seq"), *[c for c in ev_ops.EVENT_COLUMNS if c != "seq"],
+                        F.col("seq").alias("message_seq"))
+    folded = job.averages(spark, job.label_events(spark, ev, chunk_rows=chunk_rows),
+                          extra_cols=["message_seq"])
+    return (folded.filter(F.col("kind") == schemas.KIND_READING)
+            .select(F.col("message_seq").alias("seq"), "id", "timestamp",
+                    F.col("avg").alias("value"), F.col("cfg_unit").alias("unit"),
+                    F.col("cfg_name").alias("name")))
+
+
+def arrival_order_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job with both logs applied in physical arrival (receive-time) order."""
+    return arrival_order_frame(spark, job.stage_tables(spark, tables_dir))

@@ -116,3 +116,27 @@ def test_seeded_restart_keeps_nan_and_zero(spark):
     assert [g[:2] for g in got] == [(100, "n"), (101, "z"), (103, "n"), (104, "z")]
     assert math.isnan(got[0][2]) and math.isnan(got[2][2])
     assert got[1][2] == 2.0 and got[3][2] == 3.0
+
+
+def test_arrival_order_follows_receive_time(spark):
+    """Made-up logs whose receive times disagree with seq: arrival order decides."""
+    import datetime as dt
+    import json
+    from halfstep.plans import sensor_reports as rep
+
+    def at(seq, second, payload):
+        return (seq, T0 + dt.timedelta(seconds=second), json.dumps(payload))
+
+    readings = [at(10, 1, {"id": "s", "timestamp": 1, "value": 4.0}),
+                at(11, 5, {"id": "s", "timestamp": 2, "value": 8.0}),
+                at(12, 3, {"id": "s", "timestamp": 3, "value": 2.0}),
+                at(13, 3, {"id": "s", "timestamp": 4, "value": 2.0})]
+    sensors = [at(20, 0, {"id": "s", "name": "n", "enabled": True, "unit": "C"}),
+               at(21, 4, {"id": "s", "name": "n", "enabled": False, "unit": "C"}),
+               at(22, 6, {"id": "s", "name": "m", "enabled": True, "unit": "F"})]
+    staged = job.stage(spark, log_frame(spark, readings + readings[:1]), log_frame(spark, sensors))
+    for chunk_rows in (None, 1):
+        got = sorted((r["seq"], r["value"], r["unit"]) for r in
+                     rep.arrival_order_frame(spark, staged, chunk_rows=chunk_rows).collect())
+        # Arrival: cfg(0) r10(1) r12(3) r13(3) cfg-off(4) r11(5) cfg(6): r11 is dropped.
+        assert got == [(10, 4.0, "C"), (12, 3.0, "C"), (13, 2.5, "C")]
