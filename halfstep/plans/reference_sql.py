@@ -376,3 +376,25 @@ SELECT id, c.name, c.enabled, c.unit, c.seq FROM (
   SELECT id, arg_max({'name': name, 'enabled': enabled, 'unit': unit, 'seq': seq}, seq) AS c
   FROM sensors GROUP BY id)
 """
+
+LATEST_RESULT_PER_SENSOR = DECODED_LOGS + """
+SELECT id, r.seq, r."timestamp", r.value, r.unit, r.name FROM (
+  SELECT id, arg_max({'seq': seq, 'timestamp': "timestamp", 'value': value,
+                      'unit': unit, 'name': name}, seq) AS r
+  FROM folded GROUP BY id)
+"""
+
+SENSORS_WITH_ONE_PERCENT = DECODED_LOGS + """,
+total AS (SELECT count(*) AS n FROM readings)
+SELECT id, count(*) AS approx_count, count(*) / (SELECT n FROM total) AS share
+FROM readings GROUP BY id HAVING count(*) >= 0.01 * (SELECT n FROM total)
+"""
+
+# The k-th smallest lag with k = ceil(q * n), the exact answer the sketch approximates.
+LAG_QUANTILES_EXACT = DECODED_LOGS + """
+SELECT id, count(*) AS readings,
+       list_sort(list(lag_ms))[greatest(1, CAST(ceil(0.5 * count(*)) AS BIGINT))] AS p50_lag_ms,
+       list_sort(list(lag_ms))[greatest(1, CAST(ceil(0.99 * count(*)) AS BIGINT))] AS p99_lag_ms
+FROM (SELECT id, epoch_us(received_at) // 1000 - "timestamp" AS lag_ms FROM accepted)
+GROUP BY id
+"""

@@ -52,6 +52,8 @@ CASES = [
     (msg.source_readings, sql.DISTINCT_READING_MESSAGES),
     (msg.source_sensors, sql.DISTINCT_SENSOR_MESSAGES),
     (snap.snapshot_diff, sql.SNAPSHOT_CHANGES),
+    (msg.hot_sensors, sql.SENSORS_WITH_ONE_PERCENT),
+    (rep.lag_quantiles, sql.LAG_QUANTILES_EXACT),
 ]
 TABLES = ["reading_messages", "sensor_messages", "saved_sensors", "saved_averages",
           "snapshot_manifest", "retired_sensors"]
