@@ -398,3 +398,19 @@ SELECT id, count(*) AS readings,
 FROM (SELECT id, epoch_us(received_at) // 1000 - "timestamp" AS lag_ms FROM accepted)
 GROUP BY id
 """
+
+# Run to the mark, keep the state there minus retired sensors, restart after it.
+# The fold is causal, so the first phase is the full run's rows up to the mark.
+GC_CYCLE = _RESTART.format(
+    sensor_seed="""(SELECT id, c.name AS name, c.enabled AS enabled, c.unit AS unit FROM (
+        SELECT id, arg_max({'name': name, 'enabled': enabled, 'unit': unit}, seq) AS c
+        FROM sensors WHERE seq <= (SELECT source_mark FROM latest) GROUP BY id)
+      WHERE id NOT IN (SELECT id FROM retired_sensors))""",
+    average_seed="""(SELECT id, arg_max(value, seq) AS value FROM folded
+      WHERE seq <= (SELECT source_mark FROM latest)
+        AND id NOT IN (SELECT id FROM retired_sensors) GROUP BY id)""") + """
+SELECT seq, id, "timestamp", value, unit, name FROM folded
+WHERE seq <= (SELECT source_mark FROM latest)
+UNION ALL
+SELECT * FROM restart_out
+"""

@@ -54,6 +54,7 @@ CASES = [
     (snap.snapshot_diff, sql.SNAPSHOT_CHANGES),
     (msg.hot_sensors, sql.SENSORS_WITH_ONE_PERCENT),
     (rep.lag_quantiles, sql.LAG_QUANTILES_EXACT),
+    (snap.snapshot_gc_cycle, sql.GC_CYCLE),
 ]
 TABLES = ["reading_messages", "sensor_messages", "saved_sensors", "saved_averages",
           "snapshot_manifest", "retired_sensors"]
