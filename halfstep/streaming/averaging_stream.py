@@ -148,17 +148,20 @@ class StreamRun:
 
 def start(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *,
           initial_state: DataFrame | None = None, after: int | None = None,
-          available_now: bool = True, encode: bool = False):
+          available_now: bool = True, encode: bool = False,
+          max_files_per_trigger: int | None = None):
     """Start the averaging query and the quarantine query; returns both handles.
 
     ``run.checkpoint`` is required: the averaging state and the sinks' commit
     logs live below it. ``encode`` writes output rows as JSON messages
-    (seq, payload) instead of typed rows.
+    (seq, payload) instead of typed rows. ``max_files_per_trigger`` bounds
+    each micro-batch, and with it the rows one sensor brings to one task.
     """
     if not run.checkpoint:
         raise ValueError("a checkpoint location is required")
     session.use_rocksdb_state(spark)
-    ev, rejects = stream_events(spark, readings_path, sensors_path, after=after)
+    ev, rejects = stream_events(spark, readings_path, sensors_path, after=after,
+                                max_files_per_trigger=max_files_per_trigger)
     out = averaged_stream(ev, initial_state)
     fmt = "parquet"
     if encode:

@@ -34,9 +34,10 @@ def landed(spark, tmp_path_factory):
 def test_stream_equals_batch(spark, landed, tmp_path):
     (rdir, rdf), (sdir, sdf) = landed["readings"], landed["sensors"]
     run = avs.StreamRun(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "rej"))
-    qs = avs.start(spark, rdir, sdir, run)
+    qs = avs.start(spark, rdir, sdir, run, max_files_per_trigger=1)
     for q in qs:
         q.awaitTermination()
+    assert qs[0].lastProgress is not None and qs[0].lastProgress["batchId"] >= 2
     streamed = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
     batch = sorted(map(tuple, job.labelled_averages_frame(spark, job.stage(spark, rdf, sdf)).collect()))
     assert streamed == batch
