@@ -28,8 +28,8 @@ from pyspark.sql import types as T
 from halfstep import schemas, session
 
 
-def _fold_partition(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str]
-                    ) -> Iterator[pa.RecordBatch]:
+def _fold_partition(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str],
+                    nan_carry: bool = True) -> Iterator[pa.RecordBatch]:
     """Fold sorted rows of one partition; append ``avg`` and ``resolved``.
 
     Rows arrive sorted by (id, chunk, seq, rank). Per (key, chunk) segment the
@@ -42,8 +42,11 @@ def _fold_partition(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str]
         n = batch.num_rows
         if n == 0:
             continue
-        cols = {name: batch.column(name).to_pylist()
-                for name in ("id", "chunk", "kind", "value", "bound", *key_cols)}
+        names = ["id", "chunk", "kind", "value", "bound", *key_cols]
+        if nan_carry:
+            names.append("carry_nan")
+        cols = {name: batch.column(name).to_pylist() for name in names}
+        carry_nan = cols.get("carry_nan") or [False] * n
         keys = list(zip(*[cols[k] for k in key_cols])) if len(key_cols) > 1 else cols[key_cols[0]]
         ids, chunks, kinds, xs, bounds = (cols["id"], cols["chunk"], cols["kind"],
                                           cols["value"], cols["bound"])
@@ -59,6 +62,8 @@ def _fold_partition(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str]
             if st is None:
                 if chunks[i] == 0:
                     st = ["exact", None, None]
+                elif carry_nan[i]:
+                    st = ["exact", float("nan"), None]
                 elif bounds[i] is not None:
                     st = ["bounded", -bounds[i], bounds[i]]
                 else:
@@ -129,8 +134,10 @@ def running_average(spark: SparkSession, rows: DataFrame, *, key_cols: Sequence[
                        if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))])
     schema = T.StructType(list(rows.schema.fields) + [
         T.StructField("avg", T.DoubleType()), T.StructField("resolved", T.BooleanType())])
+    # A NaN seed settles the id's later chunks only when the key is the id alone.
+    nan_carry = key_cols == ["id"] and "carry_nan" in rows.columns
     sorted_rows = rows.sortWithinPartitions("id", "chunk", "seq", "rank")
-    folded = sorted_rows.mapInArrow(lambda it: _fold_partition(it, key_cols), schema)
+    folded = sorted_rows.mapInArrow(lambda it: _fold_partition(it, key_cols, nan_carry), schema)
     if not any_hot:
         return folded.drop("resolved")
     folded = session.materialize(folded, spark, "folded")

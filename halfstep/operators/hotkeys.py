@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstep import session
+from halfstep import schemas, session
 
 # Largest |value| for which the two-sided bound of the averaging fold cannot overflow.
 _MAX_FOLD_BOUND = 2.0 ** 1020
@@ -33,6 +33,7 @@ HOT_SCHEMA = T.StructType([
     T.StructField("width", T.LongType()),
     T.StructField("nchunks", T.IntegerType()),
     T.StructField("bound", T.DoubleType()),
+    T.StructField("carry_nan", T.BooleanType()),
 ])
 
 
@@ -60,13 +61,17 @@ def plan(spark: SparkSession, events: DataFrame, *, chunk_rows: int | None = Non
     if chunk_rows is None:
         chunk_rows = max(min_chunk_rows, math.ceil(total / (4 * session.parallelism(spark))))
     value = F.col("value")
+    is_seed = F.col("kind") == schemas.KIND_SEED_AVERAGE
     stats = (events.groupBy("id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("seq").alias("min_seq"),
         F.max("seq").alias("max_seq"),
-        F.max(F.abs(value)).alias("max_abs"),
-        F.max(F.when(F.isnan(value) | (F.abs(value) == float("inf")), 1).otherwise(0))
-        .alias("non_finite"))
+        F.max(F.when(~(is_seed & F.isnan(value)), F.abs(value))).alias("max_abs"),
+        F.max(F.when(~(is_seed & F.isnan(value))
+                     & (F.isnan(value) | (F.abs(value) == float("inf"))), 1).otherwise(0))
+        .alias("non_finite"),
+        F.max(F.when(is_seed & F.isnan(value), 1).otherwise(0)).alias("nan_seed"),
+        F.min(F.when(is_seed, F.col("seq"))).alias("seed_seq"))
         .filter(F.col("n") > chunk_rows))
     rows = stats.collect()
     if not rows:
@@ -81,7 +86,9 @@ def plan(spark: SparkSession, events: DataFrame, *, chunk_rows: int | None = Non
         bound = None
         if not r["non_finite"] and max_abs < _MAX_FOLD_BOUND:
             bound = float(max(max_abs, 1.0))
-        out.append((r["id"], r["min_seq"], width, nchunks, bound))
+        # A NaN seed ahead of every reading settles the id: NaN absorbs every later step.
+        carry_nan = bool(r["nan_seed"]) and r["seed_seq"] == r["min_seq"]
+        out.append((r["id"], r["min_seq"], width, nchunks, bound, carry_nan))
     return HotKeys(spark.createDataFrame(out, HOT_SCHEMA), chunk_rows, len(out))
 
 
@@ -89,7 +96,8 @@ def with_chunks(events: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``chunk`` (0 for ordinary ids), ``hot`` and ``bound`` (NULL unless hot)."""
     if not hot.any:
         return (events.withColumn("chunk", F.lit(0)).withColumn("hot", F.lit(False))
-                .withColumn("bound", F.lit(None).cast("double")))
+                .withColumn("bound", F.lit(None).cast("double"))
+                .withColumn("carry_nan", F.lit(False)))
     h = F.broadcast(hot.table)
     chunk = F.least(
         F.greatest(F.floor((F.col("seq") - F.col("min_seq")) / F.col("width")), F.lit(0)),
@@ -97,6 +105,7 @@ def with_chunks(events: DataFrame, hot: HotKeys) -> DataFrame:
     return (events.join(h, "id", "left")
             .withColumn("chunk", F.coalesce(chunk, F.lit(0)))
             .withColumn("hot", F.col("nchunks").isNotNull())
+            .withColumn("carry_nan", F.coalesce(F.col("carry_nan"), F.lit(False)))
             .drop("min_seq", "width", "nchunks"))
 
 

@@ -86,7 +86,7 @@ def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",),
     is_accepted = ((F.col("kind") == schemas.KIND_READING)
                    & F.coalesce(F.col("cfg.enabled"), F.lit(False)))
     rows = ev.filter(is_accepted | (F.col("kind") == schemas.KIND_SEED_AVERAGE)).select(
-        "id", "chunk", "seq", "rank", "kind", "value", "bound", "hot", "timestamp",
+        "id", "chunk", "seq", "rank", "kind", "value", "bound", "hot", "carry_nan", "timestamp",
         F.col("cfg.unit").alias("cfg_unit"), F.col("cfg.name").alias("cfg_name"),
         *extra_cols)
     if "unit" in key_cols:

@@ -140,3 +140,17 @@ def test_arrival_order_follows_receive_time(spark):
                      rep.arrival_order_frame(spark, staged, chunk_rows=chunk_rows).collect())
         # Arrival: cfg(0) r10(1) r12(3) r13(3) cfg-off(4) r11(5) cfg(6): r11 is dropped.
         assert got == [(10, 4.0, "C"), (12, 3.0, "C"), (13, 2.5, "C")]
+
+
+def test_hot_sensor_with_nan_seed_stays_nan_in_every_chunk(spark):
+    from halfstep.operators import events
+    readings = [reading(100 + i, "h", i, float(i % 7)) for i in range(400)]
+    staged = job.stage(spark, log_frame(spark, readings), log_frame(spark, []))
+    seeds = events.seed_events(
+        spark.createDataFrame([("h", "a", True, "C")], "id string, name string, enabled boolean, unit string"),
+        spark.createDataFrame([("h", float("nan"))], "id string, value double"), 50)
+    labelled = job.label(spark, staged, seeds=seeds, after=50, chunk_rows=40)
+    assert labelled.hot.any
+    folded = job.averages(spark, labelled)
+    rows = job.output_rows(folded).collect()
+    assert len(rows) == 400 and all(math.isnan(r["value"]) for r in rows)
