@@ -1,6 +1,5 @@
 """Snapshots: round trip, refusal of incomplete ones, clean-up and restart."""
 
-import datetime as dt
 
 import pytest
 
