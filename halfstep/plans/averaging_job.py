@@ -39,7 +39,8 @@ def stage(spark: SparkSession, reading_log: DataFrame, sensor_log: DataFrame) ->
     Every later step (events, quarantine, counts) reads this table, so the
     JSON parse runs once per landed row and the lineage is cut here.
     """
-    return session.materialize(decode.classify_both(reading_log, sensor_log), spark, "staged")
+    return session.materialize(
+        decode.classify_both(logs.spread(reading_log), sensor_log), spark, "staged")
 
 
 def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

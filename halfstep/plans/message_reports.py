@@ -16,7 +16,7 @@ from halfstep.sources import logs
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (logs.read_log(spark, logs.table_path(tables_dir, schemas.READING_LOG)),
+    return (logs.spread(logs.read_log(spark, logs.table_path(tables_dir, schemas.READING_LOG))),
             logs.read_log(spark, logs.table_path(tables_dir, schemas.SENSOR_LOG)))
 
 

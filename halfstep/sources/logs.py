@@ -47,6 +47,23 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.isFile(hpath))
 
 
+def spread(log: DataFrame) -> DataFrame:
+    """Spread a batch log over the cluster's cores when it has fewer splits.
+
+    Parsing is the costly per-row step. A large log arrives in many splits and
+    is parsed where it lies; a log of a few large row groups would be parsed by
+    a few tasks, so it is redistributed round-robin first. Streams are left as
+    they are.
+    """
+    if log.isStreaming:
+        return log
+    from halfstep import session
+    cores = session.parallelism(log.sparkSession)
+    if log.rdd.getNumPartitions() >= cores:
+        return log
+    return log.repartition(cores)
+
+
 def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per distinct ``seq``; copies of a message are identical."""
     return log.dropDuplicates(["seq"])
