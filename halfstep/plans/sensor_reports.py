@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstep import schemas
+from halfstep import schemas, session
 from halfstep.functions import json_codec
-from halfstep.operators import asof, decode
+from halfstep.operators import asof, decode, snapshots
+from halfstep.operators import events as ev_ops
 from halfstep.plans import averaging_job as job
 from halfstep.plans import message_reports as msg
+from halfstep.sources import logs
 
 
 def _in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +164,6 @@ def mixed_unit_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensors_as_of(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
     """The configuration in force at ``position`` (default: the latest complete snapshot mark)."""
     if position is None:
-        from halfstep.operators import snapshots
         position = snapshots.latest_complete(spark, tables_dir)["source_mark"]
     return asof.configuration_as_of(msg.valid_sensors(spark, tables_dir), position)
 
@@ -191,8 +192,6 @@ def config_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def labelled_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the batch job on a tables folder: quarantine and output are written
     below the checkpoint root; returns the output rows read back."""
-    from halfstep import session
-    from halfstep.sources import logs
     base = session.scratch_path(spark, "labelled_averages")
     return job.run(spark, logs.table_path(tables_dir, schemas.READING_LOG),
                    logs.table_path(tables_dir, schemas.SENSOR_LOG),
@@ -211,7 +210,6 @@ def arrival_order_frame(spark: SparkSession, staged: DataFrame, *,
     that position exactly as in the seq-ordered job. Output rows keep their
     own ``seq``.
     """
-    from halfstep.operators import events as ev_ops
     readings = decode.staged_valid_readings(staged).dropDuplicates(["seq"])
     sensors = decode.staged_valid_sensors(staged).dropDuplicates(["seq"])
     merged = ev_ops.merge(readings, sensors)

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstep import schemas
-from halfstep.operators import snapshots
+from halfstep import schemas, session
+from halfstep.operators import decode, snapshots
 from halfstep.sources import logs
 from halfstep.streaming import averaging_stream as avs
+from halfstep.streaming import upserts
 
 
 def _paths(tables_dir: str) -> tuple[str, str]:
@@ -72,8 +73,6 @@ def restore_stream_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
 
 def upsert_sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live sensor table kept by merging each micro-batch of configuration messages."""
-    from halfstep.operators import decode
-    from halfstep.streaming import upserts
     run = avs.new_run(spark, "upsert_sensor_table")
     stream = logs.read_log(spark, _paths(tables_dir)[1], stream=True)
     valid = decode.valid_sensors(stream, distinct=False).select(
@@ -85,10 +84,8 @@ def upsert_sensor_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's newest labelled average, merged per micro-batch into a keyed table."""
-    from halfstep.streaming import upserts
-    from halfstep import session as sess
     run = avs.new_run(spark, "upsert_latest_readings")
-    sess.use_rocksdb_state(spark)
+    session.use_rocksdb_state(spark)
     ev, _ = avs.stream_events(spark, *_paths(tables_dir))
     out = avs.averaged_stream(ev)
     q = upserts.start_upsert(spark, out, run.output, run.checkpoint)
