@@ -9,7 +9,7 @@ import model
 from conftest import T0, log_frame, reading, sensor
 from halfstep.plans import averaging_job as job
 
-# seq, id and inputs of the hand trace; outputs as (seq, timestamp, value, unit, name).
+# Made-up messages for the test: seq, id and inputs of the hand trace; outputs as (seq, timestamp, value, unit, name).
 TRACE_READINGS = [
     reading(1, "sensor1", 1000, 99.0), reading(3, "sensor1", 3000, 10.0),
     reading(4, "sensor1", 4000, 20.0), reading(5, "sensor1", 2000, 30.0),

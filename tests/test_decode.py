@@ -9,6 +9,7 @@ from halfstep.operators import decode
 
 T = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
+# Made-up payloads for the test, many deliberately malformed.
 READING_CASES = [
     ('{"id":"a","timestamp":1,"value":22}', ("a", 1, 22.0)),
     ('{"id":"a","timestamp":1,"value":1.5,"x":2}', ("a", 1, 1.5)),
@@ -57,6 +58,7 @@ def test_reading_payloads(spark, with_copies):
     assert len(valid) + len(rejects) == len(READING_CASES)
 
 
+# Made-up configuration payloads for the test, several deliberately malformed.
 SENSOR_CASES = [
     ('{"id":"s1","name":"Küche","enabled":true,"unit":"C"}', ("s1", "Küche", True, "C")),
     ('{"id":"s1","name":"K\\u00fcche  ","enabled":false,"unit":null}', ("s1", "Küche  ", False, None)),

@@ -13,6 +13,7 @@ def test_sensor_export_round_trip(spark, data_dir):
     folder = f"{data_dir}/odd"
     exported = msg.encode_sensors(spark, folder)
     t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    # The exported payloads are re-landed as a made-up configuration log.
     rows = [(i, t, r["payload"]) for i, r in enumerate(exported.collect())]
     back = decode.valid_sensors(log_frame(spark, rows))
     assert back.count() == len(rows)
