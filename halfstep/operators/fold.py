@@ -13,7 +13,9 @@ once they meet, the true trajectory equals them from that row on, whatever
 was carried in. Rows before that point are marked unresolved and recomputed
 in a small fix-up pass that starts from the exact state at the end of the
 previous chunk. Values stay exact, and the fix-up touches only the few rows
-per chunk before the trajectories meet.
+per chunk before the trajectories meet. An id whose saved average (a seed
+ahead of all its readings) is NaN needs no bound: NaN absorbs every step, so
+each later chunk is NaN throughout.
 """
 
 from __future__ import annotations
@@ -33,8 +35,9 @@ def _fold_partition(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str],
     """Fold sorted rows of one partition; append ``avg`` and ``resolved``.
 
     Rows arrive sorted by (id, chunk, seq, rank). Per (key, chunk) segment the
-    state is exact (chunk 0: starts empty), bounded (two trajectories) or
-    unknown (a later chunk without a usable bound).
+    state is exact (chunk 0 starts empty; a later chunk of a NaN-seeded id
+    starts at NaN), bounded (two trajectories) or unknown (a later chunk
+    without a usable bound).
     """
     segment = None
     states: dict = {}
@@ -124,7 +127,8 @@ def running_average(spark: SparkSession, rows: DataFrame, *, key_cols: Sequence[
 
     ``rows`` are the accepted readings and seed-average events of the as-of
     pass (still partitioned by (id, chunk) and sorted by seq), with columns
-    ``id``, ``chunk``, ``seq``, ``rank``, ``kind``, ``value`` and ``bound``.
+    ``id``, ``chunk``, ``seq``, ``rank``, ``kind``, ``value``, ``bound``,
+    ``hot`` and ``carry_nan``; other columns pass through.
     The average is keyed by ``key_cols`` (``id``, or e.g. ``id`` and a unit).
     """
     key_cols = list(key_cols)
@@ -146,7 +150,6 @@ def running_average(spark: SparkSession, rows: DataFrame, *, key_cols: Sequence[
 
 def _fix_up(folded: DataFrame, key_cols: list[str]) -> DataFrame:
     """Recompute unresolved rows of later chunks from the exact carried state."""
-    nk = [F.col(k) for k in key_cols]
     # Per (key, chunk): the state after the chunk's last row, if known.
     # Only hot ids have later chunks; the rest never need a carried state.
     ends = (folded.filter(F.col("hot"))
