@@ -55,3 +55,18 @@ MANIFEST = "snapshot_manifest"
 RETIRED = "retired_sensors"
 
 FORMAT_VERSION = 1
+
+# Both logs classified once: typed fields, a reject reason, the payload of rejects.
+STAGED_SCHEMA = T.StructType([
+    T.StructField("log", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("enabled", T.BooleanType()),
+    T.StructField("unit", T.StringType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("payload", T.StringType()),
+])

@@ -101,28 +101,24 @@ class SensorAverager(StatefulProcessor):
         pass
 
 
-def stream_events(spark: SparkSession, readings_path: str, sensors_path: str, *,
-                  after: int | None = None, max_files_per_trigger: int | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
-    """(valid events, rejects) of both logs read as streams."""
+def staged_stream(spark: SparkSession, readings_path: str, sensors_path: str, *,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Both logs read as streams and classified once (STAGED_SCHEMA rows)."""
     rl = logs.read_log(spark, readings_path, stream=True, max_files_per_trigger=max_files_per_trigger)
     sl = logs.read_log(spark, sensors_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    readings = decode.valid_readings(rl, distinct=False)
-    sensors = decode.valid_sensors(sl, distinct=False)
-    if after is not None:
-        readings = readings.filter(F.col("seq") > F.lit(after))
-        sensors = sensors.filter(F.col("seq") > F.lit(after))
-    ev = events.merge(readings, sensors).select(
-        "id", "seq", "rank", "kind", "timestamp", "value", "name", "enabled", "unit")
-    rejects = (json_codec.rows_where(decode.classify_readings(rl), F.col("reason").isNotNull(),
-                                     ["seq", "payload", "reason", "received_at"])
-               .select(F.lit("readings").alias("log"), "seq", "payload", "reason")
-               .unionByName(
-                   json_codec.rows_where(decode.classify_sensors(sl), F.col("reason").isNotNull(),
-                                         ["seq", "payload", "reason", "received_at"])
-                   .select(F.lit("sensors").alias("log"), "seq", "payload", "reason")))
+    return decode.classify_both(rl, sl)
+
+
+def stream_events(spark: SparkSession, staged_path: str, *, after: int | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """(valid events, rejects) streamed from a staged folder; nothing is parsed here."""
+    staged = spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(staged_path)
     if after is not None:
-        rejects = rejects.filter(F.col("seq") > F.lit(after))
+        staged = staged.filter(F.col("seq") > F.lit(after))
+    ev = events.merge(decode.staged_valid_readings(staged), decode.staged_valid_sensors(staged)
+                      ).select("id", "seq", "rank", "kind", "timestamp", "value",
+                               "name", "enabled", "unit")
+    rejects = staged.filter(F.col("reason").isNotNull()).select("log", "seq", "payload", "reason")
     return ev, rejects
 
 
@@ -140,36 +136,58 @@ def averaged_stream(ev: DataFrame, initial_state: DataFrame | None = None) -> Da
 
 @dataclass
 class StreamRun:
-    """Locations of one streaming run."""
+    """Locations of one streaming run.
+
+    ``staged`` holds the classified messages (by default below the checkpoint
+    folder); the averaging and quarantine queries read it instead of parsing
+    the logs again.
+    """
     checkpoint: str
     output: str
     rejects: str
+    staged: str | None = None
+
+    @property
+    def staged_path(self) -> str:
+        return self.staged or f"{self.checkpoint}/staged_messages"
 
 
 def start(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *,
           initial_state: DataFrame | None = None, after: int | None = None,
           available_now: bool = True, encode: bool = False,
           max_files_per_trigger: int | None = None):
-    """Start the averaging query and the quarantine query; returns both handles.
-
-    ``run.checkpoint`` is required: the averaging state and the sinks' commit
-    logs live below it. ``encode`` writes output rows as JSON messages
-    (seq, payload) instead of typed rows. ``max_files_per_trigger`` bounds
-    each micro-batch, and with it the rows one sensor brings to one task.
+    """Start the staging, averaging and quarantine queries; returns the three handles.
+
+    Staging parses every landed message once and appends the classified rows
+    to ``run.staged_path`` (file sink, exactly once); averaging and quarantine
+    stream those rows. With ``available_now`` the staging query runs to the
+    end of the available files before the other two start; otherwise all
+    three run continuously. ``run.checkpoint`` is required: the staging log,
+    the averaging state and the sinks' commit logs live below it. ``encode``
+    writes output rows as JSON messages (seq, payload). ``max_files_per_trigger``
+    bounds each staging micro-batch.
     """
     if not run.checkpoint:
         raise ValueError("a checkpoint location is required")
     session.use_rocksdb_state(spark)
-    ev, rejects = stream_events(spark, readings_path, sensors_path, after=after,
-                                max_files_per_trigger=max_files_per_trigger)
+
+    def trig(w):
+        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
+
+    staged = staged_stream(spark, readings_path, sensors_path,
+                           max_files_per_trigger=max_files_per_trigger)
+    q0 = trig(staged.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{run.checkpoint}/staging")
+              .option("path", run.staged_path)).start()
+    if available_now:
+        _finish(q0)
+    ev, rejects = stream_events(spark, run.staged_path, after=after)
     out = averaged_stream(ev, initial_state)
     fmt = "parquet"
     if encode:
         out = out.select("seq", json_codec.to_json_keep_nulls(
             "id", "timestamp", "value", "unit", "name").alias("payload"))
         fmt = "json"
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
     q1 = trig(out.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", f"{run.checkpoint}/averages")
               .option("path", run.output)).start()
@@ -177,16 +195,20 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
               .outputMode("append")
               .option("checkpointLocation", f"{run.checkpoint}/rejects")
               .option("path", run.rejects)).start()
-    return q1, q2
+    return q0, q1, q2
+
+
+def _finish(q) -> None:
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
 
 
 def run_to_end(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, **kw):
-    """Run both queries over everything available, then stop them."""
+    """Run the queries over everything available, then stop them."""
     qs = start(spark, readings_path, sensors_path, run, available_now=True, **kw)
     for q in qs:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+        _finish(q)
     return qs
 
 

@@ -37,6 +37,7 @@ def test_stream_equals_batch(spark, landed, tmp_path):
     qs = avs.start(spark, rdir, sdir, run, max_files_per_trigger=1)
     for q in qs:
         q.awaitTermination()
+    # The three landed files were staged in three micro-batches.
     assert qs[0].lastProgress is not None and qs[0].lastProgress["batchId"] >= 2
     streamed = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
     batch = sorted(map(tuple, job.labelled_averages_frame(spark, job.stage(spark, rdf, sdf)).collect()))
