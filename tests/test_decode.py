@@ -96,3 +96,14 @@ def test_decode_matches_python_json_on_odd_tables(spark, data_dir):
         if d is not None:
             expected[r["seq"]] = d
     assert got == expected
+
+
+def test_spread_only_when_fewer_splits_than_cores(spark):
+    from halfstep import session
+    from halfstep.sources import logs
+    cores = session.parallelism(spark)
+    one = log_frame(spark, [(i, T, "{}") for i in range(50)]).coalesce(1)
+    assert logs.spread(one).rdd.getNumPartitions() == cores
+    many = one.repartition(cores + 3)
+    assert logs.spread(many).rdd.getNumPartitions() == cores + 3
+    assert sorted(r["seq"] for r in logs.spread(one).collect()) == list(range(50))
