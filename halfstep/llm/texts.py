@@ -86,11 +86,20 @@ def powers(factor: int, n: int) -> np.ndarray:
     return _powers[factor][:n]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes have equal hashes."""
+def running_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``hashes_between`` takes the hash of any span."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_FACTOR, len(data)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(data) + 1)[starts])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span; equal bytes have equal hashes."""
+    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(sums))[starts])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return hashes_between(running_sums(data), starts, ends)
 
 
 def word_hashes(part: Slice, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,8 @@ Vectors are rotated so that the signs of their parts lose as little as possible
 into four substrings with an index each. Two codes within a radius of 11 bits
 differ in at most two bits of some substring, so probing those substrings finds
 every code within the radius. What is found is ranked by the exact inner
-product. Queries with too few vectors in their radius are compared with all.
+product. Queries that may have better vectors outside their radius, or too few
+inside, are compared with all.
 """
 
 from __future__ import annotations
@@ -112,10 +113,10 @@ def search(spark: SparkSession, vectors: DataFrame, is_query, k: int = 20, sampl
 
     def compared(queries: DataFrame, everything: bool) -> DataFrame:
         """The best of every query in every block: within the radius, or of all."""
-        rounds = max(1, -(-queries.count() // ASKED))
+        rounds, zero = max(1, -(-queries.count() // ASKED)), F.lit(0).cast("long")
         sides = (rows.select("vec_id", "embedding", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
-                             F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))).cast("long").alias("turn"))
-                 .union(queries.select("vec_id", "embedding", F.lit(True), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long"),
+                             F.explode(F.sequence(zero, F.lit(rounds - 1).cast("long"))).alias("turn"))
+                 .union(queries.select("vec_id", "embedding", F.lit(True), F.explode(F.sequence(zero, F.lit(blocks - 1).cast("long"))),
                                        F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(rounds)))))
 
         def best(frame: pd.DataFrame) -> pd.DataFrame:
@@ -136,14 +137,22 @@ def search(spark: SparkSession, vectors: DataFrame, is_query, k: int = 20, sampl
 
         return sides.groupBy("block", "turn").applyInPandas(best, "query_id long, vec_id long, score double")
 
+    def ranked(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
+    longest = rows.agg(F.max(length)).first()[0]
     asked = rows.where("is_query").dropDuplicates(["vec_id"])
-    near = materialize(compared(asked, False), spark, "near")
-    full = near.groupBy("query_id").count().where(F.col("count") >= k).select(F.col("query_id").alias("vec_id"))
-    full = materialize(full, spark, "answered")
-    rest = materialize(asked.join(full, "vec_id", "left_anti"), spark, "unanswered")
-    found = near.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").union(compared(rest, True))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    near = materialize(ranked(compared(asked, False)), spark, "near")
+    # Beyond the radius lie wider angles, whose products stay below this part of both lengths.
+    beyond = float(np.cos(np.pi * RADIUS / BITS)) * longest
+    worst = near.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("worst"))
+    answered = asked.select(F.col("vec_id").alias("query_id"), length.alias("length")).join(worst, "query_id").where(
+        (F.col("n") >= k) & (F.col("worst") >= beyond * F.col("length"))).select("query_id")
+    answered = materialize(answered, spark, "answered")
+    rest = materialize(asked.join(answered, F.col("vec_id") == F.col("query_id"), "left_anti"), spark, "unanswered")
+    return near.join(answered, "query_id", "left_semi").select("query_id", "rank", "vec_id", "score").union(ranked(compared(rest, True)))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
