@@ -25,7 +25,7 @@ from halfstep.session import materialize
 LENGTH, PIECE = 50, 20
 PIECES = LENGTH - PIECE + 1
 #: Strings in one stretch at most, one bit each; stretches sorted in one task.
-STRINGS, SORTED = 62, 30_000
+STRINGS, SORTED = 62, 10_000
 
 
 def _sliding(x: np.ndarray, width: int, choose: np.ufunc, fill: int) -> np.ndarray:
