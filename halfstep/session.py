@@ -15,6 +15,8 @@ ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 )
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
@@ -71,8 +73,14 @@ def materialize(df, spark: SparkSession, name: str):
 
     Used where a costly intermediate (decoded messages) feeds several jobs:
     it is computed once, its lineage is cut, and later scans read only the
-    columns they need.
+    columns they need. The shuffle files of the write go with it, since nothing
+    reads them again.
     """
     path = scratch_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(CLEAN_SHUFFLES)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before)
     return spark.read.parquet(path)
