@@ -189,13 +189,14 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     cut = materialize(long_enough.join(wanted, "doc_id").mapInArrow(_cut, "value long, doc_id long, place long, stretch binary"), spark, "stretches")
     distinct = cut.groupBy("value", "stretch").agg(F.min("doc_id").alias("first")).withColumn("mark", F.xxhash64("stretch"))
     tasks = max(1, cut.count() // SORTED)
-    owners = (distinct.groupBy(F.pmod("value", F.lit(tasks)).alias("task"))
-              .applyInPandas(_first_owners, "value long, mark long, owners array<long>"))
+    owners = materialize(distinct.groupBy(F.pmod("value", F.lit(tasks)).alias("task"))
+                         .applyInPandas(_first_owners, "value long, mark long, owners array<long>"), spark, "owners")
     bits = F.when(F.size("owners") == 1, F.when(F.col("owners")[0] < F.col("doc_id"), F.lit(-1)).otherwise(F.lit(0)).cast("long")).otherwise(
         F.aggregate(F.reverse("owners"), F.lit(0).cast("long"), lambda bits, owner: bits * 2 + (owner < F.col("doc_id")).cast("long")))
     found = (cut.select("value", "doc_id", "place", F.xxhash64("stretch").alias("mark")).join(owners, ["value", "mark"])
              .select("doc_id", "place", bits.alias("bits")).where("bits != 0")
              .groupBy("doc_id").agg(F.collect_set(F.struct("place", "bits")).alias("found")))
+    found = materialize(found, spark, "found")
     return docs.join(found, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
