@@ -107,7 +107,8 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, ne
     places = F.flatten(F.transform(hit, lambda c: F.flatten(F.transform(c["starts"], lambda s: F.sequence(s, s + c["size"] - 1)))))
     names = F.array_sort(F.array_distinct(F.transform(hit, lambda c: c["item_id"])))
     close = F.array_distinct(F.transform(F.filter("checked", lambda c: (F.size(c["starts"]) == 0) & (c["n_fit"] >= near)), lambda c: c["item_id"]))
-    joined = (docs.withColumn("key", _key()).join(found, "key", "left").select("doc_id", words(F.col("text")).alias("words"), "found")
+    # Words pass through a generator, or a later selection of columns could make Spark split the text anew for every word compared.
+    joined = (docs.withColumn("key", _key()).join(found, "key", "left").select("doc_id", "found", F.explode(F.array(words(F.col("text")))).alias("words"))
               .select("doc_id", F.size("words").cast("long").alias("n_words"), F.transform("found", checked).alias("checked"))
               .select("doc_id", "n_words", F.coalesce(F.size(F.array_distinct(places)), F.lit(0)).alias("n_hit"),
                       F.coalesce(names, F.array().cast("array<string>")).alias("items"), F.coalesce(F.size(close), F.lit(0)).alias("n_near")))
