@@ -26,7 +26,7 @@ def visible_lines(html: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
-def without_boilerplate(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3) -> DataFrame:
+def without_boilerplate(pages: DataFrame, ratio: float = 0.1, least_pages: int = 3) -> DataFrame:
     """page_id, host, n_lines, n_dropped and the remaining text of every page.
 
     A line goes if it stands on more than ``ratio`` of its host's pages and on
@@ -49,5 +49,5 @@ def without_boilerplate(pages: DataFrame, ratio: float = 0.3, least_pages: int =
 
 
 def page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All web pages without the lines that stand on over 30 % of their site's pages."""
+    """All web pages without the lines that stand on over a tenth of their site's pages."""
     return without_boilerplate(spark.read.parquet(f"{tables_dir}/pages.parquet"))
