@@ -2,9 +2,10 @@
 
 Decoding runs entirely in the JVM. Each payload is parsed once with
 ``try_parse_json`` into a VARIANT, which rejects single quotes, NaN and
-Infinity, leading zeros and duplicate keys. The payload is wrapped in ``[``
-and ``]`` before parsing so that anything after the first JSON value makes
-the parse fail or yields a second array element; both are rejected. Field
+Infinity, leading zeros and duplicate keys. The payload is parsed as the first
+element of an array whose second is a hash of the payload. A payload that ends
+the array early, or brings further values, leaves something else in second
+place and is rejected. Field
 types come from ``schema_of_variant``, which keeps JSON integers (BIGINT),
 decimals (DECIMAL) and exponent forms (DOUBLE) apart.
 
@@ -35,7 +36,7 @@ def _is_number(t: Column) -> Column:
 # a string id without escapes or control characters, an integer timestamp that
 # fits in 64 bits, and a plain decimal value. Anything else takes the parser.
 CANONICAL_READING = (r'^\{"id":"[^"\\\x00-\x1f]*","timestamp":-?(0|[1-9][0-9]{0,17}),'
-                     r'"value":-?(0|[1-9][0-9]*)(\.[0-9]+)?\}$')
+                     r'"value":-?(0|[1-9][0-9]*)(\.[0-9]+)?\}\z')
 
 
 def _between(text: Column, start: str, end: str) -> Column:
@@ -47,7 +48,8 @@ def _parse(df: DataFrame, fields: list[str], fast: Column | None = None) -> Data
 
     Rows where ``fast`` holds skip the parser (their fields come from the text).
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")))
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(',"'), seal, F.lit('"]')))
     if fast is not None:
         df = df.select("*", fast.alias("_fast"))
         wrapped = F.when(~F.col("_fast"), wrapped)
@@ -55,7 +57,7 @@ def _parse(df: DataFrame, fields: list[str], fast: Column | None = None) -> Data
     staged = staged.select(
         "*",
         F.variant_get(F.col("_w"), "$[0]", "variant").alias("_o"),
-        F.variant_get(F.col("_w"), "$[1]", "variant").isNotNull().alias("_extra"),
+        F.coalesce(F.try_variant_get(F.col("_w"), "$[1]", "string") != seal, F.lit(True)).alias("_extra"),
         F.substring(F.rtrim(F.col("payload"), F.lit(_JSON_SPACE)), -1, 1).alias("_last"))
     return staged.select("*", *[_type_of(F.col("_o"), f).alias(f"_t_{f}") for f in fields])
 
@@ -72,7 +74,22 @@ def _id_reason() -> Column:
     t = F.col("_t_id")
     return (F.when(t.isNull(), F.lit("missing id or not an object"))
             .when(t == "VOID", F.lit("null id"))
-            .when(~t.isin("STRING", "BIGINT"), F.lit("id is not a string or integer")))
+            .when(~t.isin("STRING", "BIGINT") & _long_id().isNull(), F.lit("id is not a string or integer")))
+
+
+def _long_id() -> Column:
+    """The decimal text of an integer id beyond 64 bits, else null.
+
+    The parser holds such numbers as decimals or doubles, so the digits are
+    taken from the payload and compared with what it parsed.
+    """
+    digits = F.regexp_extract("payload", r'"id"[ \t\r\n]*:[ \t\r\n]*(-?[1-9][0-9]{18,})[ \t\r\n]*[,}]', 1)
+    parsed = F.try_variant_get(F.col("_o"), "$.id", "double")
+    return F.when(_is_number(F.col("_t_id")) & (F.col("_t_id") != "BIGINT") & (digits.try_cast("double") == parsed), digits)
+
+
+def _id_text() -> Column:
+    return F.coalesce(_long_id(), F.try_variant_get(F.col("_o"), "$.id", "string"))
 
 
 def _drop_stage(df: DataFrame) -> DataFrame:
@@ -98,7 +115,7 @@ def classify_readings(log: DataFrame) -> DataFrame:
     return _drop_stage(st.select(
         "*",
         F.when(fast, _between(p, '{"id":"', '","timestamp":'))
-        .otherwise(F.try_variant_get(o, "$.id", "string")).alias("id"),
+        .otherwise(_id_text()).alias("id"),
         F.when(fast, _between(p, '"timestamp":', ',"value":').cast("bigint"))
         .otherwise(F.try_variant_get(o, "$.timestamp", "bigint")).alias("timestamp"),
         F.when(fast, F.substring_index(F.substring_index(p, '"value":', -1), "}", 1)
@@ -127,7 +144,7 @@ def classify_sensors(log: DataFrame) -> DataFrame:
     o = F.col("_o")
     return _drop_stage(st.select(
         "*",
-        F.try_variant_get(o, "$.id", "string").alias("id"),
+        _id_text().alias("id"),
         F.try_variant_get(o, "$.name", "string").alias("name"),
         F.try_variant_get(o, "$.enabled", "boolean").alias("enabled"),
         F.try_variant_get(o, "$.unit", "string").alias("unit"),

@@ -40,20 +40,31 @@ def source_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.source_sensors(spark, tables_dir)
 
 
-def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strictly valid reading messages: seq, id, timestamp, value."""
-    return decode.decode_readings_output(_logs(spark, tables_dir)[0])
+def _decoded(spark: SparkSession, classified: DataFrame, columns: list[str], rejects_path: str | None) -> DataFrame:
+    """The valid messages of a classified log; rejected ones are written as (seq, payload, reason)."""
+    saved = session.materialize(classified, spark, "classified")
+    rejected = saved.where("reason is not null").select("seq", "payload", "reason").dropDuplicates(["seq"])
+    rejected.write.mode("errorifexists").parquet(rejects_path or session.scratch_path(spark, "rejects"))
+    return saved.where("reason is null").select(*columns).dropDuplicates(["seq"])
 
 
-def decode_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Strictly valid configuration messages: seq, id, name, enabled, unit."""
-    return decode.decode_sensors_output(_logs(spark, tables_dir)[1])
+def decode_readings(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Strictly valid reading messages: seq, id, timestamp, value.
+
+    All others are written to ``rejects_path`` (default: below the checkpoint root).
+    """
+    return _decoded(spark, decode.classify_readings(_logs(spark, tables_dir)[0]), ["seq", "id", "timestamp", "value"], rejects_path)
+
+
+def decode_sensors(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Strictly valid configuration messages: seq, id, name, enabled, unit; rejects as in decode_readings."""
+    return _decoded(spark, decode.classify_sensors(_logs(spark, tables_dir)[1]), ["seq", "id", "name", "enabled", "unit"], rejects_path)
 
 
 def quarantine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message either decoder rejects, with its payload and a reason."""
+    """Every message either decoder rejects, with its payload and a reason, written as a table and read back."""
     r, s = _logs(spark, tables_dir)
-    return decode.quarantine(r, s)
+    return session.materialize(decode.quarantine(r, s), spark, "quarantine")
 
 
 def decode_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ statement of each query's result, used to test the Spark jobs.
 
 ``DECODED_LOGS`` is a common prefix: one row per distinct message of each
 log, decoded under the strict rules (one JSON object, no NaN or Infinity,
-no duplicate keys, integer ids and timestamps within 64 bits).
+no duplicate keys, integer timestamps within 64 bits).
 """
 
 DECODED_LOGS = r"""
@@ -22,7 +22,6 @@ WITH rm AS (
   FROM rj
   WHERE json_type(j) = 'OBJECT'
     AND json_type(j, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
-    AND (json_type(j, '$.id') <> 'UBIGINT' OR TRY_CAST(j->>'$.id' AS BIGINT) IS NOT NULL)
     AND json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
     AND TRY_CAST(j->>'$.timestamp' AS BIGINT) IS NOT NULL
     AND json_type(j, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
@@ -38,7 +37,6 @@ WITH rm AS (
   FROM sj
   WHERE json_type(j) = 'OBJECT'
     AND json_type(j, '$.id') IN ('VARCHAR', 'BIGINT', 'UBIGINT')
-    AND (json_type(j, '$.id') <> 'UBIGINT' OR TRY_CAST(j->>'$.id' AS BIGINT) IS NOT NULL)
     AND json_type(j, '$.name') IN ('VARCHAR', 'NULL')
     AND json_type(j, '$.unit') IN ('VARCHAR', 'NULL')
     AND json_type(j, '$.enabled') = 'BOOLEAN'

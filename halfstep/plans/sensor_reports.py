@@ -202,19 +202,15 @@ def arrival_order_frame(spark: SparkSession, staged: DataFrame, *,
                         chunk_rows: int | None = None) -> DataFrame:
     """Labelled averages with messages applied in physical arrival order.
 
-    The live queues deliver each log in the order messages were received, and
-    the two logs race: here every distinct message is placed by its receive
-    time (``received_at``, ties broken by ``seq``) instead of by ``seq``. A
-    global sort (range partitioned, so it spreads like any other sort) gives
-    each message an arrival position; the as-of rule and the fold then run on
-    that position exactly as in the seq-ordered job. Output rows keep their
-    own ``seq``.
+    Every landed row is a delivery of its own and is applied, copies of one
+    message included: deliveries follow each other by receive time, ties by
+    ``seq``. A global sort (range partitioned, so it spreads like any other
+    sort) numbers them once, and the numbered table is saved, since the as-of
+    rule and the fold read it several times. Output rows keep their own ``seq``.
     """
-    readings = decode.staged_valid_readings(staged).dropDuplicates(["seq"])
-    sensors = decode.staged_valid_sensors(staged).dropDuplicates(["seq"])
-    merged = ev_ops.merge(readings, sensors)
-    arrival = (merged.orderBy("received_at", "seq")
-               .withColumn("arrival", F.monotonically_increasing_id()))
+    merged = ev_ops.merge(decode.staged_valid_readings(staged), decode.staged_valid_sensors(staged))
+    arrival = session.materialize(merged.orderBy("received_at", "seq")
+                                  .withColumn("arrival", F.monotonically_increasing_id()), spark, "deliveries")
     ev = arrival.select(F.col("arrival").alias("seq"), *[c for c in ev_ops.EVENT_COLUMNS if c != "seq"],
                         F.col("seq").alias("message_seq"))
     folded = job.averages(spark, job.label_events(spark, ev, chunk_rows=chunk_rows),

@@ -86,11 +86,8 @@ def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sensor's newest labelled average, merged per micro-batch into a keyed table."""
     run = avs.new_run(spark, "upsert_latest_readings")
     session.use_rocksdb_state(spark)
-    staging = (avs.staged_stream(spark, *_paths(tables_dir)).writeStream.format("parquet")
-               .option("checkpointLocation", f"{run.checkpoint}/staging")
-               .option("path", run.staged_path).trigger(availableNow=True).start())
-    staging.awaitTermination()
-    ev, _ = avs.stream_events(spark, run.staged_path)
+    avs.decoded_in_order(spark, *_paths(tables_dir), run)
+    ev = avs.stream_events(spark, run)
     out = avs.averaged_stream(ev)
     q = upserts.start_upsert(spark, out, run.output, run.checkpoint)
     q.awaitTermination()

@@ -1,26 +1,30 @@
 """The job as one streaming query with checkpointed per-sensor state.
 
-Both logs are read as file streams with the fixed log schema, decoded in the
-JVM, unioned and grouped by sensor id. A ``transformWithStateInPandas``
-processor keeps two state variables per id -- ``sensor`` (the configuration
-in force) and ``average`` (the running average) -- plus the greatest seq it
-has applied, so a redelivered copy that lands in a later micro-batch is
-skipped. Within a micro-batch each id's rows are applied in seq order.
-Output rows go to a file sink, which commits each micro-batch exactly once
-per checkpoint; rejected messages go to a quarantine sink with their own
-checkpoint.
-
-Order across micro-batches is arrival order: files should land in seq order
-(as a queue delivers them). A message that lands after a greater seq of the
-same id was applied is treated as already seen.
+Both logs are read as file streams with the fixed log schema and decoded in the
+JVM. Files may land in any order, so decoded messages are put in ``seq`` order
+before they are applied: copies are dropped by their exact ``seq``, and messages
+are released in slices, each with greater ``seq`` than the one before. A run over
+all available files releases everything once all are decoded, so neither the
+order of files nor their split into micro-batches changes the result. A
+continuous run releases a message once both logs have landed past it; one that
+lands behind a released slice goes to a table of late rows.
+
+A ``transformWithStateInPandas`` processor keeps two state variables per id --
+``sensor`` (the configuration in force) and ``average`` (the running average)
+-- plus the greatest seq it has applied. A micro-batch holds about one slice,
+which bounds the rows of one id that a task gathers. Output rows go to a file
+sink, which commits each micro-batch exactly once per checkpoint; rejected
+messages go to a quarantine sink with their own checkpoint.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 from typing import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
@@ -35,6 +39,8 @@ AVERAGE_STATE = "value double, seq bigint"
 POSITION_STATE = "seq bigint"
 INITIAL_STATE_COLUMNS = ["id", "has_sensor", "name", "enabled", "unit", "sensor_seq",
                          "has_average", "average", "average_seq"]
+#: Messages applied in one micro-batch, and files that a slice of them is written to.
+SLICE_ROWS, SLICE_FILES = 2_000_000, 16
 OUTPUT_DDL = "seq bigint, id string, timestamp bigint, value double, unit string, name string"
 # pandas turns NaN into null on the way to Arrow, so NaN travels as a flag.
 _PROCESSOR_DDL = OUTPUT_DDL + ", value_is_nan boolean"
@@ -109,17 +115,83 @@ def staged_stream(spark: SparkSession, readings_path: str, sensors_path: str, *,
     return decode.classify_both(rl, sl)
 
 
-def stream_events(spark: SparkSession, staged_path: str, *, after: int | None = None
-                  ) -> tuple[DataFrame, DataFrame]:
-    """(valid events, rejects) streamed from a staged folder; nothing is parsed here."""
-    staged = spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(staged_path)
+def _saved(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table written earlier by this run, or None if there is none yet."""
+    try:
+        return spark.read.schema(schemas.STAGED_SCHEMA).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *, everything: bool, slice_rows: int = SLICE_ROWS) -> None:
+    """Add newly decoded messages to the ordered table, in slices of rising ``seq``.
+
+    Unless ``everything`` is released, messages beyond what both logs have
+    reached wait for the next call. A repeated call finds what it has already
+    written and adds only the rest.
+    """
+    ordered = _saved(spark, run.ordered_path)
+    if ordered is None:
+        new.limit(0).write.mode("append").parquet(run.ordered_path)
+        ordered = _saved(spark, run.ordered_path)
+    waiting = _saved(spark, f"{run.waiting_path}/{batch - 1}") if batch else None
+    rows = new if waiting is None else new.unionByName(waiting)
+    rows = session.materialize(rows.dropDuplicates(["seq"]), spark, "landed")
+    released = ordered.agg(F.max("seq")).first()[0]
+    if released is not None:
+        behind = rows.where(F.col("seq") <= released).join(ordered.select("seq"), "seq", "left_anti")
+        behind.write.mode("overwrite").parquet(f"{run.late_path}/batch={batch}")
+        rows = rows.where(F.col("seq") > released)
+    if not everything:
+        reached = [r[0] for r in rows.groupBy("log").agg(F.max("seq")).select("max(seq)").collect()]
+        mark = min(reached) if len(reached) == 2 else -1
+        rows.where(F.col("seq") > mark).write.mode("overwrite").parquet(f"{run.waiting_path}/{batch}")
+        rows = rows.where(F.col("seq") <= mark)
+    slices = ceil(rows.count() / slice_rows)
+    ends = rows.approxQuantile("seq", [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
+    low = None
+    for high in [*sorted({int(e) for e in ends}), None] if slices else []:
+        part = rows if low is None else rows.where(F.col("seq") > low)
+        part = part if high is None else part.where(F.col("seq") <= high)
+        part.repartition(SLICE_FILES, "id").write.mode("append").parquet(run.ordered_path)
+        low = high
+
+
+def decoded_in_order(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *, available_now: bool = True,
+                     max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS) -> list:
+    """Start decoding both logs and putting their messages in order; returns the query handles.
+
+    With ``available_now`` both have finished on return.
+    """
+    staged = staged_stream(spark, readings_path, sensors_path, max_files_per_trigger=max_files_per_trigger)
+    decoding = _triggered(staged.writeStream.format("parquet").outputMode("append")
+                          .option("checkpointLocation", f"{run.checkpoint}/staging").option("path", run.staged_path), available_now).start()
+    if available_now:
+        _finish(decoding)
+    valid = spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path).where("reason is null")
+    ordering = _triggered(valid.writeStream.option("checkpointLocation", f"{run.checkpoint}/ordering").foreachBatch(
+        lambda new, batch: release(new.sparkSession, new, batch, run, everything=available_now, slice_rows=slice_rows)), available_now).start()
+    if available_now:
+        _finish(ordering)
+    if _saved(spark, run.ordered_path) is None:
+        spark.createDataFrame([], schemas.STAGED_SCHEMA).write.mode("append").parquet(run.ordered_path)
+    return [decoding, ordering]
+
+
+def _triggered(writer, available_now: bool):
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+
+
+def stream_events(spark: SparkSession, run: StreamRun, *, after: int | None = None) -> DataFrame:
+    """Valid events of both logs in order, about one slice in each micro-batch."""
+    ordered = spark.readStream.schema(schemas.STAGED_SCHEMA).option("maxFilesPerTrigger", SLICE_FILES).parquet(run.ordered_path)
     if after is not None:
-        staged = staged.filter(F.col("seq") > F.lit(after))
-    ev = events.merge(decode.staged_valid_readings(staged), decode.staged_valid_sensors(staged)
-                      ).select("id", "seq", "rank", "kind", "timestamp", "value",
-                               "name", "enabled", "unit")
-    rejects = staged.filter(F.col("reason").isNotNull()).select("log", "seq", "payload", "reason")
-    return ev, rejects
+        ordered = ordered.filter(F.col("seq") > F.lit(after))
+    # A null would turn the whole column into floats on its way through pandas.
+    return events.merge(decode.staged_valid_readings(ordered), decode.staged_valid_sensors(ordered)).select(
+        "id", "seq", "rank", "kind", F.coalesce("timestamp", F.lit(0)).alias("timestamp"), "value", "name", "enabled", "unit")
 
 
 def averaged_stream(ev: DataFrame, initial_state: DataFrame | None = None) -> DataFrame:
@@ -151,51 +223,55 @@ class StreamRun:
     def staged_path(self) -> str:
         return self.staged or f"{self.checkpoint}/staged_messages"
 
+    @property
+    def ordered_path(self) -> str:
+        return f"{self.checkpoint}/ordered_messages"
+
+    @property
+    def waiting_path(self) -> str:
+        return f"{self.checkpoint}/waiting_messages"
+
+    @property
+    def late_path(self) -> str:
+        """Messages that landed behind a slice already applied."""
+        return f"{self.checkpoint}/late_messages"
+
 
 def start(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *,
           initial_state: DataFrame | None = None, after: int | None = None,
           available_now: bool = True, encode: bool = False,
-          max_files_per_trigger: int | None = None):
-    """Start the staging, averaging and quarantine queries; returns the three handles.
-
-    Staging parses every landed message once and appends the classified rows
-    to ``run.staged_path`` (file sink, exactly once); averaging and quarantine
-    stream those rows. With ``available_now`` the staging query runs to the
-    end of the available files before the other two start; otherwise all
-    three run continuously. ``run.checkpoint`` is required: the staging log,
-    the averaging state and the sinks' commit logs live below it. ``encode``
-    writes output rows as JSON messages (seq, payload). ``max_files_per_trigger``
-    bounds each staging micro-batch.
+          max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS):
+    """Start decoding, ordering, averaging and quarantine; returns the query handles.
+
+    Decoding parses every landed message once and appends the classified rows
+    to ``run.staged_path`` (file sink, exactly once); the other queries read
+    those. With ``available_now`` decoding and ordering run to the end of the
+    available files first; otherwise all run continuously. ``run.checkpoint``
+    is required: the logs of all queries and the averaging state live below it.
+    ``encode`` writes output rows as JSON messages (seq, payload).
+    ``max_files_per_trigger`` bounds a decoding micro-batch, ``slice_rows`` an
+    averaging one.
     """
     if not run.checkpoint:
         raise ValueError("a checkpoint location is required")
     session.use_rocksdb_state(spark)
-
-    def trig(w):
-        return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-
-    staged = staged_stream(spark, readings_path, sensors_path,
-                           max_files_per_trigger=max_files_per_trigger)
-    q0 = trig(staged.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", f"{run.checkpoint}/staging")
-              .option("path", run.staged_path)).start()
-    if available_now:
-        _finish(q0)
-    ev, rejects = stream_events(spark, run.staged_path, after=after)
-    out = averaged_stream(ev, initial_state)
+    queries = decoded_in_order(spark, readings_path, sensors_path, run, available_now=available_now,
+                               max_files_per_trigger=max_files_per_trigger, slice_rows=slice_rows)
+    out = averaged_stream(stream_events(spark, run, after=after), initial_state)
     fmt = "parquet"
     if encode:
         out = out.select("seq", json_codec.to_json_keep_nulls(
             "id", "timestamp", "value", "unit", "name").alias("payload"))
         fmt = "json"
-    q1 = trig(out.writeStream.format(fmt).outputMode("append")
-              .option("checkpointLocation", f"{run.checkpoint}/averages")
-              .option("path", run.output)).start()
-    q2 = trig(rejects.dropDuplicates(["log", "seq"]).writeStream.format("parquet")
-              .outputMode("append")
-              .option("checkpointLocation", f"{run.checkpoint}/rejects")
-              .option("path", run.rejects)).start()
-    return q0, q1, q2
+    averaging = _triggered(out.writeStream.format(fmt).outputMode("append")
+                           .option("checkpointLocation", f"{run.checkpoint}/averages")
+                           .option("path", run.output), available_now).start()
+    rejects = (spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path).filter(F.col("reason").isNotNull())
+               .select("log", "seq", "payload", "reason").dropDuplicates(["log", "seq"]))
+    quarantine = _triggered(rejects.writeStream.format("parquet").outputMode("append")
+                            .option("checkpointLocation", f"{run.checkpoint}/rejects")
+                            .option("path", run.rejects), available_now).start()
+    return *queries, averaging, quarantine
 
 
 def _finish(q) -> None:

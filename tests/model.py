@@ -37,7 +37,7 @@ def strict_object(payload):
 def _id(v):
     if isinstance(v, str):
         return v
-    if isinstance(v, int) and not isinstance(v, bool) and _INT64[0] <= v <= _INT64[1]:
+    if isinstance(v, int) and not isinstance(v, bool):
         return str(v)
     return None
 

@@ -138,8 +138,8 @@ def test_arrival_order_follows_receive_time(spark):
     for chunk_rows in (None, 1):
         got = sorted((r["seq"], r["value"], r["unit"]) for r in
                      rep.arrival_order_frame(spark, staged, chunk_rows=chunk_rows).collect())
-        # Arrival: cfg(0) r10(1) r12(3) r13(3) cfg-off(4) r11(5) cfg(6): r11 is dropped.
-        assert got == [(10, 4.0, "C"), (12, 3.0, "C"), (13, 2.5, "C")]
+        # Arrival: cfg(0) r10(1) its copy(1) r12(3) r13(3) cfg-off(4) r11(5) cfg(6): r11 is dropped.
+        assert got == [(10, 4.0, "C"), (10, 4.0, "C"), (12, 3.0, "C"), (13, 2.5, "C")]
 
 
 def test_hot_sensor_with_nan_seed_stays_nan_in_every_chunk(spark):

@@ -34,6 +34,15 @@ READING_CASES = [
     ('{"id":"a","timestamp":1,"value":1}]', None),
     ('[{"id":"a","timestamp":1,"value":1}]', None),
     ('{"id":"a","timestamp":99999999999999999999,"value":1}', None),
+    ('{"id":"a","timestamp":1,"value":1}]}', None),
+    ('{"id":"a","timestamp":1,"value":1,"x":0}] junk }', None),
+    ('{"id":"a","timestamp":1,"value":1,"x":0},{}', None),
+    ('{"id":"a","timestamp":1,"value":1}\u2028', None),
+    ('{"id":"a","timestamp":1,"value":1}\u0085', None),
+    ('{"id":98765432109876543210,"timestamp":1,"value":1}', ("98765432109876543210", 1, 1.0)),
+    ('{"id": -1234567890123456789012345678901234567890123 ,"timestamp":1,"value":1}', ("-1234567890123456789012345678901234567890123", 1, 1.0)),
+    ('{"id":98765432109876543210.5,"timestamp":1,"value":1}', None),
+    ('{"id":1e30,"timestamp":1,"value":1}', None),
     ("", None),
     (None, None),
 ]

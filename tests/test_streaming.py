@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import log_frame
+from conftest import log_frame, reading
 from halfstep.plans import averaging_job as job
 from halfstep.streaming import averaging_stream as avs
 from test_averaging import synthetic
@@ -34,10 +34,8 @@ def landed(spark, tmp_path_factory):
 def test_stream_equals_batch(spark, landed, tmp_path):
     (rdir, rdf), (sdir, sdf) = landed["readings"], landed["sensors"]
     run = avs.StreamRun(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "rej"))
-    qs = avs.start(spark, rdir, sdir, run, max_files_per_trigger=1)
-    for q in qs:
-        q.awaitTermination()
-    # The three landed files were staged in three micro-batches.
+    qs = avs.run_to_end(spark, rdir, sdir, run, max_files_per_trigger=1)
+    # The three landed files were decoded in three micro-batches.
     assert qs[0].lastProgress is not None and qs[0].lastProgress["batchId"] >= 2
     streamed = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
     batch = sorted(map(tuple, job.labelled_averages_frame(spark, job.stage(spark, rdf, sdf)).collect()))
@@ -48,6 +46,30 @@ def test_stream_equals_batch(spark, landed, tmp_path):
     assert again == batch
 
 
+def test_files_in_any_order_give_the_batch_rows(spark, tmp_path):
+    """Made-up logs whose late blocks and copies land in shuffled files, averaged over several micro-batches."""
+    readings, sensors = synthetic(5, 400, 30)
+    readings.append(reading(10 ** 6, "hot", 9007199254740993, 1.5))
+    paths = []
+    for name, rows in (("readings", readings), ("sensors", sensors)):
+        rows = sorted(rows)
+        blocks = [rows[k::4] if k == 3 else rows[k * len(rows) // 3:(k + 1) * len(rows) // 3] for k in (2, 0, 3, 1)]
+        for block in blocks:
+            log_frame(spark, block).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        paths.append(str(tmp_path / name))
+    run = avs.StreamRun(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "rej"))
+    qs = avs.run_to_end(spark, *paths, run, max_files_per_trigger=1, slice_rows=100)
+    assert qs[2].lastProgress["batchId"] >= 2
+    streamed = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
+    assert streamed == sorted(map(tuple, job.labelled_averages_frame(spark, job.stage(spark, log_frame(spark, readings), log_frame(spark, sensors))).collect()))
+    # A message behind what is already applied is shown, not lost; a copy is neither late nor applied again.
+    late = min(readings)[0] - 1
+    log_frame(spark, [reading(late, "hot", 1, 1.0), readings[0]]).write.mode("append").parquet(paths[0])
+    avs.run_to_end(spark, *paths, run)
+    assert [r.seq for r in spark.read.parquet(run.late_path).collect()] == [late]
+    assert spark.read.parquet(run.output).count() == len(streamed)
+
+
 def test_checkpoint_is_required(spark, landed):
     with pytest.raises(ValueError):
         avs.start(spark, landed["readings"][0], landed["sensors"][0], avs.StreamRun("", "o", "r"))
