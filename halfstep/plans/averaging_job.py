@@ -43,10 +43,14 @@ def stage(spark: SparkSession, reading_log: DataFrame, sensor_log: DataFrame) ->
         decode.classify_both(logs.spread(reading_log), sensor_log), spark, "staged")
 
 
-def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`stage` for the two logs of a tables folder."""
-    return stage(spark, logs.read_log(spark, logs.table_path(tables_dir, schemas.READING_LOG)),
-                 logs.read_log(spark, logs.table_path(tables_dir, schemas.SENSOR_LOG)))
+def stage_tables(spark: SparkSession, tables_dir: str, after: int | None = None) -> DataFrame:
+    """:func:`stage` for the two logs of a tables folder.
+
+    ``after`` leaves out messages up to that seq before they are parsed, so the
+    scan skips row groups that hold nothing later.
+    """
+    return stage(spark, logs.read_log(spark, logs.table_path(tables_dir, schemas.READING_LOG), after=after),
+                 logs.read_log(spark, logs.table_path(tables_dir, schemas.SENSOR_LOG), after=after))
 
 
 def label_events(spark: SparkSession, ev: DataFrame, *, chunk_rows: int | None = None) -> Labelled:

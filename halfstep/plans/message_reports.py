@@ -15,29 +15,29 @@ from halfstep.operators import asof, decode, events
 from halfstep.sources import logs
 
 
-def _logs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (logs.spread(logs.read_log(spark, logs.table_path(tables_dir, schemas.READING_LOG))),
-            logs.read_log(spark, logs.table_path(tables_dir, schemas.SENSOR_LOG)))
+def _logs(spark: SparkSession, tables_dir: str, **span) -> tuple[DataFrame, DataFrame]:
+    return (logs.spread(logs.read_log(spark, logs.table_path(tables_dir, schemas.READING_LOG), **span)),
+            logs.read_log(spark, logs.table_path(tables_dir, schemas.SENSOR_LOG), **span))
 
 
-def valid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct valid readings with their receive time."""
-    return decode.valid_readings(_logs(spark, tables_dir)[0])
+def valid_readings(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
+    """Distinct valid readings with their receive time; ``span`` is ``after`` or ``upto`` a seq."""
+    return decode.valid_readings(_logs(spark, tables_dir, **span)[0])
 
 
-def valid_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct valid configuration messages with their receive time."""
-    return decode.valid_sensors(_logs(spark, tables_dir)[1])
+def valid_sensors(spark: SparkSession, tables_dir: str, **span) -> DataFrame:
+    """Distinct valid configuration messages with their receive time; ``span`` as for readings."""
+    return decode.valid_sensors(_logs(spark, tables_dir, **span)[1])
 
 
-def source_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reading log with a fixed schema, one row per distinct message."""
-    return logs.source_readings(spark, tables_dir)
+def source_readings(spark: SparkSession, tables_dir: str, stream: bool = False) -> DataFrame:
+    """The reading log with a fixed schema, one row per distinct message; ``stream`` reads it as one."""
+    return logs.source_readings(spark, tables_dir, stream=stream)
 
 
-def source_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The configuration log with a fixed schema, one row per distinct message."""
-    return logs.source_sensors(spark, tables_dir)
+def source_sensors(spark: SparkSession, tables_dir: str, stream: bool = False) -> DataFrame:
+    """The configuration log with a fixed schema, one row per distinct message; ``stream`` reads it as one."""
+    return logs.source_sensors(spark, tables_dir, stream=stream)
 
 
 def _decoded(spark: SparkSession, classified: DataFrame, columns: list[str], rejects_path: str | None) -> DataFrame:

@@ -165,7 +165,7 @@ def sensors_as_of(spark: SparkSession, tables_dir: str, position: int | None = N
     """The configuration in force at ``position`` (default: the latest complete snapshot mark)."""
     if position is None:
         position = snapshots.latest_complete(spark, tables_dir)["source_mark"]
-    return asof.configuration_as_of(msg.valid_sensors(spark, tables_dir), position)
+    return asof.configuration_as_of(msg.valid_sensors(spark, tables_dir, upto=position), position)
 
 
 def sensor_config_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -168,20 +168,20 @@ def restore_frame(spark: SparkSession, staged: DataFrame, state: DataFrame, mark
 def restore_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart from the latest complete snapshot (configuration and averages)."""
     state, m = _latest(spark, tables_dir)
-    return restore_frame(spark, job.stage_tables(spark, tables_dir), state, m["source_mark"])
+    return restore_frame(spark, job.stage_tables(spark, tables_dir, m["source_mark"]), state, m["source_mark"])
 
 
 def bootstrap_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart seeded with saved averages only; sensors are unknown until reconfigured."""
     state, m = _latest(spark, tables_dir)
-    return restore_frame(spark, job.stage_tables(spark, tables_dir), state, m["source_mark"],
+    return restore_frame(spark, job.stage_tables(spark, tables_dir, m["source_mark"]), state, m["source_mark"],
                          sensors=False)
 
 
 def bootstrap_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restart seeded with saved configuration only; averages start fresh."""
     state, m = _latest(spark, tables_dir)
-    return restore_frame(spark, job.stage_tables(spark, tables_dir), state, m["source_mark"],
+    return restore_frame(spark, job.stage_tables(spark, tables_dir, m["source_mark"]), state, m["source_mark"],
                          averages=False)
 
 
@@ -194,13 +194,13 @@ def restart_after_gc(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("snapshot_id") == row["snapshot_id"]).drop("snapshot_id"),
         snapshots.read_store_table(spark, out_store, schemas.SAVED_AVERAGES)
         .filter(F.col("snapshot_id") == row["snapshot_id"]).drop("snapshot_id"))
-    return restore_frame(spark, job.stage_tables(spark, tables_dir), state, row["source_mark"])
+    return restore_frame(spark, job.stage_tables(spark, tables_dir, row["source_mark"]), state, row["source_mark"])
 
 
 def nan_poisoned_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids whose average is NaN at the end of a restore, with their output row counts."""
     state, m = _latest(spark, tables_dir)
-    out = restore_frame(spark, job.stage_tables(spark, tables_dir), state, m["source_mark"])
+    out = restore_frame(spark, job.stage_tables(spark, tables_dir, m["source_mark"]), state, m["source_mark"])
     last = out.groupBy("id").agg(F.max_by("value", "seq").alias("last"),
                                  F.count(F.lit(1)).alias("accepted"))
     seeded = snapshots.average_side(state).select("id", F.col("value").alias("seed"))
@@ -216,9 +216,8 @@ def stale_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     mark = m["source_mark"]
     # Distinct ids first: partial aggregation collapses a hot id to one row per
     # task before the anti join shuffles them.
-    active = (msg.valid_readings(spark, tables_dir).filter(F.col("seq") > mark).select("id")
-              .unionByName(msg.valid_sensors(spark, tables_dir)
-                           .filter(F.col("seq") > mark).select("id"))
+    active = (msg.valid_readings(spark, tables_dir, after=mark).select("id")
+              .unionByName(msg.valid_sensors(spark, tables_dir, after=mark).select("id"))
               .distinct())
     retired = logs.read_retired(spark, tables_dir).select("id", F.lit(True).alias("_r")).distinct()
     return (state.join(active, "id", "left_anti").join(retired, "id", "left")

@@ -32,7 +32,8 @@ def labelled_averages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streaming quarantine's content after both logs were read."""
     run = avs.new_run(spark, "reject_stream")
-    avs.run_to_end(spark, *_paths(tables_dir), run)
+    session.use_rocksdb_state(spark)
+    avs.quarantined(avs.staged_stream(spark, *_paths(tables_dir)), run).awaitTermination()
     return spark.read.parquet(run.rejects).select("log", "seq", "payload", "reason")
 
 

@@ -7,6 +7,7 @@ they survive the loss of an executor and cut long lineages.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,20 +22,16 @@ CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and stream checkpoints.
 
-    ``spark.checkpoint.dir`` when the session names one (or the context's
-    checkpoint folder); otherwise a ``_halfstep_scratch`` folder inside the
-    session's warehouse location, which a cluster keeps on shared storage.
+    ``spark.checkpoint.dir`` when the session names one, or the context's
+    checkpoint folder. Only a session on one machine may do without: it uses a
+    ``_halfstep_scratch`` folder inside its warehouse location.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise ValueError(
-                "spark.checkpoint.dir is not set; the jobs need a shared folder "
-                "for intermediate tables and streaming checkpoints")
-        root = warehouse.rstrip("/") + "/_halfstep_scratch"
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share; "
+                             "intermediate tables and streaming checkpoints go there")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_halfstep_scratch"
     return root.rstrip("/")
 
 

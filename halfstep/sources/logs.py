@@ -20,13 +20,20 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_log(spark: SparkSession, path: str, *, stream: bool = False,
-             max_files_per_trigger: int | None = None) -> DataFrame:
+             max_files_per_trigger: int | None = None,
+             after: int | None = None, upto: int | None = None) -> DataFrame:
     """A message log at ``path`` with the fixed log schema; nothing inferred.
 
+    ``after`` and ``upto`` keep messages beyond the one and up to the other seq.
+
     In batch the rows are returned as landed (copies included); use
     :func:`distinct_messages` for one row per message. As a stream, each
     micro-batch holds the rows of newly landed files.
     """
+    def span(log: DataFrame) -> DataFrame:
+        log = log if after is None else log.where(F.col("seq") > after)
+        return log if upto is None else log.where(F.col("seq") <= upto)
+
     if stream:
         reader = spark.readStream.schema(schemas.LOG_SCHEMA)
         if max_files_per_trigger:
@@ -34,9 +41,9 @@ def read_log(spark: SparkSession, path: str, *, stream: bool = False,
         if _is_file(spark, path):
             # A file stream watches a folder: watch the file's folder for that name.
             folder, name = path.rstrip("/").rsplit("/", 1)
-            return reader.option("pathGlobFilter", name).parquet(folder)
-        return reader.parquet(path)
-    return spark.read.schema(schemas.LOG_SCHEMA).parquet(path)
+            return span(reader.option("pathGlobFilter", name).parquet(folder))
+        return span(reader.parquet(path))
+    return span(spark.read.schema(schemas.LOG_SCHEMA).parquet(path))
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -51,14 +58,14 @@ def spread(log: DataFrame) -> DataFrame:
     """Spread a batch log over the cluster's cores when it has fewer splits.
 
     Parsing is the costly per-row step. A large log arrives in many splits and
-    is parsed where it lies; a log of a few large row groups would be parsed by
-    a few tasks, so it is redistributed round-robin first. Streams are left as
-    they are.
+    is parsed where it lies; one of fewer than eight splits would be parsed by as
+    many tasks, so it is redistributed round-robin first. At most eight splits
+    are moved, however large the cluster. Streams are left as they are.
     """
     if log.isStreaming:
         return log
     cores = session.parallelism(log.sparkSession)
-    if log.rdd.getNumPartitions() >= cores:
+    if log.rdd.getNumPartitions() >= min(cores, 8):
         return log
     return log.repartition(cores)
 
@@ -68,14 +75,14 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["seq"])
 
 
-def source_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_readings(spark: SparkSession, tables_dir: str, *, stream: bool = False) -> DataFrame:
     """The reading log, one row per distinct message, values unchanged."""
-    return distinct_messages(read_log(spark, table_path(tables_dir, schemas.READING_LOG)))
+    return distinct_messages(read_log(spark, table_path(tables_dir, schemas.READING_LOG), stream=stream))
 
 
-def source_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def source_sensors(spark: SparkSession, tables_dir: str, *, stream: bool = False) -> DataFrame:
     """The configuration log, one row per distinct message, values unchanged."""
-    return distinct_messages(read_log(spark, table_path(tables_dir, schemas.SENSOR_LOG)))
+    return distinct_messages(read_log(spark, table_path(tables_dir, schemas.SENSOR_LOG), stream=stream))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

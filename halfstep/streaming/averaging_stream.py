@@ -108,10 +108,10 @@ class SensorAverager(StatefulProcessor):
 
 
 def staged_stream(spark: SparkSession, readings_path: str, sensors_path: str, *,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, after: int | None = None) -> DataFrame:
     """Both logs read as streams and classified once (STAGED_SCHEMA rows)."""
-    rl = logs.read_log(spark, readings_path, stream=True, max_files_per_trigger=max_files_per_trigger)
-    sl = logs.read_log(spark, sensors_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    rl = logs.read_log(spark, readings_path, stream=True, max_files_per_trigger=max_files_per_trigger, after=after)
+    sl = logs.read_log(spark, sensors_path, stream=True, max_files_per_trigger=max_files_per_trigger, after=after)
     return decode.classify_both(rl, sl)
 
 
@@ -160,12 +160,12 @@ def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *,
 
 
 def decoded_in_order(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *, available_now: bool = True,
-                     max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS) -> list:
+                     max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS, after: int | None = None) -> list:
     """Start decoding both logs and putting their messages in order; returns the query handles.
 
     With ``available_now`` both have finished on return.
     """
-    staged = staged_stream(spark, readings_path, sensors_path, max_files_per_trigger=max_files_per_trigger)
+    staged = staged_stream(spark, readings_path, sensors_path, max_files_per_trigger=max_files_per_trigger, after=after)
     decoding = _triggered(staged.writeStream.format("parquet").outputMode("append")
                           .option("checkpointLocation", f"{run.checkpoint}/staging").option("path", run.staged_path), available_now).start()
     if available_now:
@@ -184,11 +184,9 @@ def _triggered(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
 
 
-def stream_events(spark: SparkSession, run: StreamRun, *, after: int | None = None) -> DataFrame:
+def stream_events(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Valid events of both logs in order, about one slice in each micro-batch."""
     ordered = spark.readStream.schema(schemas.STAGED_SCHEMA).option("maxFilesPerTrigger", SLICE_FILES).parquet(run.ordered_path)
-    if after is not None:
-        ordered = ordered.filter(F.col("seq") > F.lit(after))
     # A null would turn the whole column into floats on its way through pandas.
     return events.merge(decode.staged_valid_readings(ordered), decode.staged_valid_sensors(ordered)).select(
         "id", "seq", "rank", "kind", F.coalesce("timestamp", F.lit(0)).alias("timestamp"), "value", "name", "enabled", "unit")
@@ -256,8 +254,8 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
         raise ValueError("a checkpoint location is required")
     session.use_rocksdb_state(spark)
     queries = decoded_in_order(spark, readings_path, sensors_path, run, available_now=available_now,
-                               max_files_per_trigger=max_files_per_trigger, slice_rows=slice_rows)
-    out = averaged_stream(stream_events(spark, run, after=after), initial_state)
+                               max_files_per_trigger=max_files_per_trigger, slice_rows=slice_rows, after=after)
+    out = averaged_stream(stream_events(spark, run), initial_state)
     fmt = "parquet"
     if encode:
         out = out.select("seq", json_codec.to_json_keep_nulls(
@@ -266,14 +264,17 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
     averaging = _triggered(out.writeStream.format(fmt).outputMode("append")
                            .option("checkpointLocation", f"{run.checkpoint}/averages")
                            .option("path", run.output), available_now).start()
-    rejects = (spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path).filter(F.col("reason").isNotNull())
-               .select("log", "seq", "payload", "reason").dropDuplicates(["log", "seq"]))
-    quarantine = _triggered(rejects.writeStream.format("parquet").outputMode("append")
-                            .option("checkpointLocation", f"{run.checkpoint}/rejects")
-                            .option("path", run.rejects), available_now).start()
+    quarantine = quarantined(spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path), run, available_now)
     return *queries, averaging, quarantine
 
 
+def quarantined(classified: DataFrame, run: StreamRun, available_now: bool = True):
+    """Start moving the rejected messages of a classified stream to ``run.rejects``, each once."""
+    rejects = classified.filter(F.col("reason").isNotNull()).select("log", "seq", "payload", "reason").dropDuplicates(["log", "seq"])
+    return _triggered(rejects.writeStream.format("parquet").outputMode("append")
+                      .option("checkpointLocation", f"{run.checkpoint}/rejects").option("path", run.rejects), available_now).start()
+
+
 def _finish(q) -> None:
     q.awaitTermination()
     if q.exception() is not None:

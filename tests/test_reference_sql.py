@@ -11,6 +11,7 @@ from halfstep.plans import message_reports as msg
 from halfstep.plans import reference_sql as sql
 from halfstep.plans import sensor_reports as rep
 from halfstep.plans import snapshot_jobs as snap
+from halfstep.plans import stream_jobs as stream
 
 CASES = [
     (msg.decode_readings, sql.DECODED_READINGS),
@@ -55,6 +56,12 @@ CASES = [
     (msg.hot_sensors, sql.SENSORS_WITH_ONE_PERCENT),
     (rep.lag_quantiles, sql.LAG_QUANTILES_EXACT),
     (snap.snapshot_gc_cycle, sql.GC_CYCLE),
+    (stream.labelled_averages_stream, sql.LABELLED_RUNNING_AVERAGES),
+    (stream.restore_stream_from_snapshot, sql.RESTORED_RUN),
+    (stream.read_average_state, sql.FINAL_AVERAGES_BY_ID),
+    (stream.read_sensor_state, sql.CONFIGURATION_BY_ID),
+    (stream.upsert_sensor_table, sql.LATEST_CONFIGURATION_RECORD),
+    (stream.upsert_latest_readings, sql.LATEST_RESULT_PER_SENSOR),
 ]
 TABLES = ["reading_messages", "sensor_messages", "saved_sensors", "saved_averages",
           "snapshot_manifest", "retired_sensors"]

@@ -70,6 +70,29 @@ def test_files_in_any_order_give_the_batch_rows(spark, tmp_path):
     assert spark.read.parquet(run.output).count() == len(streamed)
 
 
+def test_sources_rejects_and_output_messages(spark, data_dir, tmp_path):
+    """Streamed sources, quarantine and JSON output hold what the batch jobs give; stamps are present."""
+    from halfstep.plans import message_reports as msg
+    from halfstep.plans import sensor_reports as rep
+    from halfstep.plans import stream_jobs as stream
+    folder = f"{data_dir}/sf0.001"
+    query = (msg.source_readings(spark, folder, stream=True).writeStream.option("checkpointLocation", str(tmp_path / "cp"))
+             .trigger(availableNow=True).start(str(tmp_path / "read")))
+    query.awaitTermination()
+    read = spark.read.parquet(str(tmp_path / "read"))
+    assert sorted(r.seq for r in read.collect()) == sorted(r.seq for r in msg.source_readings(spark, folder).collect())
+    assert sorted(map(tuple, stream.reject_stream(spark, folder).collect()), key=str) == sorted(map(tuple, msg.quarantine_rejects(spark, folder).collect()), key=str)
+    sent, wanted = (sorted(r.seq for r in f(spark, folder).collect()) for f in (stream.sink_output, rep.encode_readings))
+    assert sent == wanted
+    assert msg.stamp_ingestion_time(spark, folder).where("ingest_ts is null").count() == 0
+
+
+def test_marks_reach_the_scan(spark, data_dir):
+    from halfstep.plans import message_reports as msg
+    plan = msg.valid_readings(spark, f"{data_dir}/sf0.001", after=5)._jdf.queryExecution().toString()
+    assert "GreaterThan(seq,5)" in plan
+
+
 def test_checkpoint_is_required(spark, landed):
     with pytest.raises(ValueError):
         avs.start(spark, landed["readings"][0], landed["sensors"][0], avs.StreamRun("", "o", "r"))
