@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstep import schemas
+from halfstep import schemas, session
 from halfstep.sources import logs
 
 MANIFEST_SCHEMA = T.StructType([
@@ -141,6 +141,7 @@ def write(spark: SparkSession, store: str, state: DataFrame, *, parent_id: str |
     with ``errorifexists``. Returns the new manifest row as a dict.
     """
     sid = snapshot_id or str(uuid.uuid4())
+    state = session.materialize(state, spark, "state")
     base = store.rstrip("/")
     sensor_side(state).write.mode("errorifexists").parquet(
         f"{base}/{schemas.SAVED_SENSORS}.parquet/snapshot_id={sid}")

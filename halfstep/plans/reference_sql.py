@@ -412,3 +412,39 @@ WHERE seq <= (SELECT source_mark FROM latest)
 UNION ALL
 SELECT * FROM restart_out
 """
+
+DAILY_HISTORY = DECODED_LOGS + """
+SELECT i.id, CAST(rm.received_at AS DATE) AS day, count(f.seq) AS accepted, count(*) - count(f.seq) AS dropped,
+       min(f.value) AS low, max(f.value) AS high, arg_max(f.value, f.seq) AS close,
+       arg_max({'unit': f.unit, 'name': f.name}, f.seq).unit AS unit,
+       arg_max({'unit': f.unit, 'name': f.name}, f.seq).name AS name
+FROM in_force i JOIN (SELECT DISTINCT seq, received_at FROM reading_messages) rm USING (seq) LEFT JOIN folded f USING (seq)
+GROUP BY i.id, day
+"""
+
+CLEANUP_IMPACT = f"""
+WITH uncleaned AS ({RESTORED_RUN}), cleaned AS ({RESTORED_AFTER_CLEANUP})
+SELECT u.id, count(*) FILTER (WHERE c.seq IS NULL) AS lost, count(*) FILTER (WHERE c.seq IS NOT NULL) AS changed,
+       min(u.seq) AS first_seq
+FROM uncleaned u LEFT JOIN cleaned c USING (seq)
+WHERE c.seq IS NULL OR u.value IS DISTINCT FROM c.value
+GROUP BY u.id
+"""
+
+# Text, not isfinite(): see NAN_AFTER_RESTORE.
+RESTORED_AFTER_REPAIR = (_RESTART.format(
+    sensor_seed="ss", average_seed="(SELECT * FROM sa WHERE CAST(value AS VARCHAR) NOT IN ('nan', 'inf', '-inf'))")
+    + "SELECT * FROM restart_out")
+
+STATE_AT_MARK = DECODED_LOGS + """,
+mark AS (SELECT max(source_mark) AS p FROM snapshot_manifest WHERE status = 'complete'),
+cfg AS (SELECT id, c.name, c.enabled, c.unit, c.seq FROM (
+  SELECT id, arg_max({'name': name, 'enabled': enabled, 'unit': unit, 'seq': seq}, seq) AS c
+  FROM sensors WHERE seq <= (SELECT p FROM mark) GROUP BY id)),
+av AS (SELECT id, arg_max(value, seq) AS average, max(seq) AS average_seq
+       FROM folded WHERE seq <= (SELECT p FROM mark) GROUP BY id)
+SELECT coalesce(cfg.id, av.id) AS id, cfg.id IS NOT NULL AS has_sensor, cfg.name, cfg.enabled,
+       cfg.unit, cfg.seq AS sensor_seq, av.id IS NOT NULL AS has_average, av.average,
+       av.average_seq
+FROM cfg FULL OUTER JOIN av ON cfg.id = av.id
+"""

@@ -122,6 +122,25 @@ def running_average(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("seq", "id", F.col("avg").alias("value")))
 
 
+def daily_sensor_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per id and UTC day of arrival: readings accepted and dropped, and the day's running average.
+
+    ``low``, ``high`` and ``close`` are the smallest, greatest and last average
+    of the day, ``unit`` and ``name`` the labels of the last accepted reading.
+    """
+    staged = job.stage_tables(spark, tables_dir)
+    day = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")
+    landed = (decode.staged_valid_readings(staged).select("seq", "id", day.alias("day")).distinct()
+              .groupBy("id", "day").agg(F.count("*").alias("n")))
+    folded = job.averages(spark, job.label(spark, staged), extra_cols=[day.alias("day")]).where(F.col("kind") == schemas.KIND_READING)
+    counted = folded.groupBy("id", "day").agg(
+        F.count("*").alias("accepted"), F.min("avg").alias("low"), F.max("avg").alias("high"),
+        F.max_by(F.struct(F.col("avg").alias("close"), F.col("cfg_unit").alias("unit"), F.col("cfg_name").alias("name")), "seq").alias("last"))
+    accepted = F.coalesce("accepted", F.lit(0))
+    return landed.join(counted, ["id", "day"], "left").select(
+        "id", F.date_from_unix_date("day").alias("day"), accepted.alias("accepted"), (F.col("n") - accepted).alias("dropped"), "low", "high", "last.*")
+
+
 def average_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per id with an accepted reading: final average, its seq and the number of readings."""
     return (running_average(spark, tables_dir).groupBy("id").agg(

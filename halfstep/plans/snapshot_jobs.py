@@ -185,16 +185,23 @@ def bootstrap_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
                          averages=False)
 
 
-def restart_after_gc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run state_gc, then restart from the snapshot it wrote."""
-    out_store = session.scratch_path(spark, "snapshots")
-    row = run_state_gc(spark, tables_dir, logs.read_retired(spark, tables_dir), out_store)
-    state = snapshots.combine(
-        snapshots.read_store_table(spark, out_store, schemas.SAVED_SENSORS)
-        .filter(F.col("snapshot_id") == row["snapshot_id"]).drop("snapshot_id"),
-        snapshots.read_store_table(spark, out_store, schemas.SAVED_AVERAGES)
-        .filter(F.col("snapshot_id") == row["snapshot_id"]).drop("snapshot_id"))
-    return restore_frame(spark, job.stage_tables(spark, tables_dir, row["source_mark"]), state, row["source_mark"])
+def gc_output_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per retired id, the output rows that a restart after the clean-up would lose or change.
+
+    Sensors do not affect each other, so both restarts run over the messages of
+    retired ids only. ``lost`` counts rows that the cleaned run lacks,
+    ``changed`` those with another value, ``first_seq`` is the first of either.
+    """
+    state, m = _latest(spark, tables_dir)
+    retired = logs.read_retired(spark, tables_dir)
+    mark, ids = m["source_mark"], retired.select("id").distinct()
+    staged = session.materialize(job.stage_tables(spark, tables_dir, mark).join(ids, "id", "left_semi"), spark, "retired_messages")
+    before = restore_frame(spark, staged, state.join(ids, "id", "left_semi"), mark)
+    # Nothing of a retired id is left in the cleaned state.
+    after = job.labelled_averages_frame(spark, staged, after=mark).select("seq", F.col("value").alias("_value"), F.lit(True).alias("_there"))
+    lost = F.col("_there").isNull()
+    return (before.join(after, "seq", "left").where(lost | ~F.col("value").eqNullSafe(F.col("_value")))
+            .groupBy("id").agg(F.count_if(lost).alias("lost"), F.count_if(~lost).alias("changed"), F.min("seq").alias("first_seq")))
 
 
 def nan_poisoned_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:

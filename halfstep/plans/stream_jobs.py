@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstep import schemas, session
 from halfstep.operators import decode, snapshots
+from halfstep.plans import snapshot_jobs
 from halfstep.sources import logs
 from halfstep.streaming import averaging_stream as avs
 from halfstep.streaming import upserts
@@ -64,11 +65,78 @@ def read_sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avs.read_state(spark, run.checkpoint, "sensor").select("id", "name", "enabled", "unit")
 
 
+def stopped_state(spark: SparkSession, run: avs.StreamRun) -> DataFrame:
+    """The state of a stopped run, read from its checkpoint, in the layout of snapshots."""
+    configuration = avs.read_state(spark, run.checkpoint, "sensor").withColumnRenamed("seq", "last_seq")
+    averages = avs.read_state(spark, run.checkpoint, "average").where("seq is not null").select(
+        "id", F.coalesce("value", F.lit(float("nan"))).alias("value"), F.col("seq").alias("last_seq"))
+    return snapshots.combine(configuration, averages)
+
+
+def snapshot_stopped_stream(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
+    """Run the stream up to ``position``, stop it and save its own state as a new snapshot.
+
+    By default the position is the mark of the latest complete snapshot. The
+    logs are not read again for the snapshot. Returns the saved state.
+    """
+    if position is None:
+        position = snapshots.latest_complete(spark, tables_dir)["source_mark"]
+    run = avs.new_run(spark, "snapshot_stopped_stream")
+    avs.run_to_end(spark, *_paths(tables_dir), run, upto=position)
+    store = session.scratch_path(spark, "snapshots")
+    row = snapshots.write(spark, store, stopped_state(spark, run), parent_id=None, source_mark=position)
+    return snapshots.load(spark, store, row["snapshot_id"])[0]
+
+
+def restarted(spark: SparkSession, tables_dir: str, store: str, snapshot_id: str | None = None) -> DataFrame:
+    """Output of a new streaming query seeded with a snapshot of ``store``, after its mark."""
+    state, m = snapshots.load(spark, store, snapshot_id)
+    run = avs.new_run(spark, "restarted_stream")
+    avs.run_to_end(spark, *_paths(tables_dir), run, initial_state=state, after=m["source_mark"])
+    return spark.read.schema(avs.OUTPUT_DDL).parquet(run.output)
+
+
 def restore_stream_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A new streaming query seeded with the latest complete snapshot, after its mark."""
-    state, m = snapshots.load(spark, tables_dir)
-    run = avs.new_run(spark, "restore_stream")
-    avs.run_to_end(spark, *_paths(tables_dir), run, initial_state=state, after=m["source_mark"])
+    return restarted(spark, tables_dir, tables_dir)
+
+
+def restart_after_gc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove retired sensors from the latest snapshot and restart the stream from the result."""
+    store = session.scratch_path(spark, "snapshots")
+    row = snapshot_jobs.run_state_gc(spark, tables_dir, logs.read_retired(spark, tables_dir), store)
+    return restarted(spark, tables_dir, store, row["snapshot_id"])
+
+
+def repair_poisoned_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the latest snapshot without NaN and infinite averages and restart the stream from it.
+
+    Such averages never recover. Their sensors keep their configuration and
+    start a fresh average with the next accepted reading.
+    """
+    source = snapshots.latest_complete(spark, tables_dir)
+    averages = snapshots.saved_averages(spark, tables_dir, source["snapshot_id"]).where(F.abs("value") < float("inf"))
+    state = snapshots.combine(snapshots.saved_sensors(spark, tables_dir, source["snapshot_id"]), averages)
+    store = session.scratch_path(spark, "snapshots")
+    row = snapshots.write(spark, store, state, parent_id=source["snapshot_id"], source_mark=source["source_mark"])
+    return restarted(spark, tables_dir, store, row["snapshot_id"])
+
+
+def resume_from_checkpoint(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
+    """Stop the stream at ``position`` and restart it from its checkpoint; the output of both runs.
+
+    Both logs are landed in two parts, up to the position (by default the middle
+    reading) and beyond it, the second only after the stop.
+    """
+    base = session.scratch_path(spark, "landed")
+    landed = [f"{base}/readings", f"{base}/sensors"]
+    if position is None:
+        position = logs.read_log(spark, _paths(tables_dir)[0]).agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
+    run = avs.new_run(spark, "resume_from_checkpoint")
+    for span in ({"upto": position}, {"after": position}):
+        for source, folder in zip(_paths(tables_dir), landed):
+            logs.read_log(spark, source, **span).write.mode("append").parquet(folder)
+        avs.run_to_end(spark, *landed, run)
     return spark.read.schema(avs.OUTPUT_DDL).parquet(run.output)
 
 

@@ -108,10 +108,10 @@ class SensorAverager(StatefulProcessor):
 
 
 def staged_stream(spark: SparkSession, readings_path: str, sensors_path: str, *,
-                  max_files_per_trigger: int | None = None, after: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, after: int | None = None, upto: int | None = None) -> DataFrame:
     """Both logs read as streams and classified once (STAGED_SCHEMA rows)."""
-    rl = logs.read_log(spark, readings_path, stream=True, max_files_per_trigger=max_files_per_trigger, after=after)
-    sl = logs.read_log(spark, sensors_path, stream=True, max_files_per_trigger=max_files_per_trigger, after=after)
+    rl, sl = (logs.read_log(spark, path, stream=True, max_files_per_trigger=max_files_per_trigger, after=after, upto=upto)
+              for path in (readings_path, sensors_path))
     return decode.classify_both(rl, sl)
 
 
@@ -160,12 +160,13 @@ def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *,
 
 
 def decoded_in_order(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *, available_now: bool = True,
-                     max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS, after: int | None = None) -> list:
+                     max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS, after: int | None = None,
+                     upto: int | None = None) -> list:
     """Start decoding both logs and putting their messages in order; returns the query handles.
 
     With ``available_now`` both have finished on return.
     """
-    staged = staged_stream(spark, readings_path, sensors_path, max_files_per_trigger=max_files_per_trigger, after=after)
+    staged = staged_stream(spark, readings_path, sensors_path, max_files_per_trigger=max_files_per_trigger, after=after, upto=upto)
     decoding = _triggered(staged.writeStream.format("parquet").outputMode("append")
                           .option("checkpointLocation", f"{run.checkpoint}/staging").option("path", run.staged_path), available_now).start()
     if available_now:
@@ -236,7 +237,7 @@ class StreamRun:
 
 
 def start(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *,
-          initial_state: DataFrame | None = None, after: int | None = None,
+          initial_state: DataFrame | None = None, after: int | None = None, upto: int | None = None,
           available_now: bool = True, encode: bool = False,
           max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS):
     """Start decoding, ordering, averaging and quarantine; returns the query handles.
@@ -246,6 +247,7 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
     those. With ``available_now`` decoding and ordering run to the end of the
     available files first; otherwise all run continuously. ``run.checkpoint``
     is required: the logs of all queries and the averaging state live below it.
+    ``after`` and ``upto`` bound the seq of the messages that take part.
     ``encode`` writes output rows as JSON messages (seq, payload).
     ``max_files_per_trigger`` bounds a decoding micro-batch, ``slice_rows`` an
     averaging one.
@@ -254,7 +256,7 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
         raise ValueError("a checkpoint location is required")
     session.use_rocksdb_state(spark)
     queries = decoded_in_order(spark, readings_path, sensors_path, run, available_now=available_now,
-                               max_files_per_trigger=max_files_per_trigger, slice_rows=slice_rows, after=after)
+                               max_files_per_trigger=max_files_per_trigger, slice_rows=slice_rows, after=after, upto=upto)
     out = averaged_stream(stream_events(spark, run), initial_state)
     fmt = "parquet"
     if encode:

@@ -44,7 +44,8 @@ CASES = [
     (snap.restore_from_snapshot, sql.RESTORED_RUN),
     (snap.bootstrap_averages, sql.RESTORED_RUN_AVERAGES_ONLY),
     (snap.bootstrap_sensors, sql.RESTORED_RUN_SENSORS_ONLY),
-    (snap.restart_after_gc, sql.RESTORED_AFTER_CLEANUP),
+    (snap.gc_output_impact, sql.CLEANUP_IMPACT),
+    (rep.daily_sensor_report, sql.DAILY_HISTORY),
     (snap.nan_poisoned_sensors, sql.NAN_AFTER_RESTORE),
     (rep.mixed_unit_sensors, sql.MIXED_UNIT_AVERAGES),
     (rep.running_average_composite, sql.RUNNING_AVERAGES_PER_UNIT),
@@ -60,6 +61,10 @@ CASES = [
     (stream.restore_stream_from_snapshot, sql.RESTORED_RUN),
     (stream.read_average_state, sql.FINAL_AVERAGES_BY_ID),
     (stream.read_sensor_state, sql.CONFIGURATION_BY_ID),
+    (stream.restart_after_gc, sql.RESTORED_AFTER_CLEANUP),
+    (stream.repair_poisoned_state, sql.RESTORED_AFTER_REPAIR),
+    (stream.snapshot_stopped_stream, sql.STATE_AT_MARK),
+    (stream.resume_from_checkpoint, sql.LABELLED_RUNNING_AVERAGES),
     (stream.upsert_sensor_table, sql.LATEST_CONFIGURATION_RECORD),
     (stream.upsert_latest_readings, sql.LATEST_RESULT_PER_SENSOR),
 ]
