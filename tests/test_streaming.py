@@ -129,3 +129,21 @@ def test_replayed_upsert_batch_changes_nothing(spark, tmp_path):
     upserts.merge_batch(spark, table, b1, 1)
     assert sorted(map(tuple, upserts.read_table(spark, table).collect())) == once
     assert once == [("a", "x", 5), ("b", "new", 9)]
+
+
+def test_restart_from_a_stopped_streams_snapshot_equals_one_run(spark, landed, tmp_path):
+    """A stopped run and a new one, seeded with its saved state, write each row of one run once."""
+    from halfstep.operators import snapshots
+    from halfstep.plans import stream_jobs as stream
+    (rdir, rdf), (sdir, sdf) = landed["readings"], landed["sensors"]
+    position = int(rdf.approxQuantile("seq", [0.5], 0.0)[0])
+    first, second = (avs.StreamRun(*(str(tmp_path / part / name) for name in ("cp", "out", "rej"))) for part in ("first", "second"))
+    avs.run_to_end(spark, rdir, sdir, first, upto=position)
+    store = str(tmp_path / "store")
+    snapshots.write(spark, store, stream.stopped_state(spark, first), parent_id=None, source_mark=position)
+    state, saved = snapshots.load(spark, store)
+    avs.run_to_end(spark, rdir, sdir, second, initial_state=state, after=saved["source_mark"])
+    parts = [spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect() for run in (first, second)]
+    assert all(parts)
+    batch = job.labelled_averages_frame(spark, job.stage(spark, rdf, sdf)).collect()
+    assert sorted(map(tuple, parts[0] + parts[1])) == sorted(map(tuple, batch))
