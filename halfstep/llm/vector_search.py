@@ -1,18 +1,19 @@
 """Nearest vectors by multi-index hashing of learned binary codes.
 
 Vectors are rotated so that the signs of their parts lose as little as possible
-(iterative quantization), and the signs become a 64-bit code. A code is cut
-into four substrings with an index each. Two codes within a radius of 11 bits
-differ in at most two bits of some substring, so probing those substrings finds
-every code within the radius. What is found is ranked by the exact inner
-product. Queries that may have better vectors outside their radius, or too few
-inside, are compared with all.
+(iterative quantization), and the signs of several such rotations become a
+256-bit code. A code is cut into 16 substrings with an index each. If two codes
+differ in at most r bits, some substring differs in at most r / 16 of them, so
+the buckets that near a query's substrings hold every code within the radius.
+These are ranked by the exact inner product.
+
+Codes of vectors at an angle differ in a part of their bits that grows with the
+angle. So once k vectors are found, the worst of them says how far codes of
+better ones may lie, and the radius is widened to that.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,35 +21,30 @@ from pyspark.sql import functions as F
 
 from halfstep.session import materialize
 
-BITS, PARTS, REACH = 64, 4, 2
-RADIUS = PARTS * (REACH + 1) - 1
+BITS, PARTS = 256, 16
+#: The first radius, and standard deviations between the expected distance of a code and the last radius.
+RADIUS, MARGIN = 96, 1.5
 #: Vectors indexed, and queries asked, in one task.
 INDEXED, ASKED = 10_000, 10_000
 
-_WIDTH = BITS // PARTS
-_PROBES = np.array([sum(1 << b for b in bits) for r in range(REACH + 1) for bits in combinations(range(_WIDTH), r)], np.uint16)
-
 
-def rotation(sample: np.ndarray, rounds: int = 30, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """The centre of a sample and a projection to 64 parts whose signs keep most of it."""
-    centre = sample.mean(0)
-    x = sample - centre
-    values, vectors = np.linalg.eigh(x.T @ x)
+def rotations(sample: np.ndarray, rounds: int = 30, seed: int = 5) -> np.ndarray:
+    """A projection to 256 parts whose signs keep most of a sample, made of orthogonal turns."""
+    values, vectors = np.linalg.eigh(sample.T @ sample)
     top = vectors[:, np.argsort(-values)[:BITS]]
-    rng = np.random.default_rng(seed)
-    if top.shape[1] < BITS:  # short vectors: further directions at random
-        top = np.hstack((top, rng.normal(size=(top.shape[0], BITS - top.shape[1])) / np.sqrt(top.shape[0])))
-    x = x @ top
-    turn = np.linalg.qr(rng.normal(size=(BITS, BITS)))[0]
-    for _ in range(rounds):
-        left, _, right = np.linalg.svd(x.T @ np.where(x @ turn >= 0, 1.0, -1.0))
-        turn = left @ right
-    return centre, top @ turn
+    x, rng, turns = sample @ top, np.random.default_rng(seed), []
+    for _ in range(-(-BITS // top.shape[1])):
+        turn = np.linalg.qr(rng.normal(size=(top.shape[1],) * 2))[0]
+        for _ in range(rounds):
+            left, _, right = np.linalg.svd(x.T @ np.where(x @ turn >= 0, 1.0, -1.0))
+            turn = left @ right
+        turns.append(top @ turn)
+    return np.hstack(turns)[:, :BITS]
 
 
-def codes(vectors: np.ndarray, centre: np.ndarray, project: np.ndarray) -> np.ndarray:
-    """The 64 signs of each vector as one integer."""
-    return np.packbits((vectors - centre) @ project >= 0, axis=1).view(np.uint64)[:, 0]
+def codes(vectors: np.ndarray, project: np.ndarray) -> np.ndarray:
+    """The signs of each vector's 256 parts as four integers."""
+    return np.packbits(vectors @ project >= 0, axis=1).view(np.uint64)
 
 
 class Index:
@@ -56,20 +52,27 @@ class Index:
 
     def __init__(self, held: np.ndarray):
         self.codes, self.tables = held, []
-        for part in held.view(np.uint16).reshape(-1, PARTS).T:
+        for part in held.view(np.uint16).T:
             order = np.argsort(part, kind="stable")
-            self.tables.append((order, np.searchsorted(part[order], np.arange((1 << _WIDTH) + 1))))
+            keys, starts = np.unique(part[order], return_index=True)
+            self.tables.append((keys, order, starts, np.diff(starts, append=len(order))))
 
-    def within(self, code: np.uint64) -> np.ndarray:
+    def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Places of all codes within the radius of a code."""
-        found = []
-        for (order, starts), part in zip(self.tables, np.array([code]).view(np.uint16)):
-            buckets = (part ^ _PROBES).astype(np.int64)
-            a, n = starts[buckets], starts[buckets + 1] - starts[buckets]
-            a, n = a[n > 0], n[n > 0]
-            found.append(order[np.repeat(a - np.cumsum(n) + n, n) + np.arange(n.sum())])
-        found = np.unique(np.concatenate(found))
-        return found[np.bitwise_count(self.codes[found] ^ code) <= RADIUS]
+        near = np.zeros(len(self.codes), bool)
+        reach, more = divmod(radius, PARTS)
+        for k, ((keys, order, starts, sizes), part) in enumerate(zip(self.tables, code.view(np.uint16))):
+            # Were the first parts all farther than reach and the others than reach - 1, the sum would exceed the radius.
+            probed = np.bitwise_count(keys ^ part) <= reach - (k > more)
+            near[order[np.repeat(probed, sizes)]] = True
+        found = np.flatnonzero(near)
+        return found[np.bitwise_count(self.codes[found] ^ code).sum(1, dtype=np.int64) <= radius]
+
+
+def last_radius(cosine: float) -> int:
+    """The radius that holds nearly all codes of vectors with at least this cosine."""
+    part = np.arccos(np.clip(cosine, -1, 1)) / np.pi
+    return min(BITS, int(np.ceil(BITS * part + MARGIN * np.sqrt(BITS * part * (1 - part)))))
 
 
 def nearest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
@@ -108,51 +111,46 @@ def search(spark: SparkSession, vectors: DataFrame, is_query, k: int = 20, sampl
     learned = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").toArrow()["embedding"]
     if not len(learned):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    centre, project = rotation(learned.combine_chunks().flatten().to_numpy().reshape(len(learned), -1))
-    blocks = -(-rows.count() // INDEXED)
-
-    def compared(queries: DataFrame, everything: bool) -> DataFrame:
-        """The best of every query in every block: within the radius, or of all."""
-        rounds, zero = max(1, -(-queries.count() // ASKED)), F.lit(0).cast("long")
-        sides = (rows.select("vec_id", "embedding", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
-                             F.explode(F.sequence(zero, F.lit(rounds - 1).cast("long"))).alias("turn"))
-                 .union(queries.select("vec_id", "embedding", F.lit(True), F.explode(F.sequence(zero, F.lit(blocks - 1).cast("long"))),
-                                       F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(rounds)))))
-
-        def best(frame: pd.DataFrame) -> pd.DataFrame:
-            asks, ids, out = frame["asks"].to_numpy(), frame["vec_id"].to_numpy(), []
-            if asks.all() or not asks.any():
-                return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
-            points = np.stack(frame["embedding"].to_numpy())
-            held, held_ids = points[~asks], ids[~asks]
-            index = None if everything else Index(codes(held, centre, project))
-            for query, own, code in zip(ids[asks], points[asks], codes(points[asks], centre, project)):
-                found = np.arange(len(held)) if everything else index.within(code)
+    project = rotations(learned.combine_chunks().flatten().to_numpy().reshape(len(learned), -1))
+    asked = materialize(rows.where("is_query").dropDuplicates(["vec_id"]), spark, "asked")
+    blocks, turns = -(-rows.count() // INDEXED), max(1, -(-asked.count() // ASKED))
+    # Every block of the index meets every turn of the queries.
+    sides = (rows.select("vec_id", "embedding", F.lit(False).alias("asks"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(turns - 1).cast("long"))).alias("turn"))
+             .union(asked.select("vec_id", "embedding", F.lit(True), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))),
+                                 F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(turns)))))
+
+    def best(frame: pd.DataFrame) -> pd.DataFrame:
+        """The best of one block for every query of one turn."""
+        asks, ids = frame["asks"].to_numpy(), frame["vec_id"].to_numpy()
+        if asks.all() or not asks.any():
+            return pd.DataFrame([], columns=["query_id", "vec_id", "score"])
+        points = np.stack(frame["embedding"].to_numpy())
+        held, held_ids, out = points[~asks], ids[~asks], []
+        index, longest = Index(codes(held, project)), np.linalg.norm(held, axis=1).max()
+        for query, own, code in zip(ids[asks], points[asks], codes(points[asks], project)):
+            radius, last = RADIUS, None
+            while True:
+                found = index.within(code, radius)
                 found = found[held_ids[found] != query]
+                if last is None and len(found) < k and radius < BITS:
+                    radius = min(BITS, radius + PARTS)
+                    continue
                 # One order of additions for all, so equal vectors have equal scores.
                 scores = np.einsum("ij,j->i", held[found], own)
                 top = nearest(scores, held_ids[found], k)
-                out.append(pd.DataFrame({"query_id": query, "vec_id": held_ids[found[top]], "score": scores[top]}))
-            return pd.concat(out)
-
-        return sides.groupBy("block", "turn").applyInPandas(best, "query_id long, vec_id long, score double")
-
-    def ranked(found: DataFrame) -> DataFrame:
-        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
-
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
-    longest = rows.agg(F.max(length)).first()[0]
-    asked = rows.where("is_query").dropDuplicates(["vec_id"])
-    near = materialize(ranked(compared(asked, False)), spark, "near")
-    # Beyond the radius lie wider angles, whose products stay below this part of both lengths.
-    beyond = float(np.cos(np.pi * RADIUS / BITS)) * longest
-    worst = near.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("worst"))
-    answered = asked.select(F.col("vec_id").alias("query_id"), length.alias("length")).join(worst, "query_id").where(
-        (F.col("n") >= k) & (F.col("worst") >= beyond * F.col("length"))).select("query_id")
-    answered = materialize(answered, spark, "answered")
-    rest = materialize(asked.join(answered, F.col("vec_id") == F.col("query_id"), "left_anti"), spark, "unanswered")
-    return near.join(answered, "query_id", "left_semi").select("query_id", "rank", "vec_id", "score").union(ranked(compared(rest, True)))
+                if last is None and len(top):
+                    last = last_radius(scores[top[-1]] / (np.linalg.norm(own) * longest))
+                    if last > radius:
+                        radius = last
+                        continue
+                break
+            out.append(pd.DataFrame({"query_id": query, "vec_id": held_ids[found[top]], "score": scores[top]}))
+        return pd.concat(out)
+
+    found = sides.groupBy("block", "turn").applyInPandas(best, "query_id long, vec_id long, score double")
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

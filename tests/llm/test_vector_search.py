@@ -4,16 +4,19 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from halfstep.llm import vector_search
-from halfstep.llm.vector_search import Index, RADIUS, search
+from halfstep.llm.vector_search import BITS, Index, search
 
 
-def test_radius_is_searched_in_full():
+def test_every_radius_is_searched_in_full():
     rng = np.random.default_rng(1)
-    held = rng.integers(0, 2 ** 63, 3000, dtype=np.uint64)
-    code = held[0]
-    for k in range(1, 60):
-        held[k] = code ^ np.uint64(sum(1 << int(b) for b in rng.choice(64, k % 15, replace=False)))
-    assert list(Index(held).within(code)) == list(np.flatnonzero(np.bitwise_count(held ^ code) <= RADIUS))
+    held = rng.integers(0, 2 ** 64, (3000, BITS // 64), dtype=np.uint64)
+    for k in range(1, 600):
+        bits = np.zeros(BITS, np.uint8)
+        bits[rng.choice(BITS, k % 130, replace=False)] = 1
+        held[k] = held[0] ^ np.packbits(bits).view(np.uint64)
+    apart, index = np.bitwise_count(held ^ held[0]).sum(1, dtype=int), Index(held)
+    for radius in (0, 1, 15, 16, 17, 40, 95, 127, BITS):
+        assert list(index.within(held[0], radius)) == list(np.flatnonzero(apart <= radius))
 
 
 def test_recall(spark, monkeypatch):
