@@ -51,20 +51,17 @@ class Index:
     """Substring tables over the codes of one block of vectors."""
 
     def __init__(self, held: np.ndarray):
-        self.codes, self.tables = held, []
-        for part in held.view(np.uint16).T:
-            order = np.argsort(part, kind="stable")
-            keys, starts = np.unique(part[order], return_index=True)
-            self.tables.append((keys, order, starts, np.diff(starts, append=len(order))))
+        #: For each substring, its distinct values (the buckets) and the bucket of every code.
+        self.codes, self.tables = held, [np.unique(part, return_inverse=True) for part in held.view(np.uint16).T]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Places of all codes within the radius of a code."""
         near = np.zeros(len(self.codes), bool)
         reach, more = divmod(radius, PARTS)
-        for k, ((keys, order, starts, sizes), part) in enumerate(zip(self.tables, code.view(np.uint16))):
+        for k, ((buckets, bucket), part) in enumerate(zip(self.tables, code.view(np.uint16))):
             # Were the first parts all farther than reach and the others than reach - 1, the sum would exceed the radius.
-            probed = np.bitwise_count(keys ^ part) <= reach - (k > more)
-            near[order[np.repeat(probed, sizes)]] = True
+            probed = np.bitwise_count(buckets ^ part) <= reach - (k > more)
+            near |= probed.take(bucket)
         found = np.flatnonzero(near)
         return found[np.bitwise_count(self.codes[found] ^ code).sum(1, dtype=np.int64) <= radius]
 
@@ -145,8 +142,8 @@ def search(spark: SparkSession, vectors: DataFrame, is_query, k: int = 20, sampl
                         radius = last
                         continue
                 break
-            out.append(pd.DataFrame({"query_id": query, "vec_id": held_ids[found[top]], "score": scores[top]}))
-        return pd.concat(out)
+            out.append((np.full(len(top), query), held_ids[found[top]], scores[top]))
+        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     found = sides.groupBy("block", "turn").applyInPandas(best, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
