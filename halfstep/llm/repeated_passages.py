@@ -5,7 +5,9 @@ by the least hash of the 20-byte pieces in them, so equal strings always meet;
 neighbouring strings with the same least hash travel together as one stretch of
 text. Stretches whose hash occurs in a single document end there. The others
 are fetched, equal ones merged, and those that differ are sorted by suffix:
-adjacent suffixes that share 50 bytes are the same string.
+adjacent suffixes that share 50 bytes are the same string. A phrase that very
+many documents embed in text of their own gives one hash more stretches than a
+task can sort; these are taken apart, and each string goes its own way.
 """
 
 from __future__ import annotations
@@ -19,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstep.llm.suffixes import common_prefix, eights, suffix_array
+from halfstep.llm.tables import small_or_shuffled
 from halfstep.llm.texts import Slice, hashes_between, running_sums, slices
 from halfstep.session import materialize
 
 LENGTH, PIECE = 50, 20
 PIECES = LENGTH - PIECE + 1
-#: Strings in one stretch at most, one bit each; stretches sorted in one task.
+#: Strings in one stretch at most, one bit each; stretches sorted in one task, and most of one hash that are sorted.
 STRINGS, SORTED = 62, 10_000
 
 
@@ -145,6 +148,15 @@ def _first_owners(frame: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"value": frame["value"], "mark": frame["mark"], "owners": out})
 
 
+def _owners_by_string(distinct: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same, one id for each string, for hashes with any number of stretches: equal strings meet in a shuffle."""
+    nth = F.sequence(F.lit(1), F.octet_length("stretch") - LENGTH + 1)
+    strings = materialize(distinct.select("value", "mark", "first", F.posexplode(F.transform(nth, lambda k: F.col("stretch").substr(k, F.lit(LENGTH)))).alias("nth", "string")), spark, "strings")
+    least = materialize(strings.groupBy("string").agg(F.min("first").alias("least"), F.count("*").alias("n")).where("n > 1").drop("n"), spark, "least")
+    owners = F.array_sort(F.collect_list(F.struct("nth", F.coalesce("least", "first").alias("owner"))))
+    return strings.join(small_or_shuffled(least), "string", "left").groupBy("value", "mark").agg(owners["owner"].alias("owners"))
+
+
 def _remove(batches):
     for batch in batches:
         found = batch.column("found")
@@ -187,10 +199,18 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .mapInArrow(_shared, "value long, doc_id long, place long"), spark, "shared")
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("value", "place")).alias("wanted"))
     cut = materialize(long_enough.join(wanted, "doc_id").mapInArrow(_cut, "value long, doc_id long, place long, stretch binary"), spark, "stretches")
-    distinct = cut.groupBy("value", "stretch").agg(F.min("doc_id").alias("first")).withColumn("mark", F.xxhash64("stretch"))
+    crowded = materialize(cut.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > SORTED).select("value"), spark, "crowded")
+    several = crowded.count() > 0
+
+    def distinct(how: str) -> DataFrame:
+        rows = cut.join(small_or_shuffled(crowded), "value", how) if several else cut
+        return rows.groupBy("value", "stretch").agg(F.min("doc_id").alias("first")).withColumn("mark", F.xxhash64("stretch"))
+
     tasks = max(1, cut.count() // SORTED)
-    owners = materialize(distinct.groupBy(F.pmod("value", F.lit(tasks)).alias("task"))
-                         .applyInPandas(_first_owners, "value long, mark long, owners array<long>"), spark, "owners")
+    owners = distinct("left_anti").groupBy(F.pmod("value", F.lit(tasks)).alias("task")).applyInPandas(_first_owners, "value long, mark long, owners array<long>")
+    if several:
+        owners = owners.unionByName(_owners_by_string(distinct("left_semi"), spark))
+    owners = materialize(owners, spark, "owners")
     bits = F.when(F.size("owners") == 1, F.when(F.col("owners")[0] < F.col("doc_id"), F.lit(-1)).otherwise(F.lit(0)).cast("long")).otherwise(
         F.aggregate(F.reverse("owners"), F.lit(0).cast("long"), lambda bits, owner: bits * 2 + (owner < F.col("doc_id")).cast("long")))
     found = (cut.select("value", "doc_id", "place", F.xxhash64("stretch").alias("mark")).join(owners, ["value", "mark"])

@@ -61,3 +61,19 @@ def test_removal(spark, documents, prose, tmp_path, monkeypatch):
         got.setdefault(r.doc_id, []).append((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256))
     assert {i: sorted(v) for i, v in got.items()} == brute(rows)
     assert without_repeats(spark, documents([])).count() == 0
+
+
+def test_phrase_in_very_many_documents(spark, documents, prose, monkeypatch):
+    """No task sorts more than SORTED stretches of one hash, however many documents share a phrase."""
+    most, sort = 20, repeated_passages._first_owners
+
+    def sort_few(frame):
+        assert frame["value"].value_counts().max() <= most
+        return sort(frame)
+
+    monkeypatch.setattr(repeated_passages, "SORTED", most)
+    monkeypatch.setattr(repeated_passages, "_first_owners", sort_few)
+    phrases = [prose(1, 9)[:70], prose(2, 9)[:45], prose(3, 9)[:50]]
+    rows = [(k, prose(100 + k, 6) + phrases[k % 3] + prose(300 + k % 90, 6)) for k in range(150)] + [(200, prose(5, 30)), (201, prose(5, 30))]
+    got = {r.doc_id: [(r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest())] for r in without_repeats(spark, documents(rows)).collect()}
+    assert got == brute(rows)
