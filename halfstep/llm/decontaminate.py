@@ -2,9 +2,9 @@
 
 The index stores where each term of the benchmark stands in the documents. A
 term is a word with its successor, so that even common words make short lists.
-For every window of a benchmark item the two rarest terms are looked up and
-their lists intersected, shifted by the distance between them. That gives
-places where an item may lie over a document; there the words are compared.
+Every posting of an item's term says where the item would begin. Places on
+which enough postings agree are those where an item may lie over a document;
+there the words are compared.
 Everything is a DataFrame operation.
 """
 
@@ -49,26 +49,18 @@ def lone_words(docs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return tokens.select("key", "place", F.xxhash64("word").alias("term")).join(small_or_shuffled(vocabulary), "term")
 
 
-def alignments(index: DataFrame, items: DataFrame) -> DataFrame:
+def alignments(index: DataFrame, items: DataFrame, near: int) -> DataFrame:
     """(key, item, shift): word 0 of the item would stand at word ``shift`` of the document.
 
-    The shift is negative where a document begins inside an item.
-    Each window is looked up by its rarest term and then its second rarest.
+    The shift is negative where a document begins inside an item. At least
+    ``near`` terms fit there, or as many as a window has if those are fewer.
     """
-    places = items.select("item", F.posexplode("terms").alias("at", "term"), F.size("terms").alias("n"))
-    often = index.groupBy("term").agg(F.count("*").alias("often"))
-    spans = F.sequence(F.greatest(F.col("at") - WINDOW + 2, F.lit(0)), F.greatest(F.least(F.col("at"), F.col("n") - WINDOW + 1), F.lit(0)))
-    windows = (places.join(often, "term").withColumn("window", F.explode(spans)).groupBy("item", "window", "n")
-               .agg(F.array_sort(F.collect_list(F.struct("often", "at", "term"))).alias("by"))
-               .where(F.size("by") == F.least(F.col("n"), F.lit(WINDOW - 1))))
-    rarest, second = F.col("by")[0], F.get("by", F.lit(1))
-    pairs = windows.select("item", rarest["term"].alias("term"), rarest["at"].alias("at"), F.coalesce(second["term"], rarest["term"]).alias("term2"),
-                           F.coalesce(second["at"], rarest["at"]).alias("at2")).distinct()
-    pairs = materialize(pairs, items.sparkSession, "windows")
-    first = index.join(small_or_shuffled(pairs), "term").select(
-        "key", "item", (F.col("place") - F.col("at")).alias("shift"), F.col("term2").alias("term"), (F.col("place") - F.col("at") + F.col("at2")).alias("place"))
-    wanted = index.join(small_or_shuffled(pairs.select(F.col("term2").alias("term")).distinct()), "term", "left_semi").distinct()
-    return first.join(wanted, ["key", "term", "place"]).select("key", "item", "shift").distinct()
+    least = F.greatest(F.least(F.size("terms"), F.lit(WINDOW - 1), F.lit(near)), F.lit(1))
+    places = materialize(items.select("item", least.alias("least"), F.posexplode("terms").alias("at", "term")), items.sparkSession, "places")
+    # Dealt by document first, so that the postings' many shifts are counted where they arise.
+    return (index.repartition("key").join(small_or_shuffled(places), "term")
+            .groupBy("key", "item", (F.col("place") - F.col("at")).alias("shift"), "least").agg(F.count("*").alias("n"))
+            .where("n >= least").select("key", "item", "shift"))
 
 
 def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, near: int = 8) -> DataFrame:
@@ -90,7 +82,7 @@ def contamination(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, ne
     if lone.count():
         index = index.unionByName(lone_words(docs, lone.select(F.explode("terms").alias("term")).distinct()))
     index = materialize(index, spark, "postings")
-    found = alignments(index, items).join(small_or_shuffled(items), "item").groupBy("key").agg(
+    found = alignments(index, items, near).join(small_or_shuffled(items), "item").groupBy("key").agg(
         F.collect_list(F.struct("item_id", "shift", "length", "terms")).alias("found"))
     found = small_or_shuffled(materialize(found, spark, "alignments"), 20_000)
 

@@ -46,3 +46,30 @@ def test_hits_equal_full_search(spark, documents, prose, tmp_path):
         assert r.items_sha256 == hashlib.sha256(",".join(got[r.doc_id][2]).encode()).hexdigest() and r.contaminated == (got[r.doc_id][1] > 0)
     assert contamination(spark, documents([]), bench).count() == 0
     assert [r.n_hit for r in contamination(spark, documents([(1, "a b"), (1, "a b"), (None, "a b")]), bench.limit(0)).collect()] == [0, 0, 0]
+
+
+def near_items(text, items, near=8):
+    """Items of which at some place ``near`` pairs of neighbouring words fit, but no window."""
+    have, names = split(text), set()
+    for name, item in items:
+        want = split(item)
+        for shift in range(1 - len(want), len(have)):
+            fits = "".join("x" if shift + k >= 0 and have[shift + k:shift + k + 2] == want[k:k + 2] else " " for k in range(len(want) - 1))
+            if fits.count("x") >= near and "x" * min(9, len(fits)) not in fits:
+                names.add(name)
+    return len(names)
+
+
+def test_edited_passages_are_near(spark, documents, prose):
+    """Passages with every few words changed, made up for the test, are found whatever the other documents hold."""
+    items = [(k, prose(k + 50, 40)) for k in range(12)]
+    rows = []
+    for k in range(48):
+        passage = split(items[k % 12][1])
+        edited = [f"changed{k}" if j % (4 + k % 6) == k % 4 else w for j, w in enumerate(passage)][k % 3 * 5:]
+        rows.append((k, " ".join([prose(500 + k, k % 5 * 4), *edited, prose(600 + k, 9)])))
+    rows += [(100 + k, " ".join(split(item)[j:j + 2])) for k, (_, item) in enumerate(items) for j in range(0, 40, 3)]  # makes the changed words' terms known
+    want = sorted((i, near_items(text, items)) for i, text in rows)
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    assert sorted((r.doc_id, r.n_near) for r in contamination(spark, documents(rows), bench).collect()) == want
+    assert sum(n for _, n in want) > 30
