@@ -1,17 +1,20 @@
 """Likelihood of texts under a hidden Markov model of their words.
 
 Latent states emit words and follow each other. Expected counts (Baum-Welch)
-are gathered in every partition over all training texts and added up; the
-scaled forward recursion then gives each text's exact likelihood.
-
-Only words that make up more than a set part of all tokens have emissions of
-their own, so their number has a bound. All other words share one emission and
-are told apart by their counts over the corpus. Counts of the commoner of those
-words go along with the tasks; the rest, which no task can hold, are joined.
+are gathered over all training texts and added up; the scaled forward recursion
+then gives each text's exact likelihood.
+
+What is known of a word stands in tables keyed by word, which grow with the
+corpus. Texts are kept in blocks with the list of their distinct words, and a
+task joins what it needs for the words of its block. Only words seen a few
+times, from which no state can learn, share one emission; their counts over the
+corpus tell them apart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,32 +27,33 @@ from halfstep.llm.texts import slices, word_hashes
 from halfstep.session import materialize
 
 STATES, ROUNDS = 8, 5
-#: Most words with emissions of their own, and most words whose counts every task holds.
-EMITTED, HELD = 1 << 15, 1 << 20
+#: A word seen this often in training has emissions of its own.
+LEAST = 5
+#: Bytes of text in a block.
+BLOCK = 1 << 22
+#: Blocks are joined with their words in so many parts, one after another: only one part's shuffled rows take disk at a time.
+PARTS = 4
 #: Training texts are cut into runs of this many tokens, which become sequences of their own.
 RUN = 128
+#: Tokens of every block: a word without emissions of its own, and the end of a text. The block's words follow.
+REST, END, FIRST = 0, 1, 2
 
 
-class Vocabulary(NamedTuple):
-    """Counts of the training tokens. ``words`` are hashes in order; an emission is a word's number in ``emitted``."""
-
-    words: np.ndarray
-    counts: np.ndarray
-    emission: np.ndarray
-    emitted: np.ndarray
-    tokens: int
-    distinct: int
+class Model(NamedTuple):
+    start: np.ndarray
+    moves: np.ndarray
+    emits: np.ndarray
 
-    @property
-    def rest(self) -> int:
-        """The emission that all other words share; the end of a text has the next one."""
-        return len(self.emitted) - 2
 
+class Expected(NamedTuple):
+    """Expected counts: ``words`` is a table (word, s0, s1, ...), of which ``sums`` and ``size`` are totals with both ``others``."""
 
-class Model(NamedTuple):
     start: np.ndarray
     moves: np.ndarray
-    emits: np.ndarray
+    others: np.ndarray
+    words: DataFrame
+    sums: np.ndarray
+    size: int
 
 
 def held_out() -> Column:
@@ -57,94 +61,64 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) over all rows of ``texts``, added up in each task before the shuffle."""
-    def count(batches):
-        words, counts, size = [], [], 0
+def blocks(texts: DataFrame) -> DataFrame:
+    """Texts as tokens in blocks, each with its distinct words and how often they occur in training texts."""
+    def cut(batches):
+        block = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for part in slices(batch.column("text"), BLOCK):
+                found, first = word_hashes(part)
+                words, place = np.unique(found, return_inverse=True)
+                n_texts = part.stop - part.start
+                ids, out = (batch.column(c).slice(part.start, n_texts) for c in ("doc_id", "held_out"))
+                learned = np.repeat(~out.to_numpy(zero_copy_only=False), np.diff(first))
+                bounds = first + np.arange(n_texts + 1)
+                tokens = np.full(bounds[-1], END, np.int32)
+                inner = np.ones(len(tokens), bool)
+                inner[bounds[1:] - 1] = False
+                tokens[inner] = place + FIRST
+                n = np.bincount(place[learned], minlength=len(words))
+                lists = [ids, out, pa.array(np.diff(bounds)), pa.array(words.view(np.int64)), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block]), pa.array([tokens.tobytes()]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+                    ["block", "tokens", "doc_id", "held_out", "sizes", "words", "n"])
+                block += 1
+
+    return texts.mapInArrow(cut, "block long, tokens binary, doc_id array<long>, held_out array<boolean>, sizes array<long>, words array<long>, n array<long>")
 
-        def added():
-            every, place = np.unique(np.concatenate(words), return_inverse=True)
-            return every, np.bincount(place, weights=np.concatenate(counts)).astype(np.int64)
 
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                found, n = np.unique(word_hashes(part)[0], return_counts=True)
-                words.append(found)
-                counts.append(n)
-                size += len(found)
-                if size > 1_500_000:
-                    every, n = added()
-                    words, counts, size = [every], [n], len(every)
-                    if size > 750_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(n)], ["word", "n"])
-                        words, counts, size = [], [], 0
-        if words:
-            every, n = added()
-            yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(n)], ["word", "n"])
-
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """What the tasks need to know of the counts; every text adds one end to the tokens."""
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = total[0] + texts, total[1] + (texts > 0)
-    held = counts.where(F.col("n") * HELD > tokens).toArrow()
-    words, n = held["word"].to_numpy().view(np.uint64), held["n"].to_numpy()
-    order = np.argsort(words)
-    words, n = words[order], n[order]
-    own = n * EMITTED > tokens
-    emission = np.full(len(words), own.sum(), np.uint16)
-    emission[own] = np.arange(own.sum())
-    emitted = np.concatenate((n[own], [tokens - texts - n[own].sum(), texts])).astype(float)
-    return Vocabulary(words, n, emission, emitted, tokens, distinct)
-
-
-def encoded(texts: DataFrame, known: Vocabulary) -> DataFrame:
-    """Texts as emissions, with what their words' counts add to both scores.
-
-    ``rare`` lists the words that the tasks have no count of. ``row`` numbers
-    the rows; save the table before using it.
+def with_words(table: DataFrame, known: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
+               after: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """``work`` on every block and the rows of ``known`` for its words; ``at`` is a word's place in the block's list.
+
+    ``after`` is applied to the rows of each part before they are saved.
     """
-    logs = np.log10(known.counts + 1.0)
+    parts = []
+    for k in range(PARTS):
+        part = table.where(F.pmod(F.xxhash64("block"), F.lit(PARTS)) == k)
+        found = part.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word")).join(known, "word").drop("word")
+        parts.append(materialize(after(part.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(work, schema)), table.sparkSession, "part"))
+    return reduce(DataFrame.unionByName, parts)
 
-    def encode(batches):
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for part in slices(batch.column("text")):
-                words, first = word_hashes(part)
-                texts_here = part.stop - part.start
-                of = np.repeat(np.arange(texts_here), np.diff(first))
-                place = np.minimum(np.searchsorted(known.words, words), max(0, len(known.words) - 1))
-                held = known.words[place] == words if len(known.words) else np.zeros(len(words), bool)
-                emission = np.full(len(words), known.rest, np.uint16)
-                emission[held] = known.emission[place[held]]
-                value = np.zeros(len(words))
-                value[held] = logs[place[held]]
-                ends = first[1:] + np.arange(texts_here)
-                tokens = np.full(len(words) + texts_here, known.rest + 1, np.uint16)
-                inner = np.ones(len(tokens), bool)
-                inner[ends] = False
-                tokens[inner] = emission
-                shared = emission == known.rest
-                rare = np.concatenate(([0], np.cumsum(np.bincount(of[~held], minlength=texts_here))))
-                bounds = np.concatenate(([0], ends + 1)) * 2
-                columns = [
-                    pa.array(np.arange(row, row + texts_here)), *(batch.column(c).slice(part.start, texts_here) for c in ("doc_id", "held_out")),
-                    pa.Array.from_buffers(pa.binary(), texts_here, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(tokens)]),
-                    pa.array(np.bincount(of[held], minlength=texts_here)), pa.array(np.bincount(of, weights=value, minlength=texts_here)),
-                    pa.array(np.bincount(of[shared], weights=value[shared], minlength=texts_here)), pa.array(np.bincount(of[shared], minlength=texts_here)),
-                    pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(words[~held].view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "held_out", "tokens", "n_held", "all_logs", "shared_logs", "n_shared", "rare"])
-                row += texts_here
 
-    return texts.mapInArrow(encode, "row long, doc_id long, held_out boolean, tokens binary, n_held long, all_logs double, shared_logs double, n_shared long, rare array<long>")
+def _values(block: pa.Table, name: str) -> np.ndarray:
+    return block[name][0].values.to_numpy(zero_copy_only=False)
 
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All emissions of a batch, and where each text begins."""
-    parts = [np.frombuffer(x, np.uint16) for x in column.to_pylist()]
-    return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
+def _states(states: int) -> list[str]:
+    return [f"s{k}" for k in range(states)]
+
+
+def _in_block(counts: Expected, block: pa.Table, found: pa.Table) -> tuple[Model, np.ndarray, np.ndarray]:
+    """The model for a block's tokens, the tokens, and for each word the emission it uses."""
+    size = len(_values(block, "words")) + FIRST
+    of = np.stack([found[s].to_numpy() for s in _states(len(counts.start))], 1)
+    own = ~np.isnan(of[:, 0])
+    at = found["at"].to_numpy()[own] + FIRST
+    emits, emission = np.zeros((size, len(counts.start))), np.full(size, REST)
+    emits[:FIRST], emits[at] = counts.others, of[own]
+    emission[END], emission[at] = END, at
+    return model_of(counts.start, counts.moves, emits, counts.sums, counts.size), np.frombuffer(block["tokens"][0].as_py(), np.int32), emission
 
 
 def expected(model: Model, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -177,50 +151,70 @@ def expected(model: Model, tokens: np.ndarray, starts: np.ndarray, sizes: np.nda
     return ahead[0].sum(0), moves * model.moves, emits
 
 
-def _round(texts: DataFrame, model: Model) -> Model:
-    """One round of Baum-Welch over all texts."""
-    states, size = len(model.start), len(model.emits)
-
-    def count(batches):
-        total = np.zeros((size + states + 1, states))
-        for batch in batches:
-            for k in range(0, batch.num_rows, 1000):
-                tokens, first = _tokens(batch.column("tokens").slice(k, 1000))
-                pieces = -(-np.diff(first) // RUN)
-                nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-                starts = np.repeat(first[:-1], pieces) + nth * RUN
-                lengths = np.minimum(RUN, np.repeat(first[1:], pieces) - starts)
-                for a in range(0, len(starts), 4000):
-                    start, moves, emits = expected(model, tokens, starts[a:a + 4000], lengths[a:a + 4000])
-                    total += np.concatenate((emits, moves, start[None]))
-        used = np.flatnonzero(total.any(1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(total[used, k]) for k in range(states))], ["of", *(f"s{k}" for k in range(states))])
-
-    names = [f"s{k}" for k in range(states)]
-    rows = (texts.select("tokens").mapInArrow(count, "of long, " + ", ".join(f"{s} double" for s in names))
-            .groupBy("of").agg(*(F.sum(s).alias(s) for s in names)).toArrow())
-    total = np.zeros((size + states + 1, states))
-    total[rows["of"].to_numpy()] = np.stack([rows[s].to_numpy() for s in names], 1)
-    return model_of(total[-1], total[size:-1], total[:size])
-
-
-def model_of(start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
-    """Probabilities from expected counts; every state keeps a little of the overall frequencies."""
-    common = emits.sum(1) + 0.1
-    common /= common.sum()
-    emits = (emits + 2 * common[:, None]) / (emits.sum(0) + 2)
+def _totals(words: DataFrame, start: np.ndarray, moves: np.ndarray, others: np.ndarray) -> Expected:
+    total = words.agg(F.count("*"), *(F.coalesce(F.sum(s), F.lit(0.0)) for s in _states(len(start)))).first()
+    return Expected(start, moves, others, words, np.array(total[1:]) + others.sum(0), total[0] + FIRST)
+
+
+def _round(table: DataFrame, counts: Expected) -> Expected:
+    """One round of Baum-Welch over all training texts."""
+    states, names = len(counts.start), _states(len(counts.start))
+    model_only = counts._replace(words=None)
+
+    def count(block, found):
+        model, tokens, emission = _in_block(model_only, block, found)
+        tokens, sizes, learned = emission[tokens], _values(block, "sizes"), ~_values(block, "held_out").astype(bool)
+        first, sizes = (np.cumsum(sizes) - sizes)[learned], sizes[learned]
+        pieces = -(-sizes // RUN)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts, lengths = np.repeat(first, pieces) + nth * RUN, np.minimum(RUN, np.repeat(sizes, pieces) - nth * RUN)
+        emits, rest = np.zeros(model.emits.shape), np.zeros((states + 1, states))
+        for a in range(0, len(starts), 4000):
+            start, moves, more = expected(model, tokens, starts[a:a + 4000], lengths[a:a + 4000])
+            emits += more
+            rest += np.concatenate((start[None], moves))
+        own = np.flatnonzero((emission[FIRST:] != REST) & (_values(block, "n") > 0))
+        total = np.concatenate((emits[:FIRST], rest, emits[own + FIRST]))
+        word = np.concatenate((np.arange(FIRST + len(rest)), _values(block, "words")[own]))
+        return pa.table([pa.array(np.arange(len(word)) >= FIRST + len(rest)), pa.array(word), *(pa.array(total[:, k]) for k in range(states))], ["own", "word", *names])
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("own", "word").agg(*(F.sum(s).cast("float").alias(s) for s in names))
+
+    known = counts.words.select("word", *(F.col(s).cast("float").alias(s) for s in names))
+    added = with_words(table, known, count, "own boolean, word long, " + ", ".join(f"{s} double" for s in names), summed)
+    added = materialize(summed(added), table.sparkSession, "expected")
+    rows, few = added.where("not own").toArrow(), np.zeros((FIRST + 1 + states, states))
+    few[rows["word"].to_numpy()] = np.stack([rows[s].to_numpy() for s in names], 1)
+    return _totals(added.where("own").drop("own"), few[FIRST], few[FIRST + 1:], few[:FIRST])
+
+
+def model_of(start: np.ndarray, moves: np.ndarray, emits: np.ndarray, sums: np.ndarray | None = None, size: int | None = None) -> Model:
+    """Probabilities from expected counts; every state keeps a little of the overall frequencies.
+
+    Where ``emits`` has only some of the words, ``sums`` and ``size`` are those of all.
+    """
+    sums, size = emits.sum(0) if sums is None else sums, size or len(emits)
+    common = (emits.sum(1) + 0.1) / (sums.sum() + 0.1 * size)
+    emits = (emits + 2 * common[:, None]) / (sums + 2)
     moves, start = moves + 0.1, start + 0.1
     return Model((start / start.sum()).astype(np.float32), (moves / moves.sum(1, keepdims=True)).astype(np.float32), emits.astype(np.float32))
 
 
-def train(texts: DataFrame, known: Vocabulary, rounds: int = ROUNDS, states: int = STATES, seed: int = 11) -> Model:
-    """A model of saved, encoded texts. It begins with states that last and differ at random."""
-    noise = np.exp(np.random.default_rng(seed).normal(0, 0.7, (len(known.emitted), states)))
+def train(table: DataFrame, own: DataFrame, others: np.ndarray, rounds: int = ROUNDS, states: int = STATES) -> Expected:
+    """Expected counts after some rounds over saved blocks. It begins with states that last and differ by the words' hashes.
+
+    ``own`` has the counts (word, n) of words with emissions, ``others`` those of REST and END.
+    """
+    def noise(k: int) -> Column:
+        return F.exp(2.4 * (F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1 << 20)) / (1 << 20) - 0.5))
+
+    words = own.select("word", *(((F.col("n") + 0.1) * noise(k)).alias(s) for k, s in enumerate(_states(states))))
     moves = np.full((states, states), 0.05 / states) + np.eye(states) * 0.95
-    model = model_of(np.ones(states), moves * 1000, (known.emitted[:, None] + 0.1) * noise)
+    counts = _totals(words, np.ones(states), moves * 1000, np.repeat(others[:, None] + 0.1, states, 1))
     for _ in range(rounds):
-        model = _round(texts, model)
-    return model
+        counts = _round(table, counts)
+    return counts
 
 
 def forward(model: Model, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -251,35 +245,31 @@ def likelihood(spark: SparkSession, docs: DataFrame) -> DataFrame:
     that of an empty vocabulary. Only doc_id and text are read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("held_out", held_out())
-    learned = texts.where("not held_out")
-    counts = materialize(word_counts(learned), spark, "word_counts")
-    known = vocabulary(counts, learned.count())
-    table = materialize(encoded(texts, known), spark, "encoded")
-    model = train(table.where("not held_out"), known)
-    ends_known = int(known.emitted[-1] > 0)
-    end = float(np.log10(known.emitted[-1] + 1))
-    whole = float(np.log10(known.tokens + known.distinct + 1))
-    own = known.emitted[:-2].sum() + len(known.emitted) - 2 + known.emitted[-1] + ends_known
-    shared = float(np.log10(known.tokens + known.distinct + 1 - own))
-
-    def score(batches):
-        for batch in batches:
-            tokens, first = _tokens(batch.column("tokens")) if batch.num_rows else (np.zeros(0, np.uint16), np.zeros(1, np.int64))
-            held = {c: batch.column(c).to_numpy() for c in ("n_held", "all_logs", "shared_logs", "n_shared")}
-            sizes = np.diff(first)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("row", "doc_id", "held_out")), pa.array(sizes), pa.array(held["n_held"] + ends_known),
-                 pa.array(held["all_logs"] + end - sizes * whole),
-                 pa.array(forward(model, tokens, first) + held["shared_logs"] - held["n_shared"] * shared)],
-                ["row", "doc_id", "held_out", "n_tokens", "n_known", "base", "model"])
-
-    scores = table.drop("rare").mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, model double")
-    rare = (table.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("n") * HELD <= known.tokens), "word")
-            .groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("n") + 1)).alias("logs")))
-    more = F.coalesce("logs", F.lit(0.0))
-    return scores.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("n", F.lit(0))).alias("n_known"), F.lit(known.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + more).alias("base_score"), (F.col("model") + more).alias("score"))
+    table = materialize(blocks(texts), spark, "blocks")
+    counts = materialize(table.select(F.explode(F.arrays_zip("words", "n")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.n").alias("n"))
+                         .where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), spark, "word_counts")
+    ends = table.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda out: ~out))), F.lit(0))).first()[0]
+    own = counts.where(F.col("n") >= LEAST)
+    (n_all, distinct), (n_own, distinct_own) = (c.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first() for c in (counts, own))
+    tokens, ends_known = n_all + ends, int(ends > 0)
+    trained = train(table, own, np.array([n_all - n_own, ends], float))
+    model_only = trained._replace(words=None)
+    whole = np.log10(tokens + distinct + ends_known + 1)
+    shared = np.log10(n_all - n_own + distinct - distinct_own + 1)
+
+    def score(block, found):
+        model, of, emission = _in_block(model_only, block, found)
+        n, sizes = np.zeros(len(emission)), _values(block, "sizes")
+        n[END], n[found["at"].to_numpy() + FIRST] = ends, found["n"].to_numpy()
+        logs, first = np.log10(n + 1), np.concatenate(([0], np.cumsum(sizes)))
+        within = np.where(emission == REST, logs - shared, 0)
+        added = [np.add.reduceat(x[of], first[:-1]) for x in ((n > 0).astype(np.int64), logs - whole, within)]
+        return pa.table([block["doc_id"][0].values, block["held_out"][0].values, pa.array(sizes), pa.array(added[0]), pa.array(added[1]),
+                         pa.array(forward(model, emission[of], first) + added[2])], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    scores = with_words(table, counts.join(trained.words, "word", "left"), score,
+                        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -43,8 +44,8 @@ def test_recursions_equal_sums_over_paths():
 
 
 def test_scores(spark, documents, prose, monkeypatch):
-    monkeypatch.setattr(hmm_scoring, "EMITTED", 300)
-    monkeypatch.setattr(hmm_scoring, "HELD", 400)
+    monkeypatch.setattr(hmm_scoring, "LEAST", 150)
+    monkeypatch.setattr(hmm_scoring, "BLOCK", 20_000)
     rows = [(k, prose(k, 60) if k % 2 else re.sub("[aeiou]", "Y", prose(k, 60))) for k in range(300)] + [(400, None), (401, ""), (402, "new words"), (None, "amber"), (403, prose(5, 30_000))]
     got = likelihood(spark, documents(rows).selectExpr("*", "1 as row", "2 as n")).collect()
     split = {i: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + ["<end>"] for i, t in rows}
@@ -60,3 +61,20 @@ def test_scores(spark, documents, prose, monkeypatch):
     held = [r for r in got if r.held_out and r.n_tokens > 10]
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
     assert likelihood(spark, documents([])).count() == 0
+    assert [r.n_tokens for r in likelihood(spark, documents([(1, ""), (2, None)])).collect()] == [1, 1]
+
+
+def test_rare_words_tell_states_in_a_large_corpus(spark, documents):
+    """Two made-up subjects: a word seen ten times among 400,000 fits the texts of its own subject better."""
+    rng = random.Random(8)
+    rows, learned = [], [k for k in range(1000) if zlib.crc32(str(k).encode()) % 7 != 2][:200]
+    for k, i in enumerate(learned):
+        words = [f"{'ab'[k % 2]}{rng.randrange(50)}" for _ in range(2000)]
+        words[1000] = f"rare{'ab'[k % 2]}{k // 2 % 10}"
+        rows.append((i, " ".join(words)))
+    probes = [k for k in range(2000, 3000) if zlib.crc32(str(k).encode()) % 7 == 2][:2]
+    common = [f"a{k}" for k in range(50)]
+    rows += [(i, " ".join(w for k, a in enumerate(common) for w in (a, f"rare{subject}{k % 10}"))) for i, subject in zip(probes, "ab")]
+    got = {r.doc_id: r for r in likelihood(spark, documents(rows)).where("doc_id >= 2000").collect()}
+    assert abs(got[probes[0]].base_score - got[probes[1]].base_score) < 1e-6
+    assert got[probes[0]].score > got[probes[1]].score + 10
