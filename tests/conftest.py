@@ -1,12 +1,10 @@
-"""Shared Spark session and helpers for the test suite.
+"""Shared Spark session for the test suite.
 
 TEST_DATA_DIR names the folder holding sf0.001, sf0.01, sf0.1 and odd.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
 import os
 import sys
 import tempfile
@@ -36,20 +34,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-
-
-def reading(seq, sid, ts, value):
-    return (seq, T0 + dt.timedelta(seconds=seq), json.dumps({"id": sid, "timestamp": ts, "value": value}))
-
-
-def sensor(seq, sid, name, enabled, unit):
-    return (seq, T0 + dt.timedelta(seconds=seq),
-            json.dumps({"id": sid, "name": name, "enabled": enabled, "unit": unit}))
-
-
-def log_frame(spark, rows):
-    from halfstep import schemas
-    return spark.createDataFrame(rows, schemas.LOG_SCHEMA)

@@ -6,7 +6,7 @@ import random
 import pytest
 
 import model
-from conftest import T0, log_frame, reading, sensor
+from helpers import T0, log_frame, reading, sensor
 from halfstep.plans import averaging_job as job
 
 # Made-up messages for the test: seq, id and inputs of the hand trace; outputs as (seq, timestamp, value, unit, name).

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import log_frame
+from helpers import log_frame
 from halfstep.operators import decode
 
 T = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import log_frame
+from helpers import log_frame
 from halfstep.operators import decode
 from halfstep.plans import message_reports as msg
 from halfstep.plans import sensor_reports as rep

@@ -1,7 +1,7 @@
 """A sensor carrying 100,000 readings is split into chunks and still folds exactly."""
 
 import model
-from conftest import T0, log_frame, sensor
+from helpers import T0, log_frame, sensor
 from halfstep import schemas
 from halfstep.plans import averaging_job as job
 from pyspark.sql import functions as F

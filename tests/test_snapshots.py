@@ -3,7 +3,7 @@
 
 import pytest
 
-from conftest import log_frame, reading, sensor
+from helpers import log_frame, reading, sensor
 from halfstep import schemas
 from halfstep.operators import snapshots
 from halfstep.plans import averaging_job as job

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import log_frame, reading
+from helpers import log_frame, reading
 from halfstep.plans import averaging_job as job
 from halfstep.streaming import averaging_stream as avs
 from test_averaging import synthetic
