@@ -77,15 +77,23 @@ def _id_reason() -> Column:
             .when(~t.isin("STRING", "BIGINT") & _long_id().isNull(), F.lit("id is not a string or integer")))
 
 
+# Either a JSON string or an integer of 19 digits and more that is no part of another number.
+_STRING_OR_LONG_INTEGER = r'("(?:[^"\\]++|\\.)*+")|(?<![0-9.eE+-])(-?[1-9][0-9]{18,}+)(?![0-9.eE])'
+
+
 def _long_id() -> Column:
     """The decimal text of an integer id beyond 64 bits, else null.
 
-    The parser holds such numbers as decimals or doubles, so the digits are
-    taken from the payload and compared with what it parsed.
+    The parser holds such numbers as decimals or doubles and forgets how they
+    were written. The payload is parsed again with long integers turned into
+    strings; strings stay as they are. No valid payload holds a raw U+0000, so it
+    can mark the places.
     """
-    digits = F.regexp_extract("payload", r'"id"[ \t\r\n]*:[ \t\r\n]*(-?[1-9][0-9]{18,})[ \t\r\n]*[,}]', 1)
-    parsed = F.try_variant_get(F.col("_o"), "$.id", "double")
-    return F.when(_is_number(F.col("_t_id")) & (F.col("_t_id") != "BIGINT") & (digits.try_cast("double") == parsed), digits)
+    marked = F.regexp_replace("payload", _STRING_OR_LONG_INTEGER, "$1\u0000$2\u0000")
+    quoted = F.translate(F.replace(marked, F.lit("\u0000\u0000"), F.lit("")), "\u0000", '"')
+    is_long = _is_number(F.col("_t_id")) & (F.col("_t_id") != "BIGINT")
+    again = F.when(is_long, F.variant_get(F.try_parse_json(quoted), "$.id", "variant"))
+    return F.when(F.schema_of_variant(again) == "STRING", F.try_variant_get(again, "$", "string"))
 
 
 def _id_text() -> Column:

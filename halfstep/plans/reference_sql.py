@@ -230,9 +230,9 @@ SNAPSHOT_SIZES = """
 SELECT m.snapshot_id, m.parent_id, m.status, m.source_mark,
        coalesce(s.n, 0) AS sensors, coalesce(a.n, 0) AS averages, m.status = 'complete' AS loadable
 FROM snapshot_manifest m
-LEFT JOIN (SELECT snapshot_id, count(DISTINCT id) AS n FROM saved_sensors GROUP BY snapshot_id) s
+LEFT JOIN (SELECT snapshot_id, count(*) AS n FROM saved_sensors GROUP BY snapshot_id) s
   USING (snapshot_id)
-LEFT JOIN (SELECT snapshot_id, count(DISTINCT id) AS n FROM saved_averages GROUP BY snapshot_id) a
+LEFT JOIN (SELECT snapshot_id, count(*) AS n FROM saved_averages GROUP BY snapshot_id) a
   USING (snapshot_id)
 """
 

@@ -77,7 +77,7 @@ def snapshot_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every snapshot with its state sizes and whether it may be loaded."""
     m = snapshots.manifest(spark, tables_dir)
     def sizes(name: str, col: str) -> DataFrame:
-        return (logs.read_table(spark, tables_dir, name).dropDuplicates(["snapshot_id", "id"])
+        return (logs.read_table(spark, tables_dir, name)
                 .groupBy("snapshot_id").agg(F.count(F.lit(1)).alias(col)))
     return (m.join(sizes(schemas.SAVED_SENSORS, "sensors"), "snapshot_id", "left")
             .join(sizes(schemas.SAVED_AVERAGES, "averages"), "snapshot_id", "left")

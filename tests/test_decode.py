@@ -40,6 +40,9 @@ READING_CASES = [
     ('{"id":"a","timestamp":1,"value":1}\u2028', None),
     ('{"id":"a","timestamp":1,"value":1}\u0085', None),
     ('{"id":98765432109876543210,"timestamp":1,"value":1}', ("98765432109876543210", 1, 1.0)),
+    ('{"a":{"id":12345678901234567890},"id":12345678901234567891,"timestamp":1,"value":1}', ("12345678901234567891", 1, 1.0)),
+    ('{"a":"\\\\\\" ,12345678901234567890, ","value":1.12345678901234567890,"timestamp":1,"id":12345678901234567891}', ("12345678901234567891", 1, 1.1234567890123457)),
+    ('{"id":12345678901234567891.0,"timestamp":1,"value":1}', None),
     ('{"id": -1234567890123456789012345678901234567890123 ,"timestamp":1,"value":1}', ("-1234567890123456789012345678901234567890123", 1, 1.0)),
     ('{"id":98765432109876543210.5,"timestamp":1,"value":1}', None),
     ('{"id":1e30,"timestamp":1,"value":1}', None),
