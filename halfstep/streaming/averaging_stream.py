@@ -2,19 +2,24 @@
 
 Both logs are read as file streams with the fixed log schema and decoded in the
 JVM. Files may land in any order, so decoded messages are put in ``seq`` order
-before they are applied: copies are dropped by their exact ``seq``, and messages
-are released in slices, each with greater ``seq`` than the one before. A run over
-all available files releases everything once all are decoded, so neither the
-order of files nor their split into micro-batches changes the result. A
-continuous run releases a message once both logs have landed past it; one that
-lands behind a released slice goes to a table of late rows.
-
-A ``transformWithStateInPandas`` processor keeps two state variables per id --
-``sensor`` (the configuration in force) and ``average`` (the running average)
--- plus the greatest seq it has applied. A micro-batch holds about one slice,
-which bounds the rows of one id that a task gathers. Output rows go to a file
-sink, which commits each micro-batch exactly once per checkpoint; rejected
-messages go to a quarantine sink with their own checkpoint.
+before they are applied: they are released in slices, each with greater ``seq``
+than the one before. A run over all available files releases everything once all
+are decoded, so neither the order of files nor their split into micro-batches
+changes the result.
+
+A continuous run keeps a high-water mark for each log and releases a message once
+both logs have landed past it. A log that falls silent doesn't hold the other
+back for long: messages received ``patience`` before the newest one are released
+all the same, under the configuration known by then. Configuration that lands
+later applies from its arrival on and never changes rows already written. A late
+reading goes to a table of its own.
+
+A ``transformWithStateInPandas`` processor keeps per id the configuration in force
+(``sensor``), the running average (``average``, or ``averages`` by unit) and the
+greatest seq of its readings (``position``), which also tells copies. A micro-batch
+holds about one slice, which bounds the rows of one id that a task gathers. Output
+rows go to a file sink, which commits each micro-batch exactly once per checkpoint;
+rejected messages go to a quarantine sink with their own checkpoint.
 """
 
 from __future__ import annotations
@@ -37,8 +42,12 @@ from halfstep.sources import logs
 SENSOR_STATE = "name string, enabled boolean, unit string, seq bigint"
 AVERAGE_STATE = "value double, seq bigint"
 POSITION_STATE = "seq bigint"
+UNIT_KEY = "known boolean, unit string"
 INITIAL_STATE_COLUMNS = ["id", "has_sensor", "name", "enabled", "unit", "sensor_seq",
-                         "has_average", "average", "average_seq"]
+                         "has_average", "average", "average_seq", "average_unit"]
+#: Seconds that a message waits at most, by receive time, for the other log to reach it.
+PATIENCE = 60.0
+PROGRESS_DDL = "readings bigint, sensors bigint, newest timestamp, released bigint, waiting bigint"
 #: Messages applied in one micro-batch, and files that a slice of them is written to.
 SLICE_ROWS, SLICE_FILES = 2_000_000, 16
 OUTPUT_DDL = "seq bigint, id string, timestamp bigint, value double, unit string, name string"
@@ -47,61 +56,75 @@ _PROCESSOR_DDL = OUTPUT_DDL + ", value_is_nan boolean"
 
 
 class SensorAverager(StatefulProcessor):
-    """Per sensor id: configuration in force, running average and applied position."""
+    """Per sensor id: configuration in force, running average and position.
+
+    With ``by_unit`` an id has one average for each unit it was configured with.
+    """
+
+    def __init__(self, by_unit: bool = False) -> None:
+        self.by_unit = by_unit
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.sensor = handle.getValueState("sensor", SENSOR_STATE)
-        self.average = handle.getValueState("average", AVERAGE_STATE)
         self.position = handle.getValueState("position", POSITION_STATE)
+        if self.by_unit:
+            self.averages = handle.getMapState("averages", UNIT_KEY, AVERAGE_STATE)
+        else:
+            self.average = handle.getValueState("average", AVERAGE_STATE)
+
+    def _saved_average(self, key) -> tuple | None:
+        if not self.by_unit:
+            return self.average.get() if self.average.exists() else None
+        return self.averages.getValue(key) if self.averages.containsKey(key) else None
+
+    def _save_average(self, key, value: tuple) -> None:
+        self.averages.updateValue(key, value) if self.by_unit else self.average.update(value)
+
+    def _key(self, unit) -> tuple | None:
+        return (unit is not None, unit or "") if self.by_unit else None
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        if bool(row["has_sensor"]):
-            self.sensor.update((None if pd.isna(row["name"]) else row["name"],
-                                bool(row["enabled"]),
-                                None if pd.isna(row["unit"]) else row["unit"],
-                                int(row["sensor_seq"])))
-        if bool(row["has_average"]):
-            self.average.update((float(row["average"]), int(row["average_seq"])))
+        for row in initialState.to_dict("records"):
+            row = {name: None if name != "average" and pd.isna(value) else value for name, value in row.items()}
+            if row["has_sensor"]:
+                self.sensor.update((row["name"], bool(row["enabled"]), row["unit"], int(row["sensor_seq"])))
+            if row["has_average"]:
+                self._save_average(self._key(row["average_unit"]), (float(row["average"]), int(row["average_seq"])))
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
         if batch.empty:
             return
-        batch = batch.drop_duplicates(subset=["seq", "rank"]).sort_values(["seq", "rank"], kind="stable")
-        sid = key[0]
-        applied = self.position.get()[0] if self.position.exists() else None
-        cfg = self.sensor.get() if self.sensor.exists() else None
-        avg = self.average.get() if self.average.exists() else None
-        s = None if avg is None else avg[0]
-        avg_seq = None if avg is None else avg[1]
+        batch = batch.sort_values(["seq", "rank"], kind="stable")
+        applied = before = self.position.get()[0] if self.position.exists() else None
+        cfg = known = self.sensor.get() if self.sensor.exists() else None
+        averages: dict = {}
         out = []
-        kinds = batch["kind"].tolist()
-        seqs = batch["seq"].tolist()
-        for i, kind in enumerate(kinds):
-            seq = int(seqs[i])
-            if applied is not None and seq <= applied:
-                continue
-            applied = seq
+        columns = [batch[name].tolist() for name in ("kind", "seq", "timestamp", "value", "name", "enabled", "unit")]
+        for kind, seq, timestamp, x, name, enabled, unit in zip(*columns):
             if kind == schemas.KIND_SENSOR:
-                r = batch.iloc[i]
-                cfg = (None if pd.isna(r["name"]) else r["name"], bool(r["enabled"]),
-                       None if pd.isna(r["unit"]) else r["unit"], seq)
+                # Configuration may arrive late; only a newer one replaces what is known.
+                if cfg is None or seq > cfg[3]:
+                    cfg = (None if pd.isna(name) else name, bool(enabled), None if pd.isna(unit) else unit, int(seq))
+                continue
+            if applied is not None and seq <= applied:
                 continue
+            applied = int(seq)
             if cfg is None or not cfg[1]:
                 continue
-            x = float(batch["value"].iat[i])
-            s = x if s is None else (x + s) / 2
-            avg_seq = seq
-            out.append((seq, sid, int(batch["timestamp"].iat[i]), s, cfg[2], cfg[0], s != s))
-        self.position.update((applied,))
-        if cfg is not None:
-            self.sensor.update(cfg)
-        if s is not None or avg_seq is not None:
-            self.average.update((s, avg_seq))
+            k = self._key(cfg[2])
+            last = averages[k] if k in averages else self._saved_average(k)
+            s = float(x) if last is None else (float(x) + (float("nan") if last[0] is None else last[0])) / 2
+            averages[k] = (s, applied)
+            out.append((applied, key[0], int(timestamp), s, cfg[2], cfg[0], s != s))
+        if applied != before:
+            self.position.update((applied,))
+        if cfg != known:
+            self.sensor.update(tuple(cfg))
+        for k, value in averages.items():
+            self._save_average(k, value)
         if out:
-            yield pd.DataFrame(out, columns=["seq", "id", "timestamp", "value", "unit", "name",
-                                             "value_is_nan"])
+            yield pd.DataFrame(out, columns=["seq", "id", "timestamp", "value", "unit", "name", "value_is_nan"])
 
     def close(self) -> None:
         pass
@@ -115,53 +138,101 @@ def staged_stream(spark: SparkSession, readings_path: str, sensors_path: str, *,
     return decode.classify_both(rl, sl)
 
 
-def _saved(spark: SparkSession, path: str) -> DataFrame | None:
+def _saved(spark: SparkSession, path: str, schema=schemas.STAGED_SCHEMA) -> DataFrame | None:
     """A table written earlier by this run, or None if there is none yet."""
     try:
-        return spark.read.schema(schemas.STAGED_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
 
 
-def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *, everything: bool, slice_rows: int = SLICE_ROWS) -> None:
-    """Add newly decoded messages to the ordered table, in slices of rising ``seq``.
+def _numbered(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers in the names of a folder's folders, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(name[len(prefix):]) for name in names if name.startswith(prefix) and name[len(prefix):].lstrip("-").isdigit())
+
 
-    Unless ``everything`` is released, messages beyond what both logs have
-    reached wait for the next call. A repeated call finds what it has already
-    written and adds only the rest.
+def _applied_slices(spark: SparkSession, run: StreamRun, readings: DataFrame) -> DataFrame | None:
+    """The released slices in which ``readings`` would lie; others aren't read."""
+    low, high = readings.agg(F.min("seq"), F.max("seq")).first()
+    if low is None:
+        return None
+    begins = _numbered(spark, run.ordered_path, "above-")
+    first = max([i for i, begin in enumerate(begins) if begin < low], default=0)
+    begins = [begin for begin in begins[first:] if begin < high]
+    slice_of = F.size(F.filter(F.array(*[F.lit(begin).cast("long") for begin in begins]), lambda begin: begin < F.col("seq")))
+    touched = [begins[r[0] - 1] for r in readings.select(slice_of).distinct().collect() if r[0] > 0]
+    return spark.read.schema(schemas.STAGED_SCHEMA).parquet(*[f"{run.ordered_path}/above-{begin}" for begin in touched]) if touched else None
+
+
+def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *, everything: bool, slice_rows: int = SLICE_ROWS,
+            patience: float = PATIENCE, since: int | None = None) -> None:
+    """Add newly decoded messages to the ordered ones, in slices of rising ``seq``.
+
+    Unless ``everything`` is released, messages wait until both logs have landed
+    past them or until they are ``patience`` seconds older than the newest one.
+    The state of each call is saved under its ``batch`` number, and ``since`` names the
+    call to go on from (by default the one before). A repeated call may write rows
+    again, which the averages take for copies. Its cost depends on the rows at
+    hand and on the slices that late ones fall into, not on the age of the run.
     """
-    ordered = _saved(spark, run.ordered_path)
-    if ordered is None:
-        new.limit(0).write.mode("append").parquet(run.ordered_path)
-        ordered = _saved(spark, run.ordered_path)
-    waiting = _saved(spark, f"{run.waiting_path}/{batch - 1}") if batch else None
-    rows = new if waiting is None else new.unionByName(waiting)
+    since = batch - 1 if since is None else since
+    saved = _saved(spark, f"{run.progress_path}/{since}", PROGRESS_DDL)
+    before = saved.first() if saved is not None else None
+    landed = {r["log"]: r for r in new.groupBy("log").agg(F.max("seq").alias("seq"), F.max("received_at").alias("at")).collect()}
+    marks = {log: max([r["seq"] for r in (landed.get(log),) if r] + [before[log] for _ in (0,) if before and before[log] is not None], default=None)
+             for log in ("readings", "sensors")}
+    newest = max([r["at"] for r in landed.values()] + ([before["newest"]] if before and before["newest"] else []), default=None)
+    released = before["released"] if before else None
+    rows = new.where("reason is null")
+    if before and before["waiting"]:
+        rows = rows.unionByName(_saved(spark, f"{run.waiting_path}/{since}"))
     rows = session.materialize(rows.dropDuplicates(["seq"]), spark, "landed")
-    released = ordered.agg(F.max("seq")).first()[0]
-    if released is not None:
-        behind = rows.where(F.col("seq") <= released).join(ordered.select("seq"), "seq", "left_anti")
-        behind.write.mode("overwrite").parquet(f"{run.late_path}/batch={batch}")
-        rows = rows.where(F.col("seq") > released)
-    if not everything:
-        reached = [r[0] for r in rows.groupBy("log").agg(F.max("seq")).select("max(seq)").collect()]
-        mark = min(reached) if len(reached) == 2 else -1
-        rows.where(F.col("seq") > mark).write.mode("overwrite").parquet(f"{run.waiting_path}/{batch}")
+    reached = [mark for mark in marks.values() if mark is not None]
+    if everything:
+        mark = max(reached, default=None)
+    else:
+        old = rows.where(F.col("received_at") <= F.lit(newest) - F.make_dt_interval(secs=F.lit(patience))).agg(F.max("seq")).first()[0]
+        mark = max([x for x in (min(reached) if len(reached) == 2 else None, old, released) if x is not None], default=-1)
+    waiting = rows.where(F.col("seq") > mark) if mark is not None else rows.limit(0)
+    held = waiting.count()
+    if held:
+        waiting.write.mode("overwrite").parquet(f"{run.waiting_path}/{batch}")
         rows = rows.where(F.col("seq") <= mark)
+    if released is not None:
+        behind = rows.where((F.col("log") == "readings") & (F.col("seq") <= released))
+        there = _applied_slices(spark, run, behind)
+        late = behind if there is None else behind.join(there.select("seq"), "seq", "left_anti")
+        late.write.mode("overwrite").parquet(f"{run.late_path}/batch={batch}")
+        rows = rows.where((F.col("log") == "sensors") | (F.col("seq") > released))
     slices = ceil(rows.count() / slice_rows)
     ends = rows.approxQuantile("seq", [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
     low = None
     for high in [*sorted({int(e) for e in ends}), None] if slices else []:
         part = rows if low is None else rows.where(F.col("seq") > low)
         part = part if high is None else part.where(F.col("seq") <= high)
-        part.repartition(SLICE_FILES, "id").write.mode("append").parquet(run.ordered_path)
+        begin = max(x for x in (low, released, -1) if x is not None)
+        part.repartition(SLICE_FILES, "id").write.mode("append").parquet(f"{run.ordered_path}/above-{begin}")
         low = high
+    progress = (marks["readings"], marks["sensors"], newest, max([x for x in (mark, released) if x is not None], default=None), held)
+    spark.createDataFrame([progress], PROGRESS_DDL).coalesce(1).write.mode("overwrite").parquet(f"{run.progress_path}/{batch}")
+
+
+def release_waiting(spark: SparkSession, run: StreamRun, slice_rows: int = SLICE_ROWS) -> None:
+    """Release what a stopped continuous run has left waiting."""
+    calls = _numbered(spark, run.progress_path)
+    if calls and _saved(spark, f"{run.progress_path}/{calls[-1]}", PROGRESS_DDL).first()["waiting"]:
+        nothing = spark.createDataFrame([], schemas.STAGED_SCHEMA)
+        release(spark, nothing, calls[-1], run, everything=True, slice_rows=slice_rows, since=calls[-1])
 
 
 def decoded_in_order(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *, available_now: bool = True,
-                     max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS, after: int | None = None,
-                     upto: int | None = None) -> list:
+                     max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS, patience: float = PATIENCE,
+                     after: int | None = None, upto: int | None = None) -> list:
     """Start decoding both logs and putting their messages in order; returns the query handles.
 
     With ``available_now`` both have finished on return.
@@ -171,13 +242,14 @@ def decoded_in_order(spark: SparkSession, readings_path: str, sensors_path: str,
                           .option("checkpointLocation", f"{run.checkpoint}/staging").option("path", run.staged_path), available_now).start()
     if available_now:
         _finish(decoding)
-    valid = spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path).where("reason is null")
-    ordering = _triggered(valid.writeStream.option("checkpointLocation", f"{run.checkpoint}/ordering").foreachBatch(
-        lambda new, batch: release(new.sparkSession, new, batch, run, everything=available_now, slice_rows=slice_rows)), available_now).start()
+    if not _numbered(spark, run.ordered_path, "above-"):
+        spark.createDataFrame([], schemas.STAGED_SCHEMA).write.mode("append").parquet(f"{run.ordered_path}/above--1")
+    classified = spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path)
+    ordering = _triggered(classified.writeStream.option("checkpointLocation", f"{run.checkpoint}/ordering").foreachBatch(
+        lambda new, batch: release(new.sparkSession, new, batch, run, everything=available_now, slice_rows=slice_rows, patience=patience)), available_now).start()
     if available_now:
         _finish(ordering)
-    if _saved(spark, run.ordered_path) is None:
-        spark.createDataFrame([], schemas.STAGED_SCHEMA).write.mode("append").parquet(run.ordered_path)
+        release_waiting(spark, run, slice_rows)
     return [decoding, ordering]
 
 
@@ -187,19 +259,22 @@ def _triggered(writer, available_now: bool):
 
 def stream_events(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Valid events of both logs in order, about one slice in each micro-batch."""
-    ordered = spark.readStream.schema(schemas.STAGED_SCHEMA).option("maxFilesPerTrigger", SLICE_FILES).parquet(run.ordered_path)
+    ordered = spark.readStream.schema(schemas.STAGED_SCHEMA).option("maxFilesPerTrigger", SLICE_FILES).option(
+        "recursiveFileLookup", "true").parquet(run.ordered_path)
     # A null would turn the whole column into floats on its way through pandas.
     return events.merge(decode.staged_valid_readings(ordered), decode.staged_valid_sensors(ordered)).select(
         "id", "seq", "rank", "kind", F.coalesce("timestamp", F.lit(0)).alias("timestamp"), "value", "name", "enabled", "unit")
 
 
-def averaged_stream(ev: DataFrame, initial_state: DataFrame | None = None) -> DataFrame:
+def averaged_stream(ev: DataFrame, initial_state: DataFrame | None = None, by_unit: bool = False) -> DataFrame:
     """Labelled averages of an event stream, grouped by id in a stateful processor."""
     init = None
     if initial_state is not None:
+        if "average_unit" not in initial_state.columns:
+            initial_state = initial_state.withColumn("average_unit", F.lit(None).cast("string"))
         init = initial_state.select(*INITIAL_STATE_COLUMNS).groupBy("id")
     out = ev.groupBy("id").transformWithStateInPandas(
-        statefulProcessor=SensorAverager(), outputStructType=_PROCESSOR_DDL,
+        statefulProcessor=SensorAverager(by_unit), outputStructType=_PROCESSOR_DDL,
         outputMode="Append", timeMode="None", initialState=init)
     value = F.when(F.col("value_is_nan"), F.lit(float("nan"))).otherwise(F.col("value"))
     return out.select("seq", "id", "timestamp", value.alias("value"), "unit", "name")
@@ -230,16 +305,21 @@ class StreamRun:
     def waiting_path(self) -> str:
         return f"{self.checkpoint}/waiting_messages"
 
+    @property
+    def progress_path(self) -> str:
+        return f"{self.checkpoint}/progress"
+
     @property
     def late_path(self) -> str:
-        """Messages that landed behind a slice already applied."""
+        """Readings that landed behind a slice already applied."""
         return f"{self.checkpoint}/late_messages"
 
 
 def start(spark: SparkSession, readings_path: str, sensors_path: str, run: StreamRun, *,
           initial_state: DataFrame | None = None, after: int | None = None, upto: int | None = None,
           available_now: bool = True, encode: bool = False,
-          max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS):
+          max_files_per_trigger: int | None = None, slice_rows: int = SLICE_ROWS,
+          patience: float = PATIENCE, by_unit: bool = False):
     """Start decoding, ordering, averaging and quarantine; returns the query handles.
 
     Decoding parses every landed message once and appends the classified rows
@@ -250,14 +330,15 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
     ``after`` and ``upto`` bound the seq of the messages that take part.
     ``encode`` writes output rows as JSON messages (seq, payload).
     ``max_files_per_trigger`` bounds a decoding micro-batch, ``slice_rows`` an
-    averaging one.
+    averaging one. ``patience`` is how long a continuous run waits for the other
+    log, ``by_unit`` keeps an average for each unit of a sensor.
     """
     if not run.checkpoint:
         raise ValueError("a checkpoint location is required")
     session.use_rocksdb_state(spark)
     queries = decoded_in_order(spark, readings_path, sensors_path, run, available_now=available_now,
-                               max_files_per_trigger=max_files_per_trigger, slice_rows=slice_rows, after=after, upto=upto)
-    out = averaged_stream(stream_events(spark, run), initial_state)
+                               max_files_per_trigger=max_files_per_trigger, slice_rows=slice_rows, patience=patience, after=after, upto=upto)
+    out = averaged_stream(stream_events(spark, run), initial_state, by_unit)
     fmt = "parquet"
     if encode:
         out = out.select("seq", json_codec.to_json_keep_nulls(
