@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def complete_snapshots(spark: SparkSession, store: str) -> list:
     driver.
     """
     rows = (manifest(spark, store).filter(F.col("status") == "complete")
-            .select("snapshot_id", "parent_id", "source_mark").collect())
+            .select("snapshot_id", "parent_id", "source_mark", "created_at", "key_columns").collect())
     return sorted(rows, key=lambda r: (r["source_mark"] is None, -(r["source_mark"] or 0)))
 
 
@@ -64,7 +65,7 @@ def resolve(spark: SparkSession, store: str, snapshot_id: str | None = None):
     if snapshot_id is None:
         return latest_complete(spark, store)
     rows = (manifest(spark, store).filter(F.col("snapshot_id") == snapshot_id)
-            .select("snapshot_id", "parent_id", "status", "source_mark").collect())
+            .select("snapshot_id", "parent_id", "status", "source_mark", "created_at", "key_columns").collect())
     if not rows:
         raise SnapshotError(f"unknown snapshot {snapshot_id}")
     if rows[0]["status"] != "complete":
@@ -103,6 +104,8 @@ def load(spark: SparkSession, store: str, snapshot_id: str | None = None) -> tup
     """(state rows, manifest row) of a loadable snapshot, checked before any state is read."""
     m = resolve(spark, store, snapshot_id)
     sid = m["snapshot_id"]
+    if list(m["key_columns"]) != ["id"]:
+        raise SnapshotError(f"snapshot {sid} has averages by {m['key_columns']}; load_tables reads it")
     return combine(saved_sensors(spark, store, sid), saved_averages(spark, store, sid)), m
 
 
@@ -135,28 +138,44 @@ def removed(rows: DataFrame, retired: DataFrame) -> DataFrame:
 
 def write(spark: SparkSession, store: str, state: DataFrame, *, parent_id: str | None,
           source_mark: int | None, snapshot_id: str | None = None) -> dict:
-    """Write ``state`` as a new snapshot in ``store``; the manifest row goes last.
+    """Write ``state`` as a new snapshot in ``store``; see :func:`write_tables`."""
+    state = session.materialize(state, spark, "state")
+    return write_tables(spark, store, sensor_side(state), average_side(state), parent_id=parent_id,
+                        source_mark=source_mark, snapshot_id=snapshot_id)
+
 
-    Refuses to overwrite: every write targets a new ``snapshot_id=...`` folder
-    with ``errorifexists``. Returns the new manifest row as a dict.
+def write_tables(spark: SparkSession, store: str, sensors: DataFrame, averages: DataFrame, *, parent_id: str | None,
+                 source_mark: int | None, snapshot_id: str | None = None, key_columns: Sequence[str] = ("id",)) -> dict:
+    """Write both state tables as a new snapshot; the manifest row goes last.
+
+    ``averages`` has one row per ``key_columns``. Refuses to overwrite: every write
+    targets a new ``snapshot_id=...`` folder with ``errorifexists``. Returns the new
+    manifest row as a dict.
     """
     sid = snapshot_id or str(uuid.uuid4())
-    state = session.materialize(state, spark, "state")
     base = store.rstrip("/")
-    sensor_side(state).write.mode("errorifexists").parquet(
-        f"{base}/{schemas.SAVED_SENSORS}.parquet/snapshot_id={sid}")
-    average_side(state).write.mode("errorifexists").parquet(
-        f"{base}/{schemas.SAVED_AVERAGES}.parquet/snapshot_id={sid}")
+    for name, rows in ((schemas.SAVED_SENSORS, sensors), (schemas.SAVED_AVERAGES, averages)):
+        rows.write.mode("errorifexists").parquet(f"{base}/{name}.parquet/snapshot_id={sid}")
     row = {"snapshot_id": sid, "parent_id": parent_id,
            "created_at": dt.datetime.now(dt.timezone.utc), "status": "complete",
            "source_mark": source_mark, "format_version": schemas.FORMAT_VERSION,
-           "key_columns": ["id"]}
+           "key_columns": list(key_columns)}
     # The folder name carries snapshot_id, as for the state tables.
     (spark.createDataFrame([row], MANIFEST_SCHEMA).drop("snapshot_id").coalesce(1)
      .write.mode("errorifexists").parquet(f"{base}/{schemas.MANIFEST}.parquet/snapshot_id={sid}"))
     return row
 
 
+def load_tables(spark: SparkSession, store: str, snapshot_id: str, key_columns: Sequence[str]) -> tuple[DataFrame, DataFrame, object]:
+    """(configuration, averages, manifest row) of a loadable snapshot whose averages have these key columns."""
+    m = resolve(spark, store, snapshot_id)
+    if list(m["key_columns"]) != list(key_columns):
+        raise SnapshotError(f"snapshot {snapshot_id} is keyed by {m['key_columns']}, not by {list(key_columns)}")
+    averages = (logs.read_table(spark, store, schemas.SAVED_AVERAGES).filter(F.col("snapshot_id") == snapshot_id)
+                .select(*key_columns, "value", "last_seq").dropDuplicates(list(key_columns)))
+    return saved_sensors(spark, store, snapshot_id), averages, m
+
+
 def read_store_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A table of a store written by :func:`write` (partitioned by snapshot_id)."""
     return spark.read.option("basePath", f"{store.rstrip('/')}/{name}.parquet").parquet(

@@ -65,10 +65,13 @@ def read_sensor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avs.read_state(spark, run.checkpoint, "sensor").select("id", "name", "enabled", "unit")
 
 
-def stopped_state(spark: SparkSession, run: avs.StreamRun) -> DataFrame:
-    """The state of a stopped run, read from its checkpoint, in the layout of snapshots."""
-    configuration = avs.read_state(spark, run.checkpoint, "sensor").withColumnRenamed("seq", "last_seq")
-    averages = avs.read_state(spark, run.checkpoint, "average").where("seq is not null").select(
+def stopped_state(spark: SparkSession, run: avs.StreamRun, batch: int | None = None) -> DataFrame:
+    """The state of a run, read from its checkpoint, in the layout of snapshots.
+
+    A run that hasn't stopped needs the ``batch`` after which to read it.
+    """
+    configuration = avs.read_state(spark, run.checkpoint, "sensor", batch).withColumnRenamed("seq", "last_seq")
+    averages = avs.read_state(spark, run.checkpoint, "average", batch).where("seq is not null").select(
         "id", F.coalesce("value", F.lit(float("nan"))).alias("value"), F.col("seq").alias("last_seq"))
     return snapshots.combine(configuration, averages)
 
@@ -88,6 +91,100 @@ def snapshot_stopped_stream(spark: SparkSession, tables_dir: str, position: int
     return snapshots.load(spark, store, row["snapshot_id"])[0]
 
 
+def save_running(spark: SparkSession, run: avs.StreamRun, store: str) -> dict:
+    """Save the state of a running stream as a snapshot; returns its manifest row.
+
+    All state is read after one committed micro-batch. Micro-batches apply whole
+    slices of rising ``seq``, so every message up to the greatest applied one is
+    in, and nothing above it: that is the snapshot's mark.
+    """
+    batch = avs.last_batch(spark, run.checkpoint)
+    state = session.materialize(stopped_state(spark, run, batch), spark, "running_state")
+    applied = avs.read_state(spark, run.checkpoint, "position", batch).select("seq").union(state.select("sensor_seq"))
+    return snapshots.write(spark, store, state, parent_id=None, source_mark=applied.agg(F.max("seq")).first()[0])
+
+
+def _landing(spark: SparkSession) -> list[str]:
+    base = session.scratch_path(spark, "landed")
+    return [f"{base}/readings", f"{base}/sensors"]
+
+
+def _land(spark: SparkSession, tables_dir: str, landed: list[str], readings: dict, sensors: dict) -> None:
+    """Land the messages of the given spans of seq; folders that a stream watches get whole files only."""
+    for source, folder, span in zip(_paths(tables_dir), landed, (readings, sensors)):
+        logs.read_log(spark, source, **span).write.mode("append").parquet(folder)
+
+
+def _middle(spark: SparkSession, tables_dir: str) -> int:
+    return logs.read_log(spark, _paths(tables_dir)[0]).agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
+
+
+def live_handover(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
+    """Replace a running stream without an outage; the rows of both jobs, ``successor`` telling them apart.
+
+    The old job has read what landed up to ``position`` (by default the middle
+    reading) when its state is saved. It runs on while the rest lands and the
+    successor, seeded with that state, starts on the messages after its mark.
+    What the old job writes beyond the mark is left out.
+    """
+    position = _middle(spark, tables_dir) if position is None else position
+    landed, store = _landing(spark), session.scratch_path(spark, "snapshots")
+    old, new = avs.new_run(spark, "old_job"), avs.new_run(spark, "successor")
+    _land(spark, tables_dir, landed, {"upto": position}, {"upto": position})
+    running = avs.start(spark, *landed, old, available_now=False, patience=0)
+    try:
+        for query in running[:3]:
+            query.processAllAvailable()
+        mark = save_running(spark, old, store)["source_mark"]
+        _land(spark, tables_dir, landed, {"after": position}, {"after": position})
+        state = snapshots.load(spark, store)[0]
+        started = avs.start(spark, *landed, new, initial_state=state, after=mark)
+    finally:
+        for query in running:
+            query.stop()
+    for query in started:
+        query.awaitTermination()
+    rows = [spark.read.schema(avs.OUTPUT_DDL).parquet(run.output) for run in (old, new)]
+    return rows[0].where(F.col("seq") <= mark).withColumn("successor", F.lit(False)).unionByName(rows[1].withColumn("successor", F.lit(True)))
+
+
+def config_outage_stream(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Results while the configuration log is silent from the latest snapshot's mark on, for ``days`` after it was taken.
+
+    Readings of that time meet the last known configuration. What was held back
+    lands afterwards and applies to later readings only.
+    """
+    saved = snapshots.latest_complete(spark, tables_dir)
+    silent_from, until = saved["source_mark"], F.lit(saved["created_at"]) + F.make_dt_interval(F.lit(days))
+    received = [logs.read_log(spark, path).where(F.col("received_at") <= until).select("seq") for path in _paths(tables_dir)]
+    silent_to = max(received[0].union(received[1]).agg(F.max("seq")).first()[0] or silent_from, silent_from)
+    landed, run = _landing(spark), avs.new_run(spark, "config_outage")
+    for readings, sensors in (({"upto": silent_to}, {"upto": silent_from}), ({"after": silent_to}, {"after": silent_from})):
+        _land(spark, tables_dir, landed, readings, sensors)
+        avs.run_to_end(spark, *landed, run)
+    return spark.read.schema(avs.OUTPUT_DDL).parquet(run.output)
+
+
+def migrate_state_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move the saved averages from ids to (id, unit), save them so, and restart the stream on them.
+
+    An average goes to the unit that its sensor was configured with; one without
+    configuration is left out.
+    """
+    source = snapshots.latest_complete(spark, tables_dir)
+    sensors = snapshots.saved_sensors(spark, tables_dir, source["snapshot_id"])
+    averages = snapshots.saved_averages(spark, tables_dir, source["snapshot_id"]).join(sensors.select("id", "unit"), "id")
+    store = session.scratch_path(spark, "snapshots")
+    row = snapshots.write_tables(spark, store, sensors, averages, parent_id=source["snapshot_id"], source_mark=source["source_mark"], key_columns=["id", "unit"])
+    sensors, averages, saved = snapshots.load_tables(spark, store, row["snapshot_id"], ["id", "unit"])
+    state = sensors.select("id", F.lit(True).alias("has_sensor"), "name", "enabled", "unit", F.col("last_seq").alias("sensor_seq")).unionByName(
+        averages.select("id", F.lit(True).alias("has_average"), F.col("value").alias("average"), F.col("last_seq").alias("average_seq"), F.col("unit").alias("average_unit")),
+        allowMissingColumns=True).fillna(False, ["has_sensor", "has_average"])
+    run = avs.new_run(spark, "migrated_stream")
+    avs.run_to_end(spark, *_paths(tables_dir), run, initial_state=state, after=saved["source_mark"], by_unit=True)
+    return spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).select("seq", "id", "unit", "value")
+
+
 def restarted(spark: SparkSession, tables_dir: str, store: str, snapshot_id: str | None = None) -> DataFrame:
     """Output of a new streaming query seeded with a snapshot of ``store``, after its mark."""
     state, m = snapshots.load(spark, store, snapshot_id)
@@ -128,14 +225,10 @@ def resume_from_checkpoint(spark: SparkSession, tables_dir: str, position: int |
     Both logs are landed in two parts, up to the position (by default the middle
     reading) and beyond it, the second only after the stop.
     """
-    base = session.scratch_path(spark, "landed")
-    landed = [f"{base}/readings", f"{base}/sensors"]
-    if position is None:
-        position = logs.read_log(spark, _paths(tables_dir)[0]).agg(F.percentile_approx("seq", 0.5)).first()[0] or 0
-    run = avs.new_run(spark, "resume_from_checkpoint")
+    position = _middle(spark, tables_dir) if position is None else position
+    landed, run = _landing(spark), avs.new_run(spark, "resume_from_checkpoint")
     for span in ({"upto": position}, {"after": position}):
-        for source, folder in zip(_paths(tables_dir), landed):
-            logs.read_log(spark, source, **span).write.mode("append").parquet(folder)
+        _land(spark, tables_dir, landed, span, span)
         avs.run_to_end(spark, *landed, run)
     return spark.read.schema(avs.OUTPUT_DDL).parquet(run.output)
 

@@ -148,6 +148,13 @@ def _saved(spark: SparkSession, path: str, schema=schemas.STAGED_SCHEMA) -> Data
         return None
 
 
+def _make_folders(spark: SparkSession, *paths: str) -> None:
+    """Folders that a stream watches must be there before the first file."""
+    for path in paths:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def _numbered(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
     """The numbers in the names of a folder's folders, in order."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
@@ -169,6 +176,16 @@ def _applied_slices(spark: SparkSession, run: StreamRun, readings: DataFrame) ->
     return spark.read.schema(schemas.STAGED_SCHEMA).parquet(*[f"{run.ordered_path}/above-{begin}" for begin in touched]) if touched else None
 
 
+def write_slice(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt by id to exactly SLICE_FILES parts, so that a micro-batch reads one slice and no piece of another.
+
+    Each part gets a row of no log, which keeps it from being empty.
+    """
+    part = F.pmod(F.xxhash64("id"), F.lit(SLICE_FILES)).cast("int")
+    marks = rows.sparkSession.range(SLICE_FILES).select(F.lit("none").alias("log"), F.col("id").cast("int").alias("_part"))
+    return rows.withColumn("_part", part).unionByName(marks, allowMissingColumns=True).repartitionById(SLICE_FILES, "_part").drop("_part")
+
+
 def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *, everything: bool, slice_rows: int = SLICE_ROWS,
             patience: float = PATIENCE, since: int | None = None) -> None:
     """Add newly decoded messages to the ordered ones, in slices of rising ``seq``.
@@ -216,7 +233,7 @@ def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *,
         part = rows if low is None else rows.where(F.col("seq") > low)
         part = part if high is None else part.where(F.col("seq") <= high)
         begin = max(x for x in (low, released, -1) if x is not None)
-        part.repartition(SLICE_FILES, "id").write.mode("append").parquet(f"{run.ordered_path}/above-{begin}")
+        write_slice(part).write.mode("append").parquet(f"{run.ordered_path}/above-{begin}")
         low = high
     progress = (marks["readings"], marks["sensors"], newest, max([x for x in (mark, released) if x is not None], default=None), held)
     spark.createDataFrame([progress], PROGRESS_DDL).coalesce(1).write.mode("overwrite").parquet(f"{run.progress_path}/{batch}")
@@ -242,8 +259,7 @@ def decoded_in_order(spark: SparkSession, readings_path: str, sensors_path: str,
                           .option("checkpointLocation", f"{run.checkpoint}/staging").option("path", run.staged_path), available_now).start()
     if available_now:
         _finish(decoding)
-    if not _numbered(spark, run.ordered_path, "above-"):
-        spark.createDataFrame([], schemas.STAGED_SCHEMA).write.mode("append").parquet(f"{run.ordered_path}/above--1")
+    _make_folders(spark, run.staged_path, run.ordered_path)
     classified = spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path)
     ordering = _triggered(classified.writeStream.option("checkpointLocation", f"{run.checkpoint}/ordering").foreachBatch(
         lambda new, batch: release(new.sparkSession, new, batch, run, everything=available_now, slice_rows=slice_rows, patience=patience)), available_now).start()
@@ -378,8 +394,13 @@ def new_run(spark: SparkSession, name: str) -> StreamRun:
     return StreamRun(f"{base}/checkpoint", f"{base}/output", f"{base}/rejects")
 
 
-def read_state(spark: SparkSession, checkpoint: str, var: str) -> DataFrame:
-    """A state variable of a stopped averaging query, flattened to columns."""
-    raw = (spark.read.format("statestore").option("stateVarName", var)
-           .load(f"{checkpoint}/averages"))
+def read_state(spark: SparkSession, checkpoint: str, var: str, batch: int | None = None) -> DataFrame:
+    """A state variable of an averaging query after ``batch`` (by default its last), flattened to columns."""
+    reader = spark.read.format("statestore").option("stateVarName", var)
+    raw = (reader if batch is None else reader.option("batchId", batch)).load(f"{checkpoint}/averages")
     return raw.select(F.col("key.id").alias("id"), "value.*")
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """The newest micro-batch that an averaging query, running or stopped, has committed."""
+    return spark.read.format("state-metadata").load(f"{checkpoint}/averages").agg(F.max("maxBatchId")).first()[0]
