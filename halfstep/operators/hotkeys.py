@@ -1,16 +1,17 @@
-"""Split hot sensor ids into contiguous seq-range chunks.
+"""Split hot sensor ids into chunks of about equally many events.
 
 Per-sensor logic is sequential in arrival order, so a plain
 ``partitionBy("id")`` would put a sensor that carries a third of all rows
 into one task. Instead every id gets a ``chunk`` column: 0 for ordinary ids,
-and for an id with more than ``chunk_rows`` events, the index of an equal
-width ``seq`` range. Chunks of one id are contiguous in ``seq`` and numbered
+and for an id with more than ``chunk_rows`` events, the index of a range of
+``seq``. The ranges end at quantiles of the id's events, so a burst is split like
+any other stretch. Chunks of one id are contiguous in ``seq`` and numbered
 in ``seq`` order, so per-id state can be carried from chunk to chunk through
 small per-chunk tables.
 
-The hot-key table has at most ``N / chunk_rows`` rows, and ``chunk_rows`` is at
-least ``N / (4 * parallelism)``; its size is bounded by the cluster, not by the
-data, so it is safe to broadcast.
+The hot-key table has at most ``N / chunk_rows`` rows and a few times as many range
+ends, and ``chunk_rows`` is at least ``N / (4 * parallelism)``; its size is bounded by
+the cluster, not by the data, so it is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -22,18 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from halfstep import schemas, session
+from halfstep import session
 
 # Largest |value| for which the two-sided bound of the averaging fold cannot overflow.
 _MAX_FOLD_BOUND = 2.0 ** 1020
 
 HOT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
-    T.StructField("min_seq", T.LongType()),
-    T.StructField("width", T.LongType()),
     T.StructField("nchunks", T.IntegerType()),
+    T.StructField("ends", T.ArrayType(T.LongType())),
     T.StructField("bound", T.DoubleType()),
-    T.StructField("carry_nan", T.BooleanType()),
 ])
 
 
@@ -54,59 +53,50 @@ def plan(spark: SparkSession, events: DataFrame, *, chunk_rows: int | None = Non
     """Find ids with more than ``chunk_rows`` events and plan their chunks.
 
     ``events`` needs ``id``, ``seq``, ``kind`` and ``value``. The per-id bound
-    is the largest |value| the id's running average can hold; it is left NULL
-    (no bounded fold across chunks) when a value is not finite or too large.
+    is the largest finite |value| of the id; it is left NULL (no bounded fold
+    across chunks) when halving sums of such values could overflow.
     """
     total = events.count()
     if chunk_rows is None:
         chunk_rows = max(min_chunk_rows, math.ceil(total / (4 * session.parallelism(spark))))
-    value = F.col("value")
-    is_seed = F.col("kind") == schemas.KIND_SEED_AVERAGE
-    stats = (events.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("seq").alias("min_seq"),
-        F.max("seq").alias("max_seq"),
-        F.max(F.when(~(is_seed & F.isnan(value)), F.abs(value))).alias("max_abs"),
-        F.max(F.when(~(is_seed & F.isnan(value))
-                     & (F.isnan(value) | (F.abs(value) == float("inf"))), 1).otherwise(0))
-        .alias("non_finite"),
-        F.max(F.when(is_seed & F.isnan(value), 1).otherwise(0)).alias("nan_seed"),
-        F.min(F.when(is_seed, F.col("seq"))).alias("seed_seq"))
-        .filter(F.col("n") > chunk_rows))
-    rows = stats.collect()
+    size = F.abs("value")
+    rows = (events.groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(size < float("inf"), size)).alias("max_abs"))
+        .filter(F.col("n") > chunk_rows).collect())
     if not rows:
         return HotKeys(None, chunk_rows, 0)
+    # Powers of two, so that a binary search finds the chunk of an event.
+    chunks = {r["id"]: 1 << math.ceil(math.log2(max(2, oversplit * r["n"] / chunk_rows))) for r in rows}
+    ends = _range_ends(spark, events, chunks)
     out = []
     for r in rows:
-        nchunks = max(2, math.ceil(oversplit * r["n"] / chunk_rows))
-        span = r["max_seq"] - r["min_seq"] + 1
-        width = max(1, -(-span // nchunks))
-        nchunks = int(-(-span // width))
         max_abs = r["max_abs"] or 0.0
-        bound = None
-        if not r["non_finite"] and max_abs < _MAX_FOLD_BOUND:
-            bound = float(max(max_abs, 1.0))
-        # A NaN seed ahead of every reading settles the id: NaN absorbs every later step.
-        carry_nan = bool(r["nan_seed"]) and r["seed_seq"] == r["min_seq"]
-        out.append((r["id"], r["min_seq"], width, nchunks, bound, carry_nan))
+        out.append((r["id"], chunks[r["id"]], ends[r["id"]], max(max_abs, 1.0) if max_abs < _MAX_FOLD_BOUND else None))
     return HotKeys(spark.createDataFrame(out, HOT_SCHEMA), chunk_rows, len(out))
 
 
+def _range_ends(spark: SparkSession, events: DataFrame, chunks: dict[str, int]) -> dict[str, list[int]]:
+    """Per hot id the last ``seq`` of each chunk but the last one."""
+    hot = spark.createDataFrame(list(chunks.items()), "id string, nchunks int")
+    sizes = sorted(set(chunks.values()))
+    quantiles = [F.percentile_approx(F.when(F.col("nchunks") == n, F.col("seq")), [k / n for k in range(1, n)], 20 * n) for n in sizes]
+    found = events.select("id", "seq").join(F.broadcast(hot), "id").groupBy("id").agg(F.coalesce(*quantiles).alias("ends"))
+    return {r["id"]: r["ends"] for r in found.collect()}
+
+
 def with_chunks(events: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``chunk`` (0 for ordinary ids), ``hot`` and ``bound`` (NULL unless hot)."""
     if not hot.any:
         return (events.withColumn("chunk", F.lit(0)).withColumn("hot", F.lit(False))
-                .withColumn("bound", F.lit(None).cast("double"))
-                .withColumn("carry_nan", F.lit(False)))
-    h = F.broadcast(hot.table)
-    chunk = F.least(
-        F.greatest(F.floor((F.col("seq") - F.col("min_seq")) / F.col("width")), F.lit(0)),
-        F.col("nchunks") - 1).cast("int")
+                .withColumn("bound", F.lit(None).cast("double")))
+    halves = F.transform(F.sequence(F.lit(1), F.log2("nchunks").cast("int")), lambda k: F.call_function("shiftright", F.col("nchunks"), k))
+    h = F.broadcast(hot.table.withColumn("halves", halves))
+    # The number of range ends below seq.
+    chunk = F.aggregate("halves", F.lit(0), lambda at, half: F.when(F.get("ends", at + half - 1) < F.col("seq"), at + half).otherwise(at))
     return (events.join(h, "id", "left")
-            .withColumn("chunk", F.coalesce(chunk, F.lit(0)))
+            .withColumn("chunk", F.when(F.col("nchunks").isNotNull(), chunk).otherwise(0))
             .withColumn("hot", F.col("nchunks").isNotNull())
-            .withColumn("carry_nan", F.coalesce(F.col("carry_nan"), F.lit(False)))
-            .drop("min_seq", "width", "nchunks"))
+            .drop("nchunks", "ends", "halves"))
 
 
 def all_chunks(hot: HotKeys) -> DataFrame:

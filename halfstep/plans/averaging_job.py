@@ -79,9 +79,13 @@ def label(spark: SparkSession, staged: DataFrame, *,
     return Labelled(asof.label_events(spark, ev, hot), hot)
 
 
-def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",),
-             extra_cols=()) -> DataFrame:
-    """Accepted readings with the running average ``avg`` (and seed rows).
+def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",), extra_cols=()) -> DataFrame:
+    """Accepted readings with the running average ``avg`` (and seed rows)."""
+    return folded(spark, labelled, key_cols=key_cols, extra_cols=extra_cols).rows
+
+
+def folded(spark: SparkSession, labelled: Labelled, *, key_cols=("id",), extra_cols=()) -> fold.Folded:
+    """The rows of :func:`averages`, and how the fold went for each chunk of a hot id.
 
     Only the columns the fold and the published rows need travel through the
     Python scan: id, chunk, seq, rank, kind, value, bound, hot, timestamp and
@@ -91,7 +95,7 @@ def averages(spark: SparkSession, labelled: Labelled, *, key_cols=("id",),
     is_accepted = ((F.col("kind") == schemas.KIND_READING)
                    & F.coalesce(F.col("cfg.enabled"), F.lit(False)))
     rows = ev.filter(is_accepted | (F.col("kind") == schemas.KIND_SEED_AVERAGE)).select(
-        "id", "chunk", "seq", "rank", "kind", "value", "bound", "hot", "carry_nan", "timestamp",
+        "id", "chunk", "seq", "rank", "kind", "value", "bound", "hot", "timestamp",
         F.col("cfg.unit").alias("cfg_unit"), F.col("cfg.name").alias("cfg_name"),
         *extra_cols)
     if "unit" in key_cols:

@@ -243,3 +243,17 @@ def arrival_order_frame(spark: SparkSession, staged: DataFrame, *,
 def arrival_order_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job with both logs applied in physical arrival (receive-time) order."""
     return arrival_order_frame(spark, job.stage_tables(spark, tables_dir))
+
+
+def hot_key_fold_report(spark: SparkSession, tables_dir: str, chunk_rows: int | None = None) -> DataFrame:
+    """Per hot sensor: its chunks, their rows, and the rows that the exact fold had to compute twice.
+
+    A sensor is hot if it has more than ``chunk_rows`` events (by default what one
+    core can expect); others aren't split and have no row. The largest chunk near
+    ``rows / chunks`` and few recomputed rows show that skew is handled.
+    """
+    chunks = job.folded(spark, job.label(spark, job.stage_tables(spark, tables_dir), chunk_rows=chunk_rows)).chunks
+    if chunks is None:
+        return spark.createDataFrame([], "id string, chunks long, rows long, largest_chunk long, recomputed long")
+    return chunks.groupBy("id").agg(F.count("*").alias("chunks"), F.sum("rows").alias("rows"), F.max("rows").alias("largest_chunk"),
+                                    F.sum("recomputed").alias("recomputed"))

@@ -30,3 +30,21 @@ def test_hundred_thousand_readings_of_one_sensor(spark):
                                   model.distinct([tuple(r) for r in sensors.collect()]))
     assert len(got) == len(expected)
     assert all(model.same_float(got[e[0]], e[3]) for e in expected)
+
+
+def test_a_burst_and_infinite_readings_stay_parallel(spark):
+    """Made-up readings: nine of ten within a thousandth of the time, and values that never leave an average."""
+    seqs = [*range(10, 1000, 10), *range(10 ** 6, 10 ** 6 + 900), *range(2 * 10 ** 6, 3 * 10 ** 6, 10 ** 4)]
+    for wild in ({}, {700: "1e999"}, {40: "-1e999", 800: "1e999"}, {0: "1e999"}):
+        readings = [(seq, T0, f'{{"id":"hot","timestamp":{i},"value":{wild.get(i, i * 37 % 101)}}}') for i, seq in enumerate(seqs)]
+        sensors = [sensor(5, "hot", "h", True, "C"), sensor(2 * 10 ** 6 + 5, "hot", "h", True, "F")]
+        staged = job.stage(spark, log_frame(spark, readings), log_frame(spark, sensors))
+        folded = job.folded(spark, job.label(spark, staged, chunk_rows=250))
+        got = {r["seq"]: r["value"] for r in job.output_rows(folded.rows).collect()}
+        expected, _, _ = model.replay(model.distinct(readings), model.distinct(sensors))
+        assert len(got) == len(expected) == len(seqs)
+        assert all(model.same_float(got[e[0]], e[3]) for e in expected)
+        chunks = folded.chunks.collect()
+        assert sum(c["rows"] for c in chunks) == len(seqs) and max(c["rows"] for c in chunks) < 1.3 * len(seqs) / len(chunks)
+        # About 60 halvings make two averages meet.
+        assert max(c["recomputed"] for c in chunks) < 70
