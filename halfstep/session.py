@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,9 @@ ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 )
 
+#: Where :func:`materialize` has saved which table.
+_saved: WeakKeyDictionary = WeakKeyDictionary()
+
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -80,4 +84,17 @@ def materialize(df, spark: SparkSession, name: str):
         df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
-    return spark.read.parquet(path)
+    saved = spark.read.parquet(path)
+    _saved[saved] = path
+    return saved
+
+
+def discard(saved) -> None:
+    """Delete the files of a table that :func:`materialize` returned.
+
+    To be called once everything that was read from it is saved itself, so that no
+    lost task needs it again.
+    """
+    spark, path = saved.sparkSession, _saved.pop(saved)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
