@@ -110,18 +110,29 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> Network:
     """
     marked = labels.where("quality is not null and doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("quality").alias("quality"))
     marked = marked.where(~held_out()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .join(F.broadcast(marked), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(most).toArrow())
-    found, counts, start = [], [], 0
-    for batch in rows.to_batches():
+    sample = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+              .join(F.broadcast(marked), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(most))
+    found = sample.select("text", "quality").mapInArrow(_trained, "filters array<float>, shifts array<float>, weights array<float>, bias double").first()
+    if found is None:
+        return Network(np.zeros((INPUTS, 1), np.float32), np.zeros(1, np.float32), np.zeros(1, np.float32), 0.0)
+    filters, shifts, weights = (np.array(x, np.float32) for x in found[:3])
+    return Network(filters.reshape(INPUTS, -1), shifts, weights, found.bias)
+
+
+def _trained(batches):
+    """The network for a whole sample, which one task holds; only its weights leave the task."""
+    found, counts, labels = [], [], []
+    for batch in batches:
+        labels.append(batch.column("quality").to_numpy(zero_copy_only=False) > 0)
         for part in slices(batch.column("text")):
             seen, first = chunks(part.data, part.offsets)
             found.append(seen)
             counts.append(np.diff(first))
-    if not found:
-        return Network(np.zeros((INPUTS, 1), np.float32), np.zeros(1, np.float32), np.zeros(1, np.float32), 0.0)
-    first = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
-    return fit(np.concatenate(found), first, (rows["quality"].to_numpy() > 0).astype(np.float32))
+    if found:
+        first = np.concatenate(([0], np.cumsum(np.concatenate(counts))))
+        net = fit(np.concatenate(found), first, np.concatenate(labels).astype(np.float32))
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array([x.ravel()], pa.list_(pa.float32())) for x in net[:3]), pa.array([net.bias])], ["filters", "shifts", "weights", "bias"])
 
 
 def scored(docs: DataFrame, net: Network) -> DataFrame:
