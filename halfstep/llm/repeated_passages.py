@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from halfstep.llm.suffixes import common_prefix, eights, suffix_array
 from halfstep.llm.tables import small_or_shuffled
 from halfstep.llm.texts import Slice, hashes_between, running_sums, slices
-from halfstep.session import materialize
+from halfstep.session import discard, materialize
 
 LENGTH, PIECE = 50, 20
 PIECES = LENGTH - PIECE + 1
@@ -199,6 +199,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .mapInArrow(_shared, "value long, doc_id long, place long"), spark, "shared")
     wanted = shared.groupBy("doc_id").agg(F.collect_list(F.struct("value", "place")).alias("wanted"))
     cut = materialize(long_enough.join(wanted, "doc_id").mapInArrow(_cut, "value long, doc_id long, place long, stretch binary"), spark, "stretches")
+    discard(shared)
     crowded = materialize(cut.groupBy("value").agg(F.count("*").alias("n")).where(F.col("n") > SORTED).select("value"), spark, "crowded")
     several = crowded.count() > 0
 
@@ -217,6 +218,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
              .select("doc_id", "place", bits.alias("bits")).where("bits != 0")
              .groupBy("doc_id").agg(F.collect_set(F.struct("place", "bits")).alias("found")))
     found = materialize(found, spark, "found")
+    discard(cut)
+    discard(owners)
     return docs.join(found, "doc_id", "left").mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
