@@ -36,19 +36,20 @@ FREEDOM = {
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
-def family(identifier: str) -> str:
-    """The licence family of an identifier, such as gpl for gpl-2.0-or-later."""
+def family(identifier: str) -> str | None:
+    """The licence family of an identifier, such as gpl for gpl-2.0-or-later; None for other words."""
     for name in sorted(FREEDOM, key=len, reverse=True):
         if identifier == name or identifier.startswith(name + "-"):
             return name
-    return identifier
+    return None
 
 
 def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
     """Families named by a licence expression, and how free it leaves the user.
 
     ``or`` lets the user choose the freer side, ``and`` binds to both, and
-    ``with`` adds an exception to the licence before it. None if malformed.
+    ``with`` adds an exception, whatever its name, to the licence before it. The
+    expression ends where other words begin. None if malformed.
     """
     values: list[tuple[frozenset[str], float]] = []
     waiting: list[str] = []
@@ -60,7 +61,7 @@ def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
         else:
             values.append((left[0] | right[0], (max if sign == "or" else min)(left[1], right[1])))
 
-    value_next = True
+    value_next, words_follow = True, False
     for token in re.findall(r"[()]|[a-z0-9.+-]+", expression):
         if token == "(" and value_next:
             waiting.append(token)
@@ -77,12 +78,18 @@ def evaluate(expression: str) -> tuple[frozenset[str], float] | None:
             value_next = True
         elif token not in _BINDS and token not in "()" and value_next:
             name = family(token)
-            values.append((frozenset([name]), FREEDOM.get(name, 0.5)))
+            if name is None and (not waiting or waiting[-1] != "with"):
+                words_follow = True
+                break
+            values.append((frozenset([name] if name else []), FREEDOM.get(name, 0.5)))
             value_next = False
         else:
             break  # prose goes on behind the expression
     if value_next:
-        return None
+        # An and or or before other words belongs to them.
+        if not words_follow or not values or waiting[-1] not in _BINDS:
+            return None
+        waiting.pop()
     while waiting:
         if waiting[-1] == "(":
             return None

@@ -11,6 +11,8 @@ def test_expressions():
     assert evaluate("(mit or gpl-2.0-only) and agpl-3.0") == ({"mit", "gpl", "agpl"}, 0.3)
     assert evaluate("gpl-2.0-only with classpath-exception-2.0 or agpl-3.0") == ({"gpl", "agpl"}, 0.5)
     assert evaluate("mit and") is None and evaluate("(mit") is None and evaluate("") is None
+    # Words that name no licence belong to the text behind the tag.
+    assert evaluate("see licence file") is None and evaluate("mit and enjoy") == ({"mit"}, 0.9)
 
 
 def test_notices_equal_plain_search(spark, documents, prose):
