@@ -448,3 +448,24 @@ SELECT coalesce(cfg.id, av.id) AS id, cfg.id IS NOT NULL AS has_sensor, cfg.name
        av.average_seq
 FROM cfg FULL OUTER JOIN av ON cfg.id = av.id
 """
+
+# Night by night: the state of every id after each night, compared with the night before.
+NIGHTLY_CHANGES = DECODED_LOGS + """,
+received AS (SELECT seq, CAST(received_at AS DATE) AS day FROM reading_messages
+             UNION ALL SELECT seq, CAST(received_at AS DATE) FROM sensor_messages),
+nights AS (SELECT day, max(max(seq)) OVER (ORDER BY day) AS mark FROM received GROUP BY day),
+ids AS (SELECT id FROM sensors UNION SELECT id FROM folded),
+here AS (SELECT day, mark, id FROM nights CROSS JOIN ids
+         WHERE NOT EXISTS (FROM retired_sensors r WHERE r.id = ids.id AND CAST(r.retired_at AS DATE) <= day)),
+state AS (SELECT h.day, h.id, s.seq IS NOT NULL AS has_sensor, s.name, s.enabled, s.unit, s.seq AS sensor_seq,
+                 f.seq IS NOT NULL AS has_average, f.value AS average, f.seq AS average_seq
+          FROM here h ASOF LEFT JOIN sensors s ON h.id = s.id AND h.mark >= s.seq
+                      ASOF LEFT JOIN folded f ON h.id = f.id AND h.mark >= f.seq
+          WHERE s.seq IS NOT NULL OR f.seq IS NOT NULL),
+steps AS (SELECT day, lag(day) OVER (ORDER BY day) AS before FROM nights)
+SELECT steps.day, coalesce(n.id, o.id) AS id, n.id IS NULL AS removed, coalesce(n.has_sensor, false), n.name, n.enabled, n.unit, n.sensor_seq,
+       coalesce(n.has_average, false), n.average, n.average_seq
+FROM steps JOIN (SELECT day, id FROM state UNION SELECT s.day, id FROM steps s JOIN state ON state.day = s.before) k ON k.day = steps.day
+LEFT JOIN state n ON n.day = steps.day AND n.id = k.id LEFT JOIN state o ON o.day = steps.before AND o.id = k.id
+WHERE (n.sensor_seq, n.average_seq) IS DISTINCT FROM (o.sensor_seq, o.average_seq)
+"""

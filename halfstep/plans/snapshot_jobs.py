@@ -7,11 +7,14 @@ checkpoint root), so existing snapshots and tables are never modified.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstep import schemas, session
-from halfstep.operators import events, snapshots
+from halfstep.operators import events, snapshot_chain, snapshots
 from halfstep.plans import averaging_job as job
 from halfstep.plans import message_reports as msg
 from halfstep.sources import logs
@@ -250,3 +253,60 @@ def snapshot_gc_cycle(spark: SparkSession, tables_dir: str, position: int | None
     store = session.scratch_path(spark, "snapshots")
     return gc_cycle_frame(spark, job.stage_tables(spark, tables_dir),
                           logs.read_retired(spark, tables_dir), position, store)
+
+
+def nights_of(staged: DataFrame) -> list[snapshot_chain.Night]:
+    """Every UTC day on which a message was received, with the greatest seq received up to its end."""
+    days = staged.groupBy(msg.utc_day(F.col("received_at")).alias("day")).agg(F.max("seq").alias("seq")).orderBy("day").collect()
+    return [snapshot_chain.Night(row.day, mark) for row, mark in zip(days, accumulate((row.seq for row in days), max))]
+
+
+def _first_at_least(ends: list, value: F.Column) -> F.Column:
+    """The place of the first of the rising ``ends`` that is at least ``value``, by binary search."""
+    halves = [1 << k for k in reversed(range(len(ends).bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, halves)), F.lit(0),
+                       lambda at, half: F.when(F.get(F.array(*map(F.lit, ends)), at + half - 1) < value, at + half).otherwise(at))
+
+
+def nightly_changes(spark: SparkSession, staged: DataFrame, retired: DataFrame, nights: list[snapshot_chain.Night]) -> DataFrame:
+    """What each night's saved state changes, for a job that runs from the empty state and drops retired sensors every night.
+
+    A retired sensor holds no state after the first night that follows its
+    retirement, nor after any later one. Until then each night with a new
+    configuration or accepted reading changes the state. So one run over both
+    logs gives the changes of all nights. Columns as in ``snapshot_chain.changes``, and ``day``.
+    """
+    labelled = job.label(spark, staged)
+    night = _first_at_least([n.mark for n in nights], F.col("seq"))
+    configured = labelled.events.where(F.col("kind") == schemas.KIND_SENSOR).select("id", "seq", F.struct("name", "enabled", "unit", "seq").alias("c"))
+    averaged = job.averages(spark, labelled).where(F.col("kind") == schemas.KIND_READING).select("id", "seq", F.struct("avg", "seq").alias("a"))
+    held = (configured.unionByName(averaged, allowMissingColumns=True).groupBy("id", night.alias("night"))
+            .agg(*(F.max_by(side, F.when(F.col(side).isNotNull(), F.col("seq"))).alias(side) for side in "ca")))
+
+    ends = [dt.datetime.combine(n.day, dt.time.max, dt.timezone.utc) for n in nights]
+    gone = retired.groupBy("id").agg(F.min("retired_at").alias("at")).select("id", _first_at_least(ends, F.col("at")).alias("last"))
+    held = held.join(gone, "id", "left").where("last is null or night < last").drop("last").withColumn("removed", F.lit(False))
+    rows = held.unionByName(gone.select("id", F.col("last").alias("night"), F.lit(True).alias("removed")), allowMissingColumns=True)
+
+    so_far = Window.partitionBy("id").orderBy("night")
+    state = rows.select("id", "night", "removed", F.lag("night").over(so_far).alias("before"),
+                        *(F.when(~F.col("removed"), F.last(side, ignorenulls=True).over(so_far)).alias(side) for side in "ca"))
+    days = F.array(*(F.lit(n.day) for n in nights))
+    # An id that had no state has none to lose, and a sensor retired after the last night is still there.
+    return (state.where((~F.col("removed") | F.col("before").isNotNull()) & (F.col("night") < len(nights)))
+            .select(F.get(days, F.col("night")).alias("day"), "id", "removed", F.col("c").isNotNull().alias("has_sensor"), "c.name", "c.enabled", "c.unit",
+                    F.col("c.seq").alias("sensor_seq"), F.col("a").isNotNull().alias("has_average"), F.col("a.avg").alias("average"), F.col("a.seq").alias("average_seq")))
+
+
+def nightly_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the job's state every night without retired sensors, as changes since the night before; returns these changes.
+
+    The last night's state is then loaded from the chain and saved as a full snapshot.
+    """
+    staged = job.stage_tables(spark, tables_dir)
+    nights, store = nights_of(staged), session.scratch_path(spark, "nightly")
+    if not nights:
+        return spark.createDataFrame([], schemas.STATE_SCHEMA).select(F.lit(None).cast("date").alias("day"), "id", F.lit(False).alias("removed"), *schemas.STATE_COLUMNS[1:])
+    saved = snapshot_chain.append(spark, store, nightly_changes(spark, staged, logs.read_retired(spark, tables_dir), nights), nights)
+    snapshot_chain.merge(spark, store, saved[-1])
+    return snapshot_chain.history(spark, store)

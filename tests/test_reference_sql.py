@@ -57,6 +57,7 @@ CASES = [
     (msg.hot_sensors, sql.SENSORS_WITH_ONE_PERCENT),
     (rep.lag_quantiles, sql.LAG_QUANTILES_EXACT),
     (snap.snapshot_gc_cycle, sql.GC_CYCLE),
+    (snap.nightly_snapshots, sql.NIGHTLY_CHANGES),
     (stream.labelled_averages_stream, sql.LABELLED_RUNNING_AVERAGES),
     (stream.restore_stream_from_snapshot, sql.RESTORED_RUN),
     (stream.read_average_state, sql.FINAL_AVERAGES_BY_ID),
