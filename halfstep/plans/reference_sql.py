@@ -469,3 +469,31 @@ FROM steps JOIN (SELECT day, id FROM state UNION SELECT s.day, id FROM steps s J
 LEFT JOIN state n ON n.day = steps.day AND n.id = k.id LEFT JOIN state o ON o.day = steps.before AND o.id = k.id
 WHERE (n.sensor_seq, n.average_seq) IS DISTINCT FROM (o.sensor_seq, o.average_seq)
 """
+
+SILENT_FOR_A_DAY = DECODED_LOGS + """,
+times AS (SELECT seq, received_at FROM reading_messages UNION SELECT seq, received_at FROM sensor_messages),
+toggles AS (SELECT seq, id, enabled, coalesce(lag(enabled) OVER (PARTITION BY id ORDER BY seq), false) AS was FROM sensors),
+moments AS (SELECT seq, id, 'reading' AS kind FROM accepted
+            UNION ALL SELECT seq, id, CASE WHEN enabled THEN 'enabled' ELSE 'disabled' END FROM toggles WHERE enabled <> was),
+spans AS (SELECT seq, id, kind, received_at, lead(received_at) OVER w AS next_at, lead(kind) OVER w AS next_kind
+          FROM moments JOIN times USING (seq) WINDOW w AS (PARTITION BY id ORDER BY seq))
+SELECT id, seq, received_at, coalesce(next_at, newest), coalesce(next_kind, 'open')
+FROM spans, (SELECT max(received_at) AS newest FROM times)
+WHERE kind <> 'disabled' AND coalesce(next_at, newest) - received_at > INTERVAL 24 HOUR
+"""
+
+OUTLYING_READINGS = DECODED_LOGS + """,
+middle AS (SELECT id, list_sort(list(value))[CAST(ceil(count(*) / 2) AS INT)] AS usual FROM accepted GROUP BY id),
+far AS (SELECT seq, id, value, usual, CASE WHEN value = usual THEN 0 ELSE abs(value - usual) END AS distance FROM accepted JOIN middle USING (id)),
+wide AS (SELECT id, list_sort(list(distance))[CAST(ceil(count(*) / 2) AS INT)] AS spread FROM far GROUP BY id)
+SELECT seq, id, value, usual, spread FROM far JOIN wide USING (id) WHERE spread > 0 AND distance > 20 * spread
+"""
+
+MISTYPED_IDS = DECODED_LOGS + """,
+configured AS (SELECT DISTINCT id FROM sensors),
+stray AS (SELECT id FROM readings UNION SELECT id FROM retired_sensors EXCEPT SELECT id FROM configured)
+SELECT s.id, c.id, (SELECT count(*) FROM readings r WHERE r.id = s.id), s.id IN (SELECT id FROM retired_sensors)
+FROM stray s JOIN configured c
+  ON translate(trim(s.id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+   = translate(trim(c.id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+"""

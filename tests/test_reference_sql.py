@@ -10,6 +10,7 @@ import pytest
 from halfstep.plans import message_reports as msg
 from halfstep.plans import reference_sql as sql
 from halfstep.plans import sensor_reports as rep
+from halfstep.plans import sensor_watch as watch
 from halfstep.plans import snapshot_jobs as snap
 from halfstep.plans import stream_jobs as stream
 
@@ -58,6 +59,9 @@ CASES = [
     (rep.lag_quantiles, sql.LAG_QUANTILES_EXACT),
     (snap.snapshot_gc_cycle, sql.GC_CYCLE),
     (snap.nightly_snapshots, sql.NIGHTLY_CHANGES),
+    (watch.silent_periods, sql.SILENT_FOR_A_DAY),
+    (watch.spike_readings, sql.OUTLYING_READINGS),
+    (watch.near_miss_ids, sql.MISTYPED_IDS),
     (stream.labelled_averages_stream, sql.LABELLED_RUNNING_AVERAGES),
     (stream.restore_stream_from_snapshot, sql.RESTORED_RUN),
     (stream.read_average_state, sql.FINAL_AVERAGES_BY_ID),
