@@ -15,7 +15,7 @@ from halfstep.operators import decode, snapshots
 from halfstep.plans import snapshot_jobs
 from halfstep.sources import logs
 from halfstep.streaming import averaging_stream as avs
-from halfstep.streaming import upserts
+from halfstep.streaming import stamping, upserts
 
 
 def _paths(tables_dir: str) -> tuple[str, str]:
@@ -255,3 +255,17 @@ def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     q.awaitTermination()
     return upserts.read_table(spark, run.output).select(
         "id", "seq", "timestamp", "value", "unit", "name")
+
+
+def stamped_stream(spark: SparkSession, tables_dir: str, position: int | None = None) -> DataFrame:
+    """Valid messages of both logs, stamped with the time at which a stream took them in.
+
+    The stream is stopped once at ``position`` (by default the middle reading) and restarted for the rest.
+    """
+    position = _middle(spark, tables_dir) if position is None else position
+    session.use_rocksdb_state(spark)
+    landed, run = _landing(spark), avs.new_run(spark, "stamped_stream")
+    for span in ({"upto": position}, {"after": position}):
+        _land(spark, tables_dir, landed, span, span)
+        stamping.start_stamping(spark, *landed, run).awaitTermination()
+    return stamping.stamped(spark, run)
