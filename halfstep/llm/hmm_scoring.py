@@ -4,17 +4,17 @@ Latent states emit words and follow each other. Expected counts (Baum-Welch)
 are gathered over all training texts and added up; the scaled forward recursion
 then gives each text's exact likelihood.
 
-What is known of a word stands in tables keyed by word, which grow with the
-corpus. Texts are kept in blocks with the list of their distinct words, and a
-task joins what it needs for the words of its block. Only words seen a few
-times, from which no state can learn, share one emission; their counts over the
-corpus tell them apart.
+Texts are kept in blocks with the sorted list of their distinct words. Ranges of
+word hashes, as many as the corpus needs, add up what the blocks know of their
+words. A block sends each range one parcel of counts and gets the totals of the
+same words back, so what is learned of words never stands in one place. Only
+words seen a few times, from which no state can learn, share one emission; their
+counts over the corpus tell them apart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstep.llm.texts import slices, word_hashes
-from halfstep.session import materialize
+from halfstep.llm.texts import mixed, slices, word_hashes
+from halfstep.session import discard, materialize
 
 STATES, ROUNDS = 8, 5
 #: A word seen this often in training has emissions of its own.
 LEAST = 5
 #: Bytes of text in a block.
-BLOCK = 1 << 22
-#: Blocks are joined with their words in so many parts, one after another: only one part's shuffled rows take disk at a time.
-PARTS = 4
+BLOCK = 1 << 23
+#: About so many words of blocks, copies included, meet in one range of hashes.
+RANGE = 1 << 18
 #: Training texts are cut into runs of this many tokens, which become sequences of their own.
 RUN = 128
 #: Tokens of every block: a word without emissions of its own, and the end of a text. The block's words follow.
@@ -46,12 +46,11 @@ class Model(NamedTuple):
 
 
 class Expected(NamedTuple):
-    """Expected counts: ``words`` is a table (word, s0, s1, ...), of which ``sums`` and ``size`` are totals with both ``others``."""
+    """Expected counts; ``sums`` are the totals of all words, ``others`` included, and ``size`` is the number of emissions."""
 
     start: np.ndarray
     moves: np.ndarray
     others: np.ndarray
-    words: DataFrame
     sums: np.ndarray
     size: int
 
@@ -87,38 +86,91 @@ def blocks(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(cut, "block long, tokens binary, doc_id array<long>, held_out array<boolean>, sizes array<long>, words array<long>, n array<long>")
 
 
-def with_words(table: DataFrame, known: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
-               after: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """``work`` on every block and the rows of ``known`` for its words; ``at`` is a word's place in the block's list.
+PARCEL = "block long, range long, words binary, counts binary, rest binary"
+TOTALS = "block long, range long, totals binary, sums array<double>"
 
-    ``after`` is applied to the rows of each part before they are saved.
+
+def _parcels(block: int, words: np.ndarray, counts: np.ndarray, bits: int, rest: np.ndarray) -> pa.Table:
+    """The sorted words of a block with their counts, cut at the ends of the 2 ** bits ranges; ``rest`` goes to any range."""
+    of = (words >> np.uint64(64 - bits)).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(of)) + 1
+    parts = [(of[a], words[a:z].tobytes(), counts[a:z].tobytes(), None) for a, z in zip([0, *cuts], [*cuts, len(of)]) if z > a]
+    parts.append((block % (1 << bits), b"", b"", rest.tobytes()))
+    kinds = pa.int64(), pa.binary(), pa.binary(), pa.binary()
+    return pa.table([pa.array([block] * len(parts)), *(pa.array(x, t) for x, t in zip(zip(*parts), kinds))], ["block", "range", "words", "counts", "rest"])
+
+
+def _added(parcels: DataFrame, width: int, first: bool = False) -> DataFrame:
+    """Totals of each parcel's words over all blocks, in the parcel's order; rows without block have sums over a whole range.
+
+    Sums are those of ``rest``, then those of distinct words. At ``first``, when
+    occurrences are counted, the latter are :func:`_vocabulary`.
     """
-    parts = []
-    for k in range(PARTS):
-        part = table.where(F.pmod(F.xxhash64("block"), F.lit(PARTS)) == k)
-        found = part.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word")).join(known, "word").drop("word")
-        parts.append(materialize(after(part.groupBy("block").cogroup(found.groupBy("of")).applyInArrow(work, schema)), table.sparkSession, "part"))
-    return reduce(DataFrame.unionByName, parts)
+    def add(parts: pa.Table) -> pa.Table:
+        sent = [np.frombuffer(x, np.uint64) for x in parts["words"].to_pylist()]
+        words, place = np.unique(np.concatenate(sent), return_inverse=True)
+        counts = np.concatenate([np.frombuffer(x, np.float32) for x in parts["counts"].to_pylist()]).reshape(-1, width)
+        totals = np.stack([np.bincount(place, weights=counts[:, k], minlength=len(words)) for k in range(width)], 1)
+        rest = sum(np.frombuffer(x) for x in parts["rest"].to_pylist() if x is not None)
+        sums = np.concatenate((np.atleast_1d(rest), _vocabulary(words, totals[:, 0]) if first else totals.sum(0)))
+        back = totals.astype(np.float64 if first else np.float32)[place]
+        ends = np.cumsum([len(x) for x in sent])
+        replies = [back[z - len(x):z].tobytes() for x, z in zip(sent, ends)]
+        return pa.table([pa.concat_arrays([parts["block"].combine_chunks(), pa.nulls(1, pa.int64())]), pa.concat_arrays([parts["range"].combine_chunks(), pa.nulls(1, pa.int64())]),
+                         pa.array([*replies, None], pa.binary()), pa.array([None] * len(sent) + [sums], pa.list_(pa.float64()))], ["block", "range", "totals", "sums"])
+
+    return parcels.groupBy("range").applyInArrow(add, TOTALS)
+
+
+def _sums(totals: DataFrame) -> np.ndarray:
+    """The sums over all ranges."""
+    rows = totals.where("block is null").select(F.posexplode("sums").alias("at", "x")).groupBy("at").agg(F.sum("x").alias("x")).orderBy("at").collect()
+    return np.array([row.x for row in rows])
+
+
+def first_counts(words: np.ndarray, n: np.ndarray, states: int = STATES) -> np.ndarray:
+    """What training starts from: states differ by the words' hashes."""
+    noise = [mixed(words ^ np.uint64(k + 1)) / 2.0 ** 64 - 0.5 for k in range(states)]
+    return (n[:, None] + 0.1) * np.exp(2.4 * np.stack(noise, 1))
+
+
+def _vocabulary(words: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Tokens and distinct words seen in training, the same of words with emissions of their own, and the first counts of these."""
+    own = n >= LEAST
+    return np.concatenate(([n.sum(), (n > 0).sum(), n[own].sum(), own.sum()], first_counts(words[own], n[own]).sum(0)))
 
 
 def _values(block: pa.Table, name: str) -> np.ndarray:
     return block[name][0].values.to_numpy(zero_copy_only=False)
 
 
-def _states(states: int) -> list[str]:
-    return [f"s{k}" for k in range(states)]
+class Known(NamedTuple):
+    """A block's tokens, the emission that each of its words uses, the model for them, and how often words occur in training."""
+    tokens: np.ndarray
+    emission: np.ndarray
+    model: Model
+    n: np.ndarray
+
 
+def _in_block(counts: Expected, block: pa.Table, found: pa.Table) -> Known:
+    """``found`` has the block's occurrences (step 0) and, after the first round, its words' expected counts (step 1)."""
+    found = found.sort_by([("step", "ascending"), ("range", "ascending")])
+    seen, learned = (b"".join(x for x, s in zip(found["totals"].to_pylist(), found["step"].to_pylist()) if s == step) for step in (0, 1))
+    n, words = np.frombuffer(seen), _values(block, "words").view(np.uint64)
+    at = np.flatnonzero(n >= LEAST)
+    emits, emission = np.zeros((len(words) + FIRST, len(counts.start))), np.full(len(words) + FIRST, REST)
+    emits[:FIRST] = counts.others
+    emits[at + FIRST] = np.frombuffer(learned, np.float32).reshape(len(at), -1) if learned else first_counts(words[at], n[at])
+    emission[END], emission[at + FIRST] = END, at + FIRST
+    return Known(np.frombuffer(block["tokens"][0].as_py(), np.int32), emission, model_of(counts.start, counts.moves, emits, counts.sums, counts.size), n)
 
-def _in_block(counts: Expected, block: pa.Table, found: pa.Table) -> tuple[Model, np.ndarray, np.ndarray]:
-    """The model for a block's tokens, the tokens, and for each word the emission it uses."""
-    size = len(_values(block, "words")) + FIRST
-    of = np.stack([found[s].to_numpy() for s in _states(len(counts.start))], 1)
-    own = ~np.isnan(of[:, 0])
-    at = found["at"].to_numpy()[own] + FIRST
-    emits, emission = np.zeros((size, len(counts.start))), np.full(size, REST)
-    emits[:FIRST], emits[at] = counts.others, of[own]
-    emission[END], emission[at] = END, at
-    return model_of(counts.start, counts.moves, emits, counts.sums, counts.size), np.frombuffer(block["tokens"][0].as_py(), np.int32), emission
+
+def _with_words(table: DataFrame, seen: DataFrame, learned: DataFrame | None, work, schema: str) -> DataFrame:
+    """``work`` on every block and what is known of its words."""
+    found = seen.select(F.col("block").alias("of"), "range", "totals", F.lit(0).alias("step"))
+    if learned is not None:
+        found = found.union(learned.select("block", "range", "totals", F.lit(1)))
+    return table.groupBy("block").cogroup(found.where("of is not null").groupBy("of")).applyInArrow(work, schema)
 
 
 def expected(model: Model, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -151,42 +203,30 @@ def expected(model: Model, tokens: np.ndarray, starts: np.ndarray, sizes: np.nda
     return ahead[0].sum(0), moves * model.moves, emits
 
 
-def _totals(words: DataFrame, start: np.ndarray, moves: np.ndarray, others: np.ndarray) -> Expected:
-    total = words.agg(F.count("*"), *(F.coalesce(F.sum(s), F.lit(0.0)) for s in _states(len(start)))).first()
-    return Expected(start, moves, others, words, np.array(total[1:]) + others.sum(0), total[0] + FIRST)
-
-
-def _round(table: DataFrame, counts: Expected) -> Expected:
+def _round(table: DataFrame, seen: DataFrame, learned: DataFrame | None, counts: Expected, bits: int) -> tuple[DataFrame, Expected]:
     """One round of Baum-Welch over all training texts."""
-    states, names = len(counts.start), _states(len(counts.start))
-    model_only = counts._replace(words=None)
+    states = len(counts.start)
 
-    def count(block, found):
-        model, tokens, emission = _in_block(model_only, block, found)
-        tokens, sizes, learned = emission[tokens], _values(block, "sizes"), ~_values(block, "held_out").astype(bool)
-        first, sizes = (np.cumsum(sizes) - sizes)[learned], sizes[learned]
+    def count(block: pa.Table, found: pa.Table) -> pa.Table:
+        known = _in_block(counts, block, found)
+        tokens, sizes, learns = known.emission[known.tokens], _values(block, "sizes"), ~_values(block, "held_out").astype(bool)
+        first, sizes = (np.cumsum(sizes) - sizes)[learns], sizes[learns]
         pieces = -(-sizes // RUN)
         nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         starts, lengths = np.repeat(first, pieces) + nth * RUN, np.minimum(RUN, np.repeat(sizes, pieces) - nth * RUN)
-        emits, rest = np.zeros(model.emits.shape), np.zeros((states + 1, states))
+        emits, rest = np.zeros(known.model.emits.shape), np.zeros((states + 1, states))
         for a in range(0, len(starts), 4000):
-            start, moves, more = expected(model, tokens, starts[a:a + 4000], lengths[a:a + 4000])
+            start, moves, more = expected(known.model, tokens, starts[a:a + 4000], lengths[a:a + 4000])
             emits += more
             rest += np.concatenate((start[None], moves))
-        own = np.flatnonzero((emission[FIRST:] != REST) & (_values(block, "n") > 0))
-        total = np.concatenate((emits[:FIRST], rest, emits[own + FIRST]))
-        word = np.concatenate((np.arange(FIRST + len(rest)), _values(block, "words")[own]))
-        return pa.table([pa.array(np.arange(len(word)) >= FIRST + len(rest)), pa.array(word), *(pa.array(total[:, k]) for k in range(states))], ["own", "word", *names])
+        own = np.flatnonzero(known.n >= LEAST)
+        return _parcels(block["block"][0].as_py(), _values(block, "words").view(np.uint64)[own], emits[own + FIRST].astype(np.float32), bits,
+                        np.concatenate((emits[:FIRST], rest)))
 
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("own", "word").agg(*(F.sum(s).cast("float").alias(s) for s in names))
-
-    known = counts.words.select("word", *(F.col(s).cast("float").alias(s) for s in names))
-    added = with_words(table, known, count, "own boolean, word long, " + ", ".join(f"{s} double" for s in names), summed)
-    added = materialize(summed(added), table.sparkSession, "expected")
-    rows, few = added.where("not own").toArrow(), np.zeros((FIRST + 1 + states, states))
-    few[rows["word"].to_numpy()] = np.stack([rows[s].to_numpy() for s in names], 1)
-    return _totals(added.where("own").drop("own"), few[FIRST], few[FIRST + 1:], few[:FIRST])
+    added = materialize(_added(_with_words(table, seen, learned, count, PARCEL), states), table.sparkSession, "expected")
+    sums = _sums(added).reshape(-1, states)
+    others, start, moves, words = sums[:FIRST], sums[FIRST], sums[FIRST + 1:-1], sums[-1]
+    return added, Expected(start, moves, others, words + others.sum(0), counts.size)
 
 
 def model_of(start: np.ndarray, moves: np.ndarray, emits: np.ndarray, sums: np.ndarray | None = None, size: int | None = None) -> Model:
@@ -201,22 +241,6 @@ def model_of(start: np.ndarray, moves: np.ndarray, emits: np.ndarray, sums: np.n
     return Model((start / start.sum()).astype(np.float32), (moves / moves.sum(1, keepdims=True)).astype(np.float32), emits.astype(np.float32))
 
 
-def train(table: DataFrame, own: DataFrame, others: np.ndarray, rounds: int = ROUNDS, states: int = STATES) -> Expected:
-    """Expected counts after some rounds over saved blocks. It begins with states that last and differ by the words' hashes.
-
-    ``own`` has the counts (word, n) of words with emissions, ``others`` those of REST and END.
-    """
-    def noise(k: int) -> Column:
-        return F.exp(2.4 * (F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1 << 20)) / (1 << 20) - 0.5))
-
-    words = own.select("word", *(((F.col("n") + 0.1) * noise(k)).alias(s) for k, s in enumerate(_states(states))))
-    moves = np.full((states, states), 0.05 / states) + np.eye(states) * 0.95
-    counts = _totals(words, np.ones(states), moves * 1000, np.repeat(others[:, None] + 0.1, states, 1))
-    for _ in range(rounds):
-        counts = _round(table, counts)
-    return counts
-
-
 def forward(model: Model, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The log10 probability of every whole sequence."""
     sizes = np.diff(first)
@@ -246,29 +270,42 @@ def likelihood(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("held_out", held_out())
     table = materialize(blocks(texts), spark, "blocks")
-    counts = materialize(table.select(F.explode(F.arrays_zip("words", "n")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.n").alias("n"))
-                         .where("n > 0").groupBy("word").agg(F.sum("n").alias("n")), spark, "word_counts")
-    ends = table.agg(F.coalesce(F.sum(F.size(F.filter("held_out", lambda out: ~out))), F.lit(0))).first()[0]
-    own = counts.where(F.col("n") >= LEAST)
-    (n_all, distinct), (n_own, distinct_own) = (c.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first() for c in (counts, own))
-    tokens, ends_known = n_all + ends, int(ends > 0)
-    trained = train(table, own, np.array([n_all - n_own, ends], float))
-    model_only = trained._replace(words=None)
+    size = table.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    bits = max(1, int(size // RANGE).bit_length())
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                block = pa.Table.from_batches([batch.slice(k, 1)])
+                ends = np.array([(~_values(block, "held_out").astype(bool)).sum()], float)
+                yield from _parcels(block["block"][0].as_py(), _values(block, "words").view(np.uint64), _values(block, "n").astype(np.float32), bits, ends).to_batches()
+
+    seen = materialize(_added(table.select("block", "held_out", "words", "n").mapInArrow(occurrences, PARCEL), 1, first=True), spark, "occurrences")
+    ends, n_all, distinct, n_own, distinct_own, *sums = _sums(seen) if table.head(1) else np.zeros(5 + STATES)
+    tokens, ends_known = int(n_all + ends), int(ends > 0)
+
+    # States that last, each with an equal share of the words without emissions of their own.
+    others = np.repeat(np.array([n_all - n_own, ends])[:, None] + 0.1, STATES, 1)
+    moves = np.full((STATES, STATES), 0.05 / STATES) + np.eye(STATES) * 0.95
+    counts, learned = Expected(np.ones(STATES), moves * 1000, others, np.array(sums) + others.sum(0), int(distinct_own) + FIRST), None
+    for _ in range(ROUNDS if tokens else 0):
+        before = learned
+        learned, counts = _round(table, seen, before, counts, bits)
+        if before is not None:
+            discard(before)
     whole = np.log10(tokens + distinct + ends_known + 1)
     shared = np.log10(n_all - n_own + distinct - distinct_own + 1)
 
-    def score(block, found):
-        model, of, emission = _in_block(model_only, block, found)
-        n, sizes = np.zeros(len(emission)), _values(block, "sizes")
-        n[END], n[found["at"].to_numpy() + FIRST] = ends, found["n"].to_numpy()
+    def score(block: pa.Table, found: pa.Table) -> pa.Table:
+        known = _in_block(counts, block, found)
+        n, sizes = np.concatenate(([0, ends], known.n)), _values(block, "sizes")
         logs, first = np.log10(n + 1), np.concatenate(([0], np.cumsum(sizes)))
-        within = np.where(emission == REST, logs - shared, 0)
-        added = [np.add.reduceat(x[of], first[:-1]) for x in ((n > 0).astype(np.int64), logs - whole, within)]
+        within = np.where(known.emission == REST, logs - shared, 0)
+        added = [np.add.reduceat(x[known.tokens], first[:-1]) for x in ((n > 0).astype(np.int64), logs - whole, within)]
         return pa.table([block["doc_id"][0].values, block["held_out"][0].values, pa.array(sizes), pa.array(added[0]), pa.array(added[1]),
-                         pa.array(forward(model, emission[of], first) + added[2])], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+                         pa.array(forward(known.model, known.emission[known.tokens], first) + added[2])], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    scores = with_words(table, counts.join(trained.words, "word", "left"), score,
-                        "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    scores = _with_words(table, seen, learned, score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -46,6 +46,7 @@ def test_recursions_equal_sums_over_paths():
 def test_scores(spark, documents, prose, monkeypatch):
     monkeypatch.setattr(hmm_scoring, "LEAST", 150)
     monkeypatch.setattr(hmm_scoring, "BLOCK", 20_000)
+    monkeypatch.setattr(hmm_scoring, "RANGE", 500)
     rows = [(k, prose(k, 60) if k % 2 else re.sub("[aeiou]", "Y", prose(k, 60))) for k in range(300)] + [(400, None), (401, ""), (402, "new words"), (None, "amber"), (403, prose(5, 30_000))]
     got = likelihood(spark, documents(rows).selectExpr("*", "1 as row", "2 as n")).collect()
     split = {i: [w.lower() for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")] + ["<end>"] for i, t in rows}
@@ -61,7 +62,8 @@ def test_scores(spark, documents, prose, monkeypatch):
     held = [r for r in got if r.held_out and r.n_tokens > 10]
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
     assert likelihood(spark, documents([])).count() == 0
-    assert [r.n_tokens for r in likelihood(spark, documents([(1, ""), (2, None)])).collect()] == [1, 1]
+    empty = [k for k in range(50) if zlib.crc32(str(k).encode()) % 7 != 2][:2]
+    assert [(r.n_tokens, r.train_tokens) for r in likelihood(spark, documents([(empty[0], ""), (empty[1], None)])).collect()] == [(1, 2)] * 2
 
 
 def test_rare_words_tell_states_in_a_large_corpus(spark, documents):
