@@ -30,7 +30,7 @@ STATES, ROUNDS = 8, 5
 #: A word seen this often in training has emissions of its own.
 LEAST = 5
 #: Bytes of text in a block.
-BLOCK = 1 << 23
+BLOCK = 1 << 24
 #: About so many words of blocks, copies included, meet in one range of hashes.
 RANGE = 1 << 18
 #: Training texts are cut into runs of this many tokens, which become sequences of their own.
@@ -60,6 +60,16 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """All first bytes of the 32-bit tokens, then all second ones and so on: the high ones are mostly zero and compress away."""
+    return tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The tokens of :func:`packed`."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def blocks(texts: DataFrame) -> DataFrame:
     """Texts as tokens in blocks, each with its distinct words and how often they occur in training texts."""
     def cut(batches):
@@ -79,7 +89,7 @@ def blocks(texts: DataFrame) -> DataFrame:
                 n = np.bincount(place[learned], minlength=len(words))
                 lists = [ids, out, pa.array(np.diff(bounds)), pa.array(words.view(np.int64)), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([tokens.tobytes()]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+                    [pa.array([block]), pa.array([packed(tokens)]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
                     ["block", "tokens", "doc_id", "held_out", "sizes", "words", "n"])
                 block += 1
 
@@ -162,7 +172,7 @@ def _in_block(counts: Expected, block: pa.Table, found: pa.Table) -> Known:
     emits[:FIRST] = counts.others
     emits[at + FIRST] = np.frombuffer(learned, np.float32).reshape(len(at), -1) if learned else first_counts(words[at], n[at])
     emission[END], emission[at + FIRST] = END, at + FIRST
-    return Known(np.frombuffer(block["tokens"][0].as_py(), np.int32), emission, model_of(counts.start, counts.moves, emits, counts.sums, counts.size), n)
+    return Known(unpacked(block["tokens"][0].as_py()), emission, model_of(counts.start, counts.moves, emits, counts.sums, counts.size), n)
 
 
 def _with_words(table: DataFrame, seen: DataFrame, learned: DataFrame | None, work, schema: str) -> DataFrame:
@@ -223,7 +233,7 @@ def _round(table: DataFrame, seen: DataFrame, learned: DataFrame | None, counts:
         return _parcels(block["block"][0].as_py(), _values(block, "words").view(np.uint64)[own], emits[own + FIRST].astype(np.float32), bits,
                         np.concatenate((emits[:FIRST], rest)))
 
-    added = materialize(_added(_with_words(table, seen, learned, count, PARCEL), states), table.sparkSession, "expected")
+    added = materialize(_added(_with_words(table.drop("doc_id", "n"), seen, learned, count, PARCEL), states), table.sparkSession, "expected")
     sums = _sums(added).reshape(-1, states)
     others, start, moves, words = sums[:FIRST], sums[FIRST], sums[FIRST + 1:-1], sums[-1]
     return added, Expected(start, moves, others, words + others.sum(0), counts.size)
@@ -305,7 +315,7 @@ def likelihood(spark: SparkSession, docs: DataFrame) -> DataFrame:
         return pa.table([block["doc_id"][0].values, block["held_out"][0].values, pa.array(sizes), pa.array(added[0]), pa.array(added[1]),
                          pa.array(forward(known.model, known.emission[known.tokens], first) + added[2])], ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
-    scores = _with_words(table, seen, learned, score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    scores = _with_words(table.drop("n"), seen, learned, score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
