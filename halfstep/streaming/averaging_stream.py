@@ -220,7 +220,8 @@ def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *,
     if held:
         waiting.write.mode("overwrite").parquet(f"{run.waiting_path}/{batch}")
         rows = rows.where(F.col("seq") <= mark)
-    if released is not None:
+    # What waited lies beyond all released messages; the late ones of the call it waited in are already saved.
+    if released is not None and since != batch:
         behind = rows.where((F.col("log") == "readings") & (F.col("seq") <= released))
         there = _applied_slices(spark, run, behind)
         late = behind if there is None else behind.join(there.select("seq"), "seq", "left_anti")
