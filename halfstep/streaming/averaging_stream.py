@@ -15,8 +15,10 @@ later applies from its arrival on and never changes rows already written. A late
 reading goes to a table of its own.
 
 A ``transformWithStateInPandas`` processor keeps per id the configuration in force
-(``sensor``), the running average (``average``, or ``averages`` by unit) and the
-greatest seq of its readings (``position``), which also tells copies. A micro-batch
+(``sensor``), the running average (``average``, by unit if asked for) and the
+greatest seq of its readings (``position``), which also tells copies. Ids are dealt to
+groups that share a call and a state record: a call costs as much as hundreds of
+readings, and most sensors send only a few in a micro-batch. A micro-batch
 holds about one slice, which bounds the rows of one id that a task gathers. Output
 rows go to a file sink, which commits each micro-batch exactly once per checkpoint;
 rejected messages go to a quarantine sink with their own checkpoint.
@@ -30,7 +32,7 @@ from typing import Iterator
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -39,10 +41,11 @@ from halfstep.functions import json_codec
 from halfstep.operators import decode, events
 from halfstep.sources import logs
 
-SENSOR_STATE = "name string, enabled boolean, unit string, seq bigint"
-AVERAGE_STATE = "value double, seq bigint"
-POSITION_STATE = "seq bigint"
-UNIT_KEY = "known boolean, unit string"
+SENSOR_STATE = "id array<string>, name array<string>, enabled array<boolean>, unit array<string>, seq array<bigint>"
+AVERAGE_STATE = "id array<string>, unit array<string>, value array<double>, seq array<bigint>"
+POSITION_STATE = "id array<string>, seq array<bigint>"
+#: Groups that the ids are dealt to by hash. Fixed, since saved state is found by group.
+ID_GROUPS = 1024
 INITIAL_STATE_COLUMNS = ["id", "has_sensor", "name", "enabled", "unit", "sensor_seq",
                          "has_average", "average", "average_seq", "average_unit"]
 #: Seconds that a message waits at most, by receive time, for the other log to reach it.
@@ -56,9 +59,11 @@ _PROCESSOR_DDL = OUTPUT_DDL + ", value_is_nan boolean"
 
 
 class SensorAverager(StatefulProcessor):
-    """Per sensor id: configuration in force, running average and position.
+    """For each sensor of a group of ids: configuration in force, running average and position.
 
-    With ``by_unit`` an id has one average for each unit it was configured with.
+    Each state variable holds one list per column with an entry for each id, so a call reads
+    and saves its group at once, however many sensors are in it. With ``by_unit`` an id
+    has one average for each unit it was configured with.
     """
 
     def __init__(self, by_unit: bool = False) -> None:
@@ -66,70 +71,81 @@ class SensorAverager(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.sensor = handle.getValueState("sensor", SENSOR_STATE)
+        self.average = handle.getValueState("average", AVERAGE_STATE)
         self.position = handle.getValueState("position", POSITION_STATE)
-        if self.by_unit:
-            self.averages = handle.getMapState("averages", UNIT_KEY, AVERAGE_STATE)
-        else:
-            self.average = handle.getValueState("average", AVERAGE_STATE)
 
-    def _saved_average(self, key) -> tuple | None:
-        if not self.by_unit:
-            return self.average.get() if self.average.exists() else None
-        return self.averages.getValue(key) if self.averages.containsKey(key) else None
+    def _key(self, id: str, unit: str | None) -> tuple:
+        return id, unit if self.by_unit else None
 
-    def _save_average(self, key, value: tuple) -> None:
-        self.averages.updateValue(key, value) if self.by_unit else self.average.update(value)
+    @staticmethod
+    def _load(state, key_columns: int) -> dict:
+        """The entries of a state variable by their leading columns."""
+        saved = state.get()
+        return {row[:key_columns]: row[key_columns:] for row in zip(*saved)} if saved else {}
 
-    def _key(self, unit) -> tuple | None:
-        return (unit is not None, unit or "") if self.by_unit else None
+    @staticmethod
+    def _save(state, entries: dict) -> None:
+        state.update(tuple(map(list, zip(*(key + value for key, value in entries.items())))))
 
     def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        sensors, averages = self._load(self.sensor, 1), self._load(self.average, 2)
         for row in initialState.to_dict("records"):
             row = {name: None if name != "average" and pd.isna(value) else value for name, value in row.items()}
             if row["has_sensor"]:
-                self.sensor.update((row["name"], bool(row["enabled"]), row["unit"], int(row["sensor_seq"])))
+                sensors[row["id"],] = (row["name"], bool(row["enabled"]), row["unit"], int(row["sensor_seq"]))
             if row["has_average"]:
-                self._save_average(self._key(row["average_unit"]), (float(row["average"]), int(row["average_seq"])))
+                averages[self._key(row["id"], row["average_unit"])] = (float(row["average"]), int(row["average_seq"]))
+        if sensors:
+            self._save(self.sensor, sensors)
+        if averages:
+            self._save(self.average, averages)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True)
         if batch.empty:
             return
         batch = batch.sort_values(["seq", "rank"], kind="stable")
-        applied = before = self.position.get()[0] if self.position.exists() else None
-        cfg = known = self.sensor.get() if self.sensor.exists() else None
-        averages: dict = {}
+        sensors, averages, positions = self._load(self.sensor, 1), self._load(self.average, 2), self._load(self.position, 1)
+        configured = moved = False
         out = []
-        columns = [batch[name].tolist() for name in ("kind", "seq", "timestamp", "value", "name", "enabled", "unit")]
-        for kind, seq, timestamp, x, name, enabled, unit in zip(*columns):
+        columns = [batch[name].tolist() for name in ("id", "kind", "seq", "timestamp", "value", "name", "enabled", "unit")]
+        for id, kind, seq, timestamp, x, name, enabled, unit in zip(*columns):
+            cfg = sensors.get((id,))
             if kind == schemas.KIND_SENSOR:
                 # Configuration may arrive late; only a newer one replaces what is known.
                 if cfg is None or seq > cfg[3]:
-                    cfg = (None if pd.isna(name) else name, bool(enabled), None if pd.isna(unit) else unit, int(seq))
+                    sensors[id,] = (None if pd.isna(name) else name, bool(enabled), None if pd.isna(unit) else unit, seq)
+                    configured = True
                 continue
-            if applied is not None and seq <= applied:
+            applied = positions.get((id,))
+            if applied is not None and seq <= applied[0]:
                 continue
-            applied = int(seq)
+            positions[id,] = (seq,)
+            moved = True
             if cfg is None or not cfg[1]:
                 continue
-            k = self._key(cfg[2])
-            last = averages[k] if k in averages else self._saved_average(k)
-            s = float(x) if last is None else (float(x) + (float("nan") if last[0] is None else last[0])) / 2
-            averages[k] = (s, applied)
-            out.append((applied, key[0], int(timestamp), s, cfg[2], cfg[0], s != s))
-        if applied != before:
-            self.position.update((applied,))
-        if cfg != known:
-            self.sensor.update(tuple(cfg))
-        for k, value in averages.items():
-            self._save_average(k, value)
+            k = self._key(id, cfg[2])
+            last = averages.get(k)
+            s = x if last is None else (x + last[0]) / 2
+            averages[k] = (s, seq)
+            out.append((seq, id, timestamp, s, cfg[2], cfg[0], s != s))
+        if configured:
+            self._save(self.sensor, sensors)
+        if moved:
+            self._save(self.position, positions)
         if out:
+            self._save(self.average, averages)
             yield pd.DataFrame(out, columns=["seq", "id", "timestamp", "value", "unit", "name", "value_is_nan"])
 
     def close(self) -> None:
         pass
 
 
+def in_groups(rows: DataFrame) -> GroupedData:
+    """Rows grouped so that all rows of an id, and those of many other ids, are together."""
+    return rows.withColumn("id_group", F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).cast("int")).groupBy("id_group")
+
+
 def staged_stream(spark: SparkSession, readings_path: str, sensors_path: str, *,
                   max_files_per_trigger: int | None = None, after: int | None = None, upto: int | None = None) -> DataFrame:
     """Both logs read as streams and classified once (STAGED_SCHEMA rows)."""
@@ -208,7 +224,8 @@ def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *,
     rows = new.where("reason is null")
     if before and before["waiting"]:
         rows = rows.unionByName(_saved(spark, f"{run.waiting_path}/{since}"))
-    rows = session.materialize(rows.dropDuplicates(["seq"]), spark, "landed")
+    # Saved in order of seq, so that each slice reads its own part only.
+    rows = session.materialize(rows.repartitionByRange("seq").dropDuplicates(["seq"]), spark, "landed")
     reached = [mark for mark in marks.values() if mark is not None]
     if everything:
         mark = max(reached, default=None)
@@ -284,13 +301,13 @@ def stream_events(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def averaged_stream(ev: DataFrame, initial_state: DataFrame | None = None, by_unit: bool = False) -> DataFrame:
-    """Labelled averages of an event stream, grouped by id in a stateful processor."""
+    """Labelled averages of an event stream, kept per id in a stateful processor."""
     init = None
     if initial_state is not None:
         if "average_unit" not in initial_state.columns:
             initial_state = initial_state.withColumn("average_unit", F.lit(None).cast("string"))
-        init = initial_state.select(*INITIAL_STATE_COLUMNS).groupBy("id")
-    out = ev.groupBy("id").transformWithStateInPandas(
+        init = in_groups(initial_state.select(*INITIAL_STATE_COLUMNS))
+    out = in_groups(ev).transformWithStateInPandas(
         statefulProcessor=SensorAverager(by_unit), outputStructType=_PROCESSOR_DDL,
         outputMode="Append", timeMode="None", initialState=init)
     value = F.when(F.col("value_is_nan"), F.lit(float("nan"))).otherwise(F.col("value"))
@@ -399,7 +416,8 @@ def read_state(spark: SparkSession, checkpoint: str, var: str, batch: int | None
     """A state variable of an averaging query after ``batch`` (by default its last), flattened to columns."""
     reader = spark.read.format("statestore").option("stateVarName", var)
     raw = (reader if batch is None else reader.option("batchId", batch)).load(f"{checkpoint}/averages")
-    return raw.select(F.col("key.id").alias("id"), "value.*")
+    columns = raw.schema["value"].dataType.names
+    return raw.select(F.inline(F.arrays_zip(*[F.col(f"value.{name}") for name in columns])).alias(*columns))
 
 
 def last_batch(spark: SparkSession, checkpoint: str) -> int:

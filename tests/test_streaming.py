@@ -147,3 +147,21 @@ def test_restart_from_a_stopped_streams_snapshot_equals_one_run(spark, landed, t
     assert all(parts)
     batch = job.labelled_averages_frame(spark, job.stage(spark, rdf, sdf)).collect()
     assert sorted(map(tuple, parts[0] + parts[1])) == sorted(map(tuple, batch))
+
+
+def test_many_sensors_share_a_state_record(spark, tmp_path):
+    """Made-up logs: 3,000 sensors with two readings each, in two micro-batches."""
+    from helpers import sensor
+    ids = [f"s{k}" for k in range(3000)]
+    paths = [str(tmp_path / name) for name in ("readings", "sensors")]
+    log_frame(spark, [reading(3000 * (n + 1) + k, id, 1, k + 4.0 * n) for n in (0, 1) for k, id in enumerate(ids)]).coalesce(1).write.parquet(paths[0])
+    log_frame(spark, [sensor(k, id, None, True, "C") for k, id in enumerate(ids)]).coalesce(1).write.parquet(paths[1])
+    run = avs.StreamRun(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "rej"))
+    avs.run_to_end(spark, *paths, run, slice_rows=4500)
+    assert avs.last_batch(spark, run.checkpoint) >= 1
+    for name in ("sensor", "average", "position"):
+        records = spark.read.format("statestore").option("stateVarName", name).load(f"{run.checkpoint}/averages").count()
+        assert 0 < records <= avs.ID_GROUPS
+        assert avs.read_state(spark, run.checkpoint, name).select("id").distinct().count() == len(ids)
+    averages = {r.id: r.value for r in avs.read_state(spark, run.checkpoint, "average").collect()}
+    assert averages == {id: k + 2.0 for k, id in enumerate(ids)}
