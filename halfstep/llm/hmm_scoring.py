@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstep.llm.texts import mixed, slices, word_hashes
+from halfstep.llm.texts import column_word_hashes, mixed, slices
 from halfstep.session import discard, materialize
 
 STATES, ROUNDS = 8, 5
@@ -76,9 +76,9 @@ def blocks(texts: DataFrame) -> DataFrame:
         block = TaskContext.get().partitionId() << 33
         for batch in batches:
             for part in slices(batch.column("text"), BLOCK):
-                found, first = word_hashes(part)
-                words, place = np.unique(found, return_inverse=True)
                 n_texts = part.stop - part.start
+                found, first = column_word_hashes(batch.column("text").slice(part.start, n_texts))
+                words, place = np.unique(found, return_inverse=True)
                 ids, out = (batch.column(c).slice(part.start, n_texts) for c in ("doc_id", "held_out"))
                 learned = np.repeat(~out.to_numpy(zero_copy_only=False), np.diff(first))
                 bounds = first + np.arange(n_texts + 1)

@@ -107,3 +107,10 @@ def word_hashes(part: Slice, word_bytes: np.ndarray = NOT_SPACE) -> tuple[np.nda
     data = LOWER[part.data]
     starts, ends, first = word_spans(data, part.offsets, word_bytes)
     return span_hashes(data, starts, ends), first
+
+
+def column_word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`word_hashes` of a whole column, worked out slice by slice to need little memory besides the result."""
+    parts = [word_hashes(part) for part in slices(column)]
+    sizes = np.concatenate([np.diff(first) for _, first in parts])
+    return np.concatenate([words for words, _ in parts]), np.concatenate(([0], np.cumsum(sizes)))

@@ -8,8 +8,9 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from halfstep.llm import hmm_scoring
+from halfstep.llm import hmm_scoring, texts
 from halfstep.llm.hmm_scoring import expected, forward, likelihood, model_of
 
 
@@ -80,3 +81,16 @@ def test_rare_words_tell_states_in_a_large_corpus(spark, documents):
     got = {r.doc_id: r for r in likelihood(spark, documents(rows)).where("doc_id >= 2000").collect()}
     assert abs(got[probes[0]].base_score - got[probes[1]].base_score) < 1e-6
     assert got[probes[0]].score > got[probes[1]].score + 10
+
+
+def test_words_of_many_texts_are_hashed_in_little_memory():
+    import tracemalloc
+    column = pa.array([f"Word{k} of  text {k % 7}" * 40 if k % 5 else None for k in range(10_000)])
+    tracemalloc.start()
+    found, first = texts.column_word_hashes(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * column.nbytes
+    alone = [texts.word_hashes(next(texts.slices(column.slice(k, 1))))[0] for k in range(0, 10_000, 999)]
+    for k, words in zip(range(0, 10_000, 999), alone):
+        assert found[first[k]:first[k + 1]].tolist() == words.tolist()
