@@ -69,19 +69,21 @@ def parallelism(spark: SparkSession) -> int:
         return 8
 
 
-def materialize(df, spark: SparkSession, name: str):
+def materialize(df, spark: SparkSession, name: str, partition_by: list[str] | None = None, rows_per_file: int = 0):
     """Write ``df`` as Parquet below the checkpoint root and read it back.
 
     Used where a costly intermediate (decoded messages) feeds several jobs:
     it is computed once, its lineage is cut, and later scans read only the
-    columns they need. The shuffle files of the write go with it, since nothing
+    columns they need. With ``partition_by`` rows lie in a folder for each value of
+    those columns, and ``rows_per_file`` keeps files small enough to be read by several
+    tasks (0: no limit). The shuffle files of the write go with it, since nothing
     reads them again.
     """
     path = scratch_path(spark, name)
     before = spark.conf.get(CLEAN_SHUFFLES)
     spark.conf.set(CLEAN_SHUFFLES, "true")
     try:
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=partition_by)
     finally:
         spark.conf.set(CLEAN_SHUFFLES, before)
     saved = spark.read.parquet(path)

@@ -18,7 +18,9 @@ A ``transformWithStateInPandas`` processor keeps per id the configuration in for
 (``sensor``), the running average (``average``, by unit if asked for) and the
 greatest seq of its readings (``position``), which also tells copies. Ids are dealt to
 groups that share a call and a state record: a call costs as much as hundreds of
-readings, and most sensors send only a few in a micro-batch. A micro-batch
+readings, and most sensors send only a few in a micro-batch. For the same reason a slice holds
+one row for each group, with the messages in arrays: they reach the processor
+without a Python object for each row. A micro-batch
 holds about one slice, which bounds the rows of one id that a task gathers. Output
 rows go to a file sink, which commits each micro-batch exactly once per checkpoint;
 rejected messages go to a quarantine sink with their own checkpoint.
@@ -27,18 +29,22 @@ rejected messages go to a quarantine sink with their own checkpoint.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
+from functools import reduce
+from math import ceil, inf
+from operator import add
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from halfstep import schemas, session
 from halfstep.functions import json_codec
-from halfstep.operators import decode, events
+from halfstep.operators import decode
 from halfstep.sources import logs
 
 SENSOR_STATE = "id array<string>, name array<string>, enabled array<boolean>, unit array<string>, seq array<bigint>"
@@ -50,9 +56,13 @@ INITIAL_STATE_COLUMNS = ["id", "has_sensor", "name", "enabled", "unit", "sensor_
                          "has_average", "average", "average_seq", "average_unit"]
 #: Seconds that a message waits at most, by receive time, for the other log to reach it.
 PATIENCE = 60.0
-PROGRESS_DDL = "readings bigint, sensors bigint, newest timestamp, released bigint, waiting bigint"
+PROGRESS = (T.StructType().add("readings", "long").add("sensors", "long").add("newest", "timestamp")
+            .add("released", "long").add("waiting", "long"))
+#: The messages of a slice, one row for each group of ids.
+PACKED_DDL = ("id_group int, readings array<struct<id: string, seq: bigint, timestamp: bigint, value: double>>, "
+              "sensors array<struct<id: string, seq: bigint, name: string, enabled: boolean, unit: string>>")
 #: Messages applied in one micro-batch, and files that a slice of them is written to.
-SLICE_ROWS, SLICE_FILES = 2_000_000, 16
+SLICE_ROWS, SLICE_FILES = 8_000_000, 16
 OUTPUT_DDL = "seq bigint, id string, timestamp bigint, value double, unit string, name string"
 # pandas turns NaN into null on the way to Arrow, so NaN travels as a flag.
 _PROCESSOR_DDL = OUTPUT_DDL + ", value_is_nan boolean"
@@ -101,49 +111,69 @@ class SensorAverager(StatefulProcessor):
             self._save(self.average, averages)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True)
-        if batch.empty:
+        packs = pd.concat(list(rows), ignore_index=True)
+        if packs.empty:
             return
-        batch = batch.sort_values(["seq", "rank"], kind="stable")
         sensors, averages, positions = self._load(self.sensor, 1), self._load(self.average, 2), self._load(self.position, 1)
-        configured = moved = False
-        out = []
-        columns = [batch[name].tolist() for name in ("id", "kind", "seq", "timestamp", "value", "name", "enabled", "unit")]
-        for id, kind, seq, timestamp, x, name, enabled, unit in zip(*columns):
-            cfg = sensors.get((id,))
-            if kind == schemas.KIND_SENSOR:
+        changes = _in_order(packs, ["sensor_seq", "sensor_id", "name", "enabled", "unit"])
+        changes = list(zip(*[column.tolist() for column in changes]))[::-1]
+        configured = bool(changes)
+
+        def configure(before: float) -> float:
+            """Apply configuration up to a seq; returns the seq of the next one."""
+            while changes and changes[-1][0] < before:
+                seq, id, name, enabled, unit = changes.pop()
                 # Configuration may arrive late; only a newer one replaces what is known.
-                if cfg is None or seq > cfg[3]:
-                    sensors[id,] = (None if pd.isna(name) else name, bool(enabled), None if pd.isna(unit) else unit, seq)
-                    configured = True
+                if (id,) not in sensors or seq > sensors[id,][3]:
+                    sensors[id,] = (name, bool(enabled), unit, seq)
+            return changes[-1][0] if changes else inf
+
+        readings = _in_order(packs, ["seq", "id", "timestamp", "value"])
+        kept, values, units, names = [], [], [], []
+        following = configure(-inf)
+        for at, (seq, id, x) in enumerate(zip(*[readings[column].tolist() for column in (0, 1, 3)])):
+            if following < seq:
+                following = configure(seq)
+            own = (id,)
+            if own in positions and seq <= positions[own][0]:
                 continue
-            applied = positions.get((id,))
-            if applied is not None and seq <= applied[0]:
-                continue
-            positions[id,] = (seq,)
-            moved = True
+            positions[own] = (seq,)
+            cfg = sensors.get(own)
             if cfg is None or not cfg[1]:
                 continue
             k = self._key(id, cfg[2])
             last = averages.get(k)
             s = x if last is None else (x + last[0]) / 2
             averages[k] = (s, seq)
-            out.append((seq, id, timestamp, s, cfg[2], cfg[0], s != s))
+            kept.append(at)
+            values.append(s)
+            units.append(cfg[2])
+            names.append(cfg[0])
+        configure(inf)
         if configured:
             self._save(self.sensor, sensors)
-        if moved:
+        if len(readings[0]):
             self._save(self.position, positions)
-        if out:
+        if kept:
             self._save(self.average, averages)
-            yield pd.DataFrame(out, columns=["seq", "id", "timestamp", "value", "unit", "name", "value_is_nan"])
+            seq, id, timestamp = (column[kept] for column in readings[:3])
+            yield pd.DataFrame({"seq": seq, "id": id, "timestamp": timestamp, "value": values, "unit": units, "name": names,
+                                "value_is_nan": np.isnan(values)})
 
     def close(self) -> None:
         pass
 
 
-def in_groups(rows: DataFrame) -> GroupedData:
-    """Rows grouped so that all rows of an id, and those of many other ids, are together."""
-    return rows.withColumn("id_group", F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).cast("int")).groupBy("id_group")
+def _in_order(packs: pd.DataFrame, columns: list[str]) -> list[np.ndarray]:
+    """The messages of packed rows as one array for each column, sorted by the first column."""
+    found = [np.concatenate(packs[column].tolist()) for column in columns]
+    order = np.argsort(found[0], kind="stable")
+    return [column[order] for column in found]
+
+
+def id_group() -> F.Column:
+    """The group that a row's ``id`` is dealt to."""
+    return F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS)).cast("int").alias("id_group")
 
 
 def staged_stream(spark: SparkSession, readings_path: str, sensors_path: str, *,
@@ -189,17 +219,24 @@ def _applied_slices(spark: SparkSession, run: StreamRun, readings: DataFrame) ->
     begins = [begin for begin in begins[first:] if begin < high]
     slice_of = F.size(F.filter(F.array(*[F.lit(begin).cast("long") for begin in begins]), lambda begin: begin < F.col("seq")))
     touched = [begins[r[0] - 1] for r in readings.select(slice_of).distinct().collect() if r[0] > 0]
-    return spark.read.schema(schemas.STAGED_SCHEMA).parquet(*[f"{run.ordered_path}/above-{begin}" for begin in touched]) if touched else None
+    if not touched:
+        return None
+    packed = spark.read.schema(PACKED_DDL).parquet(*[f"{run.ordered_path}/above-{begin}" for begin in touched])
+    return packed.select(F.explode("readings.seq").alias("seq"))
 
 
 def write_slice(rows: DataFrame) -> DataFrame:
-    """``rows`` dealt by id to exactly SLICE_FILES parts, so that a micro-batch reads one slice and no piece of another.
+    """``rows`` packed by group into exactly SLICE_FILES parts, so that a micro-batch reads one slice and no piece of another.
 
-    Each part gets a row of no log, which keeps it from being empty.
+    Each part gets a row of no group, which keeps it from being empty.
     """
-    part = F.pmod(F.xxhash64("id"), F.lit(SLICE_FILES)).cast("int")
-    marks = rows.sparkSession.range(SLICE_FILES).select(F.lit("none").alias("log"), F.col("id").cast("int").alias("_part"))
-    return rows.withColumn("_part", part).unionByName(marks, allowMissingColumns=True).repartitionById(SLICE_FILES, "_part").drop("_part")
+    def message(log: str, *fields: str) -> F.Column:
+        return F.when(F.col("log") == log, F.struct("id", "seq", *fields))
+
+    marks = rows.sparkSession.range(SLICE_FILES).select(F.col("id").cast("int").alias("_part"))
+    messages = rows.select(id_group(), message("readings", "timestamp", "value").alias("reading"), message("sensors", "name", "enabled", "unit").alias("sensor"))
+    dealt = messages.withColumn("_part", F.pmod("id_group", F.lit(SLICE_FILES))).unionByName(marks, allowMissingColumns=True).repartitionById(SLICE_FILES, "_part")
+    return dealt.groupBy("_part", "id_group").agg(F.collect_list("reading").alias("readings"), F.collect_list("sensor").alias("sensors")).drop("_part")
 
 
 def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *, everything: bool, slice_rows: int = SLICE_ROWS,
@@ -214,7 +251,7 @@ def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *,
     hand and on the slices that late ones fall into, not on the age of the run.
     """
     since = batch - 1 if since is None else since
-    saved = _saved(spark, f"{run.progress_path}/{since}", PROGRESS_DDL)
+    saved = _saved(spark, f"{run.progress_path}/{since}", PROGRESS)
     before = saved.first() if saved is not None else None
     landed = {r["log"]: r for r in new.groupBy("log").agg(F.max("seq").alias("seq"), F.max("received_at").alias("at")).collect()}
     marks = {log: max([r["seq"] for r in (landed.get(log),) if r] + [before[log] for _ in (0,) if before and before[log] is not None], default=None)
@@ -224,43 +261,49 @@ def release(spark: SparkSession, new: DataFrame, batch: int, run: StreamRun, *,
     rows = new.where("reason is null")
     if before and before["waiting"]:
         rows = rows.unionByName(_saved(spark, f"{run.waiting_path}/{since}"))
-    # Saved in order of seq, so that each slice reads its own part only.
-    rows = session.materialize(rows.repartitionByRange("seq").dropDuplicates(["seq"]), spark, "landed")
     reached = [mark for mark in marks.values() if mark is not None]
+    held = 0
     if everything:
         mark = max(reached, default=None)
     else:
         old = rows.where(F.col("received_at") <= F.lit(newest) - F.make_dt_interval(secs=F.lit(patience))).agg(F.max("seq")).first()[0]
         mark = max([x for x in (min(reached) if len(reached) == 2 else None, old, released) if x is not None], default=-1)
-    waiting = rows.where(F.col("seq") > mark) if mark is not None else rows.limit(0)
-    held = waiting.count()
-    if held:
-        waiting.write.mode("overwrite").parquet(f"{run.waiting_path}/{batch}")
-        rows = rows.where(F.col("seq") <= mark)
+        waiting = rows.where(F.col("seq") > mark)
+        held = waiting.count()
+        if held:
+            waiting.write.mode("overwrite").parquet(f"{run.waiting_path}/{batch}")
+            rows = rows.where(F.col("seq") <= mark)
     # What waited lies beyond all released messages; the late ones of the call it waited in are already saved.
     if released is not None and since != batch:
         behind = rows.where((F.col("log") == "readings") & (F.col("seq") <= released))
         there = _applied_slices(spark, run, behind)
-        late = behind if there is None else behind.join(there.select("seq"), "seq", "left_anti")
-        late.write.mode("overwrite").parquet(f"{run.late_path}/batch={batch}")
+        late = behind if there is None else behind.join(there, "seq", "left_anti")
+        late.dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{run.late_path}/batch={batch}")
         rows = rows.where((F.col("log") == "sensors") | (F.col("seq") > released))
     slices = ceil(rows.count() / slice_rows)
     ends = rows.approxQuantile("seq", [k / slices for k in range(1, slices)], 0.1 / slices) if slices > 1 else []
-    low = None
-    for high in [*sorted({int(e) for e in ends}), None] if slices else []:
-        part = rows if low is None else rows.where(F.col("seq") > low)
-        part = part if high is None else part.where(F.col("seq") <= high)
+    ends = sorted({int(end) for end in ends})
+    cut = None
+    if ends:
+        # Saved slice by slice, so that each one reads its own part only.
+        slice_of = reduce(add, [(F.col("seq") > end).cast("int") for end in ends])
+        rows = rows.select("log", "id", "seq", "timestamp", "value", "name", "enabled", "unit", slice_of.alias("slice"))
+        cut = rows = session.materialize(rows, spark, "cut", partition_by=["slice"], rows_per_file=ceil(slice_rows / SLICE_FILES))
+    for k, low in enumerate([None, *ends] if slices else []):
         begin = max(x for x in (low, released, -1) if x is not None)
+        part = rows.where(F.col("slice") == k) if ends else rows
         write_slice(part).write.mode("append").parquet(f"{run.ordered_path}/above-{begin}")
-        low = high
+    if cut is not None:
+        session.discard(cut)
     progress = (marks["readings"], marks["sensors"], newest, max([x for x in (mark, released) if x is not None], default=None), held)
-    spark.createDataFrame([progress], PROGRESS_DDL).coalesce(1).write.mode("overwrite").parquet(f"{run.progress_path}/{batch}")
+    row = [F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(progress, PROGRESS.fields)]
+    spark.range(1).coalesce(1).select(*row).write.mode("overwrite").parquet(f"{run.progress_path}/{batch}")
 
 
 def release_waiting(spark: SparkSession, run: StreamRun, slice_rows: int = SLICE_ROWS) -> None:
     """Release what a stopped continuous run has left waiting."""
     calls = _numbered(spark, run.progress_path)
-    if calls and _saved(spark, f"{run.progress_path}/{calls[-1]}", PROGRESS_DDL).first()["waiting"]:
+    if calls and _saved(spark, f"{run.progress_path}/{calls[-1]}", PROGRESS).first()["waiting"]:
         nothing = spark.createDataFrame([], schemas.STAGED_SCHEMA)
         release(spark, nothing, calls[-1], run, everything=True, slice_rows=slice_rows, since=calls[-1])
 
@@ -292,22 +335,22 @@ def _triggered(writer, available_now: bool):
 
 
 def stream_events(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """Valid events of both logs in order, about one slice in each micro-batch."""
-    ordered = spark.readStream.schema(schemas.STAGED_SCHEMA).option("maxFilesPerTrigger", SLICE_FILES).option(
+    """Valid messages of both logs in order, packed by group of ids, about one slice in each micro-batch."""
+    ordered = spark.readStream.schema(PACKED_DDL).option("maxFilesPerTrigger", SLICE_FILES).option(
         "recursiveFileLookup", "true").parquet(run.ordered_path)
-    # A null would turn the whole column into floats on its way through pandas.
-    return events.merge(decode.staged_valid_readings(ordered), decode.staged_valid_sensors(ordered)).select(
-        "id", "seq", "rank", "kind", F.coalesce("timestamp", F.lit(0)).alias("timestamp"), "value", "name", "enabled", "unit")
+    return ordered.where("id_group is not null").select(
+        "id_group", "readings.id", "readings.seq", "readings.timestamp", "readings.value", F.col("sensors.id").alias("sensor_id"),
+        F.col("sensors.seq").alias("sensor_seq"), "sensors.name", "sensors.enabled", "sensors.unit")
 
 
 def averaged_stream(ev: DataFrame, initial_state: DataFrame | None = None, by_unit: bool = False) -> DataFrame:
-    """Labelled averages of an event stream, kept per id in a stateful processor."""
+    """Labelled averages of a stream of packed messages, kept per id in a stateful processor."""
     init = None
     if initial_state is not None:
         if "average_unit" not in initial_state.columns:
             initial_state = initial_state.withColumn("average_unit", F.lit(None).cast("string"))
-        init = in_groups(initial_state.select(*INITIAL_STATE_COLUMNS))
-    out = in_groups(ev).transformWithStateInPandas(
+        init = initial_state.select(id_group(), *INITIAL_STATE_COLUMNS).groupBy("id_group")
+    out = ev.groupBy("id_group").transformWithStateInPandas(
         statefulProcessor=SensorAverager(by_unit), outputStructType=_PROCESSOR_DDL,
         outputMode="Append", timeMode="None", initialState=init)
     value = F.when(F.col("value_is_nan"), F.lit(float("nan"))).otherwise(F.col("value"))

@@ -165,3 +165,22 @@ def test_many_sensors_share_a_state_record(spark, tmp_path):
         assert avs.read_state(spark, run.checkpoint, name).select("id").distinct().count() == len(ids)
     averages = {r.id: r.value for r in avs.read_state(spark, run.checkpoint, "average").collect()}
     assert averages == {id: k + 2.0 for k, id in enumerate(ids)}
+
+
+def test_slices_hold_a_row_for_each_group_of_sensors(spark, tmp_path):
+    """Made-up logs: 6,000 readings of 2,000 sensors, each landed twice, cut into three slices of few rows."""
+    from helpers import sensor
+    ids = [f"s{k % 2000}" for k in range(6000)]
+    paths = [str(tmp_path / name) for name in ("readings", "sensors")]
+    readings = [reading(2000 + k, id, 2 ** 53 + 1, k / 8) for k, id in enumerate(ids)]
+    log_frame(spark, readings[::-1] + readings).write.parquet(paths[0])
+    log_frame(spark, [sensor(k, id, None, True, "C") for k, id in enumerate(ids[:2000])]).write.parquet(paths[1])
+    run = avs.StreamRun(str(tmp_path / "cp"), str(tmp_path / "out"), str(tmp_path / "rej"))
+    avs.run_to_end(spark, *paths, run, slice_rows=5000)
+    slices = avs._numbered(spark, run.ordered_path, "above-")
+    assert len(slices) == 3
+    for begin in slices:
+        assert spark.read.parquet(f"{run.ordered_path}/above-{begin}").count() <= avs.ID_GROUPS + avs.SLICE_FILES
+    streamed = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
+    batch = job.labelled_averages_frame(spark, job.stage(spark, *[spark.read.parquet(path) for path in paths])).collect()
+    assert len(streamed) == 6000 and streamed == sorted(map(tuple, batch))
