@@ -251,7 +251,8 @@ def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     avs.decoded_in_order(spark, *_paths(tables_dir), run)
     ev = avs.stream_events(spark, run)
     out = avs.averaged_stream(ev)
-    q = upserts.start_upsert(spark, out, run.output, run.checkpoint)
+    with session.state_partitions(spark):
+        q = upserts.start_upsert(spark, out, run.output, run.checkpoint)
     q.awaitTermination()
     return upserts.read_table(spark, run.output).select(
         "id", "seq", "timestamp", "value", "unit", "name")

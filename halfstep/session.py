@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ ROCKSDB_PROVIDER = (
 _saved: WeakKeyDictionary = WeakKeyDictionary()
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -61,6 +63,22 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         "true")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession):
+    """Queries with keyed state that start in this block split it by cores, never into more parts than a shuffle has.
+
+    Each part costs a store to open and to commit in every micro-batch, and a
+    Python worker where the state is kept by one. A checkpoint keeps its number
+    of parts, so there are some even where few cores are known yet.
+    """
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, str(min(int(before), max(16, 2 * parallelism(spark)))))
+    try:
+        yield
+    finally:
+        spark.conf.set(PARTITIONS, before)
+
+
 def parallelism(spark: SparkSession) -> int:
     """Cores the job can count on, used to size chunks of hot keys."""
     try:

@@ -421,9 +421,10 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
         out = out.select("seq", json_codec.to_json_keep_nulls(
             "id", "timestamp", "value", "unit", "name").alias("payload"))
         fmt = "json"
-    averaging = _triggered(out.writeStream.format(fmt).outputMode("append")
-                           .option("checkpointLocation", f"{run.checkpoint}/averages")
-                           .option("path", run.output), available_now).start()
+    with session.state_partitions(spark):
+        averaging = _triggered(out.writeStream.format(fmt).outputMode("append")
+                               .option("checkpointLocation", f"{run.checkpoint}/averages")
+                               .option("path", run.output), available_now).start()
     quarantine = quarantined(spark.readStream.schema(schemas.STAGED_SCHEMA).parquet(run.staged_path), run, available_now)
     return *queries, averaging, quarantine
 
@@ -431,8 +432,9 @@ def start(spark: SparkSession, readings_path: str, sensors_path: str, run: Strea
 def quarantined(classified: DataFrame, run: StreamRun, available_now: bool = True):
     """Start moving the rejected messages of a classified stream to ``run.rejects``, each once."""
     rejects = classified.filter(F.col("reason").isNotNull()).select("log", "seq", "payload", "reason").dropDuplicates(["log", "seq"])
-    return _triggered(rejects.writeStream.format("parquet").outputMode("append")
-                      .option("checkpointLocation", f"{run.checkpoint}/rejects").option("path", run.rejects), available_now).start()
+    with session.state_partitions(classified.sparkSession):
+        return _triggered(rejects.writeStream.format("parquet").outputMode("append")
+                          .option("checkpointLocation", f"{run.checkpoint}/rejects").option("path", run.rejects), available_now).start()
 
 
 def _finish(q) -> None:

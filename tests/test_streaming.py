@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import log_frame, reading
+from helpers import log_frame, reading, sensor
+from halfstep import session
 from halfstep.plans import averaging_job as job
 from halfstep.streaming import averaging_stream as avs
 from test_averaging import synthetic
@@ -184,3 +185,23 @@ def test_slices_hold_a_row_for_each_group_of_sensors(spark, tmp_path):
     streamed = sorted(map(tuple, spark.read.schema(avs.OUTPUT_DDL).parquet(run.output).collect()))
     batch = job.labelled_averages_frame(spark, job.stage(spark, *[spark.read.parquet(path) for path in paths])).collect()
     assert len(streamed) == 6000 and streamed == sorted(map(tuple, batch))
+
+
+def test_state_is_split_by_cores_not_by_shuffle_partitions(spark, tmp_path):
+    """Made-up logs of one message each, in a session with many shuffle partitions."""
+    log_frame(spark, [reading(2, "a", 2, 1.0)]).write.parquet(str(tmp_path / "readings"))
+    log_frame(spark, [sensor(1, "a", "x", True, "C")]).write.parquet(str(tmp_path / "sensors"))
+    run = avs.StreamRun(*(str(tmp_path / name) for name in ("cp", "out", "rej")))
+    before, many = spark.conf.get(session.PARTITIONS), 1000
+    spark.conf.set(session.PARTITIONS, str(many))
+    try:
+        with session.state_partitions(spark):
+            parts = int(spark.conf.get(session.PARTITIONS))
+        avs.run_to_end(spark, str(tmp_path / "readings"), str(tmp_path / "sensors"), run)
+        assert spark.conf.get(session.PARTITIONS) == str(many)
+    finally:
+        spark.conf.set(session.PARTITIONS, before)
+    assert parts == max(16, 2 * session.parallelism(spark)) < many
+    for query in ("averages", "rejects"):
+        assert {r.numPartitions for r in spark.read.format("state-metadata").load(f"{run.checkpoint}/{query}").collect()} == {parts}
+    assert [r.value for r in spark.read.parquet(run.output).collect()] == [1.0]
