@@ -60,14 +60,25 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
 
 
-def packed(tokens: np.ndarray) -> bytes:
-    """All first bytes of the 32-bit tokens, then all second ones and so on: the high ones are mostly zero and compress away."""
-    return tokens.view(np.uint8).reshape(-1, 4).T.tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on: some of them hardly vary and compress away."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    """The tokens of :func:`packed`."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    """The numbers of :func:`packed`."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def compressed(numbers: np.ndarray) -> bytes:
+    """Many numbers in little space. Blocks move in every round, and a shuffle alone compresses them much less."""
+    return pa.compress(packed(numbers), "zstd", asbytes=True)
+
+
+def _numbers(block: pa.Table, name: str, kind: type) -> np.ndarray:
+    """A block's :func:`compressed` numbers."""
+    with pa.input_stream(pa.py_buffer(block[name][0].as_py()), compression="zstd") as data:
+        return unpacked(data.read(), kind)
 
 
 def blocks(texts: DataFrame) -> DataFrame:
@@ -87,13 +98,13 @@ def blocks(texts: DataFrame) -> DataFrame:
                 inner[bounds[1:] - 1] = False
                 tokens[inner] = place + FIRST
                 n = np.bincount(place[learned], minlength=len(words))
-                lists = [ids, out, pa.array(np.diff(bounds)), pa.array(words.view(np.int64)), pa.array(n)]
+                lists = [ids, out, pa.array(np.diff(bounds)), pa.array(n)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), pa.array([packed(tokens)]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
-                    ["block", "tokens", "doc_id", "held_out", "sizes", "words", "n"])
+                    [pa.array([block]), pa.array([compressed(tokens)]), pa.array([compressed(words)]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+                    ["block", "tokens", "words", "doc_id", "held_out", "sizes", "n"])
                 block += 1
 
-    return texts.mapInArrow(cut, "block long, tokens binary, doc_id array<long>, held_out array<boolean>, sizes array<long>, words array<long>, n array<long>")
+    return texts.mapInArrow(cut, "block long, tokens binary, words binary, doc_id array<long>, held_out array<boolean>, sizes array<long>, n array<long>")
 
 
 PARCEL = "block long, range long, words binary, counts binary, rest binary"
@@ -124,8 +135,9 @@ def _added(parcels: DataFrame, width: int, first: bool = False) -> DataFrame:
         rest = sum(np.frombuffer(x) for x in parts["rest"].to_pylist() if x is not None)
         sums = np.concatenate((np.atleast_1d(rest), _vocabulary(words, totals[:, 0]) if first else totals.sum(0)))
         back = totals.astype(np.float64 if first else np.float32)[place]
+        write = packed if first else np.ndarray.tobytes
         ends = np.cumsum([len(x) for x in sent])
-        replies = [back[z - len(x):z].tobytes() for x, z in zip(sent, ends)]
+        replies = [write(back[z - len(x):z]) for x, z in zip(sent, ends)]
         return pa.table([pa.concat_arrays([parts["block"].combine_chunks(), pa.nulls(1, pa.int64())]), pa.concat_arrays([parts["range"].combine_chunks(), pa.nulls(1, pa.int64())]),
                          pa.array([*replies, None], pa.binary()), pa.array([None] * len(sent) + [sums], pa.list_(pa.float64()))], ["block", "range", "totals", "sums"])
 
@@ -155,8 +167,9 @@ def _values(block: pa.Table, name: str) -> np.ndarray:
 
 
 class Known(NamedTuple):
-    """A block's tokens, the emission that each of its words uses, the model for them, and how often words occur in training."""
+    """A block's tokens and words, the emission that each of its words uses, the model for them, and how often words occur in training."""
     tokens: np.ndarray
+    words: np.ndarray
     emission: np.ndarray
     model: Model
     n: np.ndarray
@@ -165,14 +178,14 @@ class Known(NamedTuple):
 def _in_block(counts: Expected, block: pa.Table, found: pa.Table) -> Known:
     """``found`` has the block's occurrences (step 0) and, after the first round, its words' expected counts (step 1)."""
     found = found.sort_by([("step", "ascending"), ("range", "ascending")])
-    seen, learned = (b"".join(x for x, s in zip(found["totals"].to_pylist(), found["step"].to_pylist()) if s == step) for step in (0, 1))
-    n, words = np.frombuffer(seen), _values(block, "words").view(np.uint64)
+    seen, learned = ([x for x, s in zip(found["totals"].to_pylist(), found["step"].to_pylist()) if s == step] for step in (0, 1))
+    n, words = np.concatenate([unpacked(x, np.float64) for x in seen]), _numbers(block, "words", np.uint64)
     at = np.flatnonzero(n >= LEAST)
     emits, emission = np.zeros((len(words) + FIRST, len(counts.start))), np.full(len(words) + FIRST, REST)
     emits[:FIRST] = counts.others
-    emits[at + FIRST] = np.frombuffer(learned, np.float32).reshape(len(at), -1) if learned else first_counts(words[at], n[at])
+    emits[at + FIRST] = np.frombuffer(b"".join(learned), np.float32).reshape(len(at), -1) if any(learned) else first_counts(words[at], n[at])
     emission[END], emission[at + FIRST] = END, at + FIRST
-    return Known(unpacked(block["tokens"][0].as_py()), emission, model_of(counts.start, counts.moves, emits, counts.sums, counts.size), n)
+    return Known(_numbers(block, "tokens", np.int32), words, emission, model_of(counts.start, counts.moves, emits, counts.sums, counts.size), n)
 
 
 def _with_words(table: DataFrame, seen: DataFrame, learned: DataFrame | None, work, schema: str) -> DataFrame:
@@ -214,7 +227,7 @@ def expected(model: Model, tokens: np.ndarray, starts: np.ndarray, sizes: np.nda
 
 
 def _round(table: DataFrame, seen: DataFrame, learned: DataFrame | None, counts: Expected, bits: int) -> tuple[DataFrame, Expected]:
-    """One round of Baum-Welch over all training texts."""
+    """One round of Baum-Welch over all training texts; deletes ``learned``, the counts of the round before."""
     states = len(counts.start)
 
     def count(block: pa.Table, found: pa.Table) -> pa.Table:
@@ -230,10 +243,15 @@ def _round(table: DataFrame, seen: DataFrame, learned: DataFrame | None, counts:
             emits += more
             rest += np.concatenate((start[None], moves))
         own = np.flatnonzero(known.n >= LEAST)
-        return _parcels(block["block"][0].as_py(), _values(block, "words").view(np.uint64)[own], emits[own + FIRST].astype(np.float32), bits,
+        return _parcels(block["block"][0].as_py(), known.words[own], emits[own + FIRST].astype(np.float32), bits,
                         np.concatenate((emits[:FIRST], rest)))
 
-    added = materialize(_added(_with_words(table.drop("doc_id", "n"), seen, learned, count, PARCEL), states), table.sparkSession, "expected")
+    # Saved before they are added up, so that neither the blocks' shuffle files nor the last round's counts lie beside the new ones.
+    parcels = materialize(_with_words(table.drop("doc_id", "n"), seen, learned, count, PARCEL), table.sparkSession, "parcels")
+    if learned is not None:
+        discard(learned)
+    added = materialize(_added(parcels, states), table.sparkSession, "expected")
+    discard(parcels)
     sums = _sums(added).reshape(-1, states)
     others, start, moves, words = sums[:FIRST], sums[FIRST], sums[FIRST + 1:-1], sums[-1]
     return added, Expected(start, moves, others, words + others.sum(0), counts.size)
@@ -280,7 +298,7 @@ def likelihood(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("held_out", held_out())
     table = materialize(blocks(texts), spark, "blocks")
-    size = table.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    size = table.agg(F.coalesce(F.sum(F.size("n")), F.lit(0))).first()[0]
     bits = max(1, int(size // RANGE).bit_length())
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,7 +306,7 @@ def likelihood(spark: SparkSession, docs: DataFrame) -> DataFrame:
             for k in range(batch.num_rows):
                 block = pa.Table.from_batches([batch.slice(k, 1)])
                 ends = np.array([(~_values(block, "held_out").astype(bool)).sum()], float)
-                yield from _parcels(block["block"][0].as_py(), _values(block, "words").view(np.uint64), _values(block, "n").astype(np.float32), bits, ends).to_batches()
+                yield from _parcels(block["block"][0].as_py(), _numbers(block, "words", np.uint64), _values(block, "n").astype(np.float32), bits, ends).to_batches()
 
     seen = materialize(_added(table.select("block", "held_out", "words", "n").mapInArrow(occurrences, PARCEL), 1, first=True), spark, "occurrences")
     ends, n_all, distinct, n_own, distinct_own, *sums = _sums(seen) if table.head(1) else np.zeros(5 + STATES)
@@ -299,10 +317,7 @@ def likelihood(spark: SparkSession, docs: DataFrame) -> DataFrame:
     moves = np.full((STATES, STATES), 0.05 / STATES) + np.eye(STATES) * 0.95
     counts, learned = Expected(np.ones(STATES), moves * 1000, others, np.array(sums) + others.sum(0), int(distinct_own) + FIRST), None
     for _ in range(ROUNDS if tokens else 0):
-        before = learned
-        learned, counts = _round(table, seen, before, counts, bits)
-        if before is not None:
-            discard(before)
+        learned, counts = _round(table, seen, learned, counts, bits)
     whole = np.log10(tokens + distinct + ends_known + 1)
     shared = np.log10(n_all - n_own + distinct - distinct_own + 1)
 

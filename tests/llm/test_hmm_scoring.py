@@ -67,6 +67,16 @@ def test_scores(spark, documents, prose, monkeypatch):
     assert [(r.n_tokens, r.train_tokens) for r in likelihood(spark, documents([(empty[0], ""), (empty[1], None)])).collect()] == [(1, 2)] * 2
 
 
+def test_numbers_of_blocks_take_little_space():
+    """Made-up tokens, a few of them frequent, take clearly less space than a shuffle alone would leave them."""
+    rng = np.random.default_rng(5)
+    tokens = rng.permutation(200_000).astype(np.int32)[(rng.pareto(1, 500_000) * 20 % 200_000).astype(int)]
+    for numbers in (tokens, tokens[:0], np.sort(texts.mixed(np.arange(9, dtype=np.uint64)))):
+        block = pa.table({"numbers": [hmm_scoring.compressed(numbers)]})
+        assert hmm_scoring._numbers(block, "numbers", numbers.dtype).tolist() == numbers.tolist()
+    assert len(hmm_scoring.compressed(tokens)) < 0.9 * len(pa.compress(hmm_scoring.packed(tokens), "lz4", asbytes=True))
+
+
 def test_rare_words_tell_states_in_a_large_corpus(spark, documents):
     """Two made-up subjects: a word seen ten times among 400,000 fits the texts of its own subject better."""
     rng = random.Random(8)
